@@ -224,14 +224,16 @@ def identity_residuals(df: DataFrame, identities: dict[str, Column], tolerance:
     )
 
 
-SHIPPING_IDENTITIES = {
-    "sales_minus_quantity_times_price": F.col("sales") - F.col("order_item_quantity") * F.col("order_item_product_price"),
-    "total_minus_sales_minus_discount": F.col("order_item_total") - (F.col("sales") - F.col("order_item_discount")),
-    "discount_minus_sales_times_discount_rate": F.col("order_item_discount")
-    - F.col("sales") * F.col("order_item_discount_rate"),
-    "profit_minus_total_times_profit_ratio": F.col("order_profit_per_order")
-    - F.col("order_item_total") * F.col("order_item_profit_ratio"),
-}
+def shipping_identities() -> dict[str, Column]:
+    """The four money identities of the shipping extract, as residual expressions."""
+    return {
+        "sales_minus_quantity_times_price": F.col("sales") - F.col("order_item_quantity") * F.col("order_item_product_price"),
+        "total_minus_sales_minus_discount": F.col("order_item_total") - (F.col("sales") - F.col("order_item_discount")),
+        "discount_minus_sales_times_discount_rate": F.col("order_item_discount")
+        - F.col("sales") * F.col("order_item_discount_rate"),
+        "profit_minus_total_times_profit_ratio": F.col("order_profit_per_order")
+        - F.col("order_item_total") * F.col("order_item_profit_ratio"),
+    }
 
 
 def grain_consistency(grain: DataFrame, fields: Sequence[str]) -> DataFrame:

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from quayside.functions.stats import rate_interval, ratio
 from quayside.operators.rates import MIN_VOLUME, count_rates
 
-MONTH_STEP = F.expr("INTERVAL 1 MONTH")
 
 
 def monthly_counts(orders: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
@@ -55,7 +54,7 @@ def month_calendar(bounds: DataFrame, start: str = "start", end: str = "end") ->
     A reversed range gives no rows rather than an error.
     """
     s, e = F.col(start), F.col(end)
-    months = F.when(s <= e, F.sequence(s, e, MONTH_STEP)).otherwise(F.array().cast("array<date>"))
+    months = F.when(s <= e, F.sequence(s, e, F.expr("INTERVAL 1 MONTH"))).otherwise(F.array().cast("array<date>"))
     return bounds.select(F.explode(months).alias("order_month"))
 
 

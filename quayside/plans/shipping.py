@@ -286,7 +286,7 @@ def negative_profit_by_status(spark: SparkSession, root: str) -> DataFrame:
 
 def financial_identity_checks(spark: SparkSession, root: str, tolerance: float = 0.01) -> DataFrame:
     """How well four money identities hold on item rows."""
-    return quality.identity_residuals(raw_lines(spark, root), quality.SHIPPING_IDENTITIES, tolerance)
+    return quality.identity_residuals(raw_lines(spark, root), quality.shipping_identities(), tolerance)
 
 
 def duplicate_source_columns(spark: SparkSession, root: str) -> DataFrame:
@@ -424,7 +424,7 @@ def shipping_validation_checks(spark: SparkSession, root: str) -> DataFrame:
             "same_day_12h"
         ),
     )
-    ident = quality.SHIPPING_IDENTITIES
+    ident = quality.shipping_identities()
     item_checks = raw.agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("order_item_id").alias("distinct_ids"),
@@ -525,7 +525,7 @@ def shipping_tables(spark: SparkSession, root: str, orders: DataFrame) -> dict[s
         "negative_profit_by_status": quality.negative_profit(
             clean_items(raw.select("delivery_status", "order_profit_per_order"))
         ),
-        "financial_identity_checks": quality.identity_residuals(raw, quality.SHIPPING_IDENTITIES),
+        "financial_identity_checks": quality.identity_residuals(raw, quality.shipping_identities()),
         "category_label_collisions": quality.label_collisions(
             clean_items(raw.select("category_name", "category_id")), "category_name", "category_id"
         ),
