@@ -11,13 +11,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import DoubleType, FloatType, StringType
 
 from quayside.functions.stats import is_close, ratio
 from quayside.functions.text import strip
 from quayside.operators.quantiles import exact_percentiles
 
 
+def _zero_signless(c: Column, dtype) -> Column:
+    """Fold -0.0 into 0.0 so floating values compare as numbers, not as bit patterns."""
+    return F.when(c == 0, F.lit(0.0).cast(dtype)).otherwise(c) if isinstance(dtype, (DoubleType, FloatType)) else c
+
+
 def _unpivot_rows(values: dict[str, Column], name: str, value: str) -> Column:
     """An ``inline`` generator of (name, value) structs for a one-row frame."""
     return F.inline(F.array(*[F.struct(F.lit(k).alias(name), v.alias(value)) for k, v in values.items()]))
@@ -78,43 +83,41 @@ def orphans(child: DataFrame, parent: DataFrame, key: str, parent_key: str | Non
     return child.join(keys, key, "left_anti")
 
 
-def column_profile(raw: DataFrame, clean: DataFrame, order_key: str = "order_id") -> DataFrame:
+def column_profile(raw: DataFrame, clean: dict[str, Column], order_key: str = "order_id") -> DataFrame:
     """Per column: rows, missing values, distinct values after cleaning, padded values.
 
-    ``raw`` is the table as stored and ``clean`` the same rows after trimming and
-    parsing.  Two order-grain rows close the profile.
+    ``clean`` maps each column of ``raw`` to its cleaning expression (trimming,
+    parsing).  Missing values (after parsing) and padded values (before trimming)
+    come from one aggregate over the raw rows; distinct values from one unpivot and
+    shuffle.  Two order-grain rows close the profile.
     """
     fields = raw.columns
     text = {f.name for f in raw.schema.fields if isinstance(f.dataType, StringType)}
-    # Missing values are counted after parsing, padding before trimming.
-    missing = clean.agg(
-        F.count(F.lit(1)).alias("_rows"), *[F.count_if(F.col(f).isNull()).alias(f"m_{i}") for i, f in enumerate(fields)]
-    )
-    padded = raw.agg(
+    counts = raw.agg(
+        F.count(F.lit(1)).alias("_rows"),
+        *[F.count_if(clean[f].isNull()).alias(f"m_{i}") for i, f in enumerate(fields)],
         *[
             (F.count_if(F.col(f) != strip(F.col(f))) if f in text else F.lit(0).cast("bigint")).alias(f"p_{i}")
             for i, f in enumerate(fields)
-        ]
+        ],
     )
-    per_field_missing = missing.select(
+    per_field = counts.select(
         "_rows",
-        F.inline(
-            F.array(
-                *[F.struct(F.lit(f).alias("field"), F.col(f"m_{i}").alias("missing_count")) for i, f in enumerate(fields)]
-            )
-        ),
-    )
-    per_field_padded = padded.select(
         F.inline(
             F.array(
                 *[
-                    F.struct(F.lit(f).alias("field"), F.col(f"p_{i}").cast("bigint").alias("surrounding_whitespace_rows"))
+                    F.struct(
+                        F.lit(f).alias("field"),
+                        F.col(f"m_{i}").alias("missing_count"),
+                        F.col(f"p_{i}").cast("bigint").alias("surrounding_whitespace_rows"),
+                    )
                     for i, f in enumerate(fields)
                 ]
             )
-        )
+        ),
     )
-    as_text = clean.select(*[F.col(f).cast("string").alias(f) for f in fields])
+    types = {f.name: f.dataType for f in raw.schema.fields}
+    as_text = raw.select(*[_zero_signless(clean[f], types[f]).cast("string").alias(f) for f in fields])
     distinct = (
         as_text.unpivot([], fields, "field", "value")
         .filter(F.col("value").isNotNull())
@@ -123,8 +126,7 @@ def column_profile(raw: DataFrame, clean: DataFrame, order_key: str = "order_id"
         .agg(F.count(F.lit(1)).alias("distinct_nonmissing"))
     )
     profile = (
-        per_field_missing.join(per_field_padded, "field")
-        .join(distinct, "field", "left")
+        per_field.join(distinct, "field", "left")
         .select(
             "field",
             F.col("_rows").alias("rows"),
@@ -173,7 +175,10 @@ def equal_column_pairs(df: DataFrame) -> list[tuple[str, str]]:
     """
     fields = df.schema.fields
     fingerprints = df.agg(
-        *[F.sum(F.xxhash64(F.col(f.name)).cast("decimal(38,0)")).alias(f"h{i}") for i, f in enumerate(fields)]
+        *[
+            F.sum(F.xxhash64(_zero_signless(F.col(f.name), f.dataType)).cast("decimal(38,0)")).alias(f"h{i}")
+            for i, f in enumerate(fields)
+        ]
     ).first()
     candidates = []
     for i, a in enumerate(fields):

@@ -15,6 +15,8 @@ The approximate summary has rank error at most n / accuracy, so for n above the
 accuracy the bracket q +/- 2/accuracy always holds the target ranks; smaller groups
 use their whole range, which then holds at most ``accuracy`` values.  A target that
 is not found in its bracket fails the job instead of returning a wrong value.
+
+The value column is checkpointed first (one job), so building the result is eager.
 """
 
 from __future__ import annotations
@@ -49,6 +51,9 @@ def exact_percentiles(
         keys_join = ["_all"]
     else:
         keys_join = keys
+    # The three passes read the values; materialise them once (a reliable checkpoint
+    # in the shared checkpoint folder) so the lineage that produced them runs once.
+    vals = vals.checkpoint(eager=True)
 
     stats = vals.groupBy(*keys_join).agg(
         F.count(F.lit(1)).alias("_n"),

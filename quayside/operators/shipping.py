@@ -95,17 +95,22 @@ def trim_text(df: DataFrame) -> DataFrame:
     )
 
 
-def clean_items(raw: DataFrame) -> DataFrame:
-    """Trim every text value and parse the two export timestamps (bad text gives null)."""
-    cols = []
+def clean_expressions(raw: DataFrame) -> dict[str, Column]:
+    """Per column: trimmed text, parsed export timestamps, other values unchanged."""
+    exprs = {}
     for f in raw.schema.fields:
         c = F.col(f.name)
         if isinstance(f.dataType, StringType):
             c = strip(c)
         if f.name in TIMESTAMP_FIELDS:
             c = parse_export_timestamp(c)
-        cols.append(c.alias(f.name))
-    return raw.select(*cols)
+        exprs[f.name] = c
+    return exprs
+
+
+def clean_items(raw: DataFrame) -> DataFrame:
+    """Trim every text value and parse the two export timestamps (bad text gives null)."""
+    return raw.select(*[c.alias(name) for name, c in clean_expressions(raw).items()])
 
 
 def _varies(c: Column) -> Column:

@@ -20,6 +20,7 @@ from quayside.operators.shipping import (
     LATE_STATUS,
     ORDER_COLUMNS,
     ORDER_FIELDS,
+    clean_expressions,
     clean_item_table,
     clean_items,
     derive_order_fields,
@@ -385,7 +386,7 @@ def shipping_entity_counts(spark: SparkSession, root: str) -> DataFrame:
 def shipping_quality_profile(spark: SparkSession, root: str) -> DataFrame:
     """Profile of every extract column plus two order-grain rows."""
     raw = raw_lines(spark, root)
-    return quality.column_profile(raw, clean_items(raw), "order_id")
+    return quality.column_profile(raw, clean_expressions(raw), "order_id")
 
 
 def shipping_source_contract(spark: SparkSession, root: str, expected_columns: int = EXPECTED_COLUMNS) -> DataFrame:
@@ -496,9 +497,16 @@ def validate_extract(spark: SparkSession, root: str) -> DataFrame:
     return grain
 
 
-def shipping_tables(spark: SparkSession, root: str, orders: DataFrame) -> dict[str, DataFrame]:
-    """Every rate, trend and audit table, computed from the given order table."""
+def shipping_tables(
+    spark: SparkSession, root: str, orders: DataFrame, grain: DataFrame | None = None
+) -> dict[str, DataFrame]:
+    """Every rate, trend and audit table, computed from the given order table.
+
+    ``grain`` is the (checkpointed) order grain when the caller has one; otherwise it
+    is recomputed from the extract for the grain audit.
+    """
     raw = raw_lines(spark, root)
+    grain = grain if grain is not None else order_grain(clean_items(raw))
     return {
         "orders_clean": orders,
         "items_clean": clean_item_table(raw),
@@ -529,10 +537,8 @@ def shipping_tables(spark: SparkSession, root: str, orders: DataFrame) -> dict[s
         "category_label_collisions": quality.label_collisions(
             clean_items(raw.select("category_name", "category_id")), "category_name", "category_id"
         ),
-        "order_grain_consistency": quality.grain_consistency(
-            order_grain(clean_items(raw)), [s for s, _ in ORDER_FIELDS]
-        ),
-        "shipping_quality_profile": quality.column_profile(raw, clean_items(raw), "order_id"),
+        "order_grain_consistency": quality.grain_consistency(grain, [s for s, _ in ORDER_FIELDS]),
+        "shipping_quality_profile": quality.column_profile(raw, clean_expressions(raw), "order_id"),
         "field_disposition": field_disposition(spark, root),
         "duplicate_source_columns": duplicate_source_columns(spark, root),
         "shipping_validation_checks": shipping_validation_checks(spark, root),
@@ -551,7 +557,7 @@ def shipping_reliability_run(spark: SparkSession, root: str, output: str | None
     orders = derive_order_fields(grain)
     write_tables({"orders_clean": orders}, folder)
     written = read_curated_orders(spark, f"{folder}/orders_clean", cache=False)
-    tables = shipping_tables(spark, root, written)
+    tables = shipping_tables(spark, root, written, grain)
     tables.pop("orders_clean")
     write_tables(tables, folder)
     return read_curated_orders(spark, f"{folder}/orders_clean", cache=False)
@@ -577,7 +583,7 @@ def shipping_tables_export(spark: SparkSession, root: str, output: str | None =
     folder = output or f"{job_folder(spark, 'shipping', root)}/csv"
     grain = validate_extract(spark, root)
     orders = derive_order_fields(grain)
-    tables = shipping_tables(spark, root, orders)
+    tables = shipping_tables(spark, root, orders, grain)
     write_csv_tables(tables, folder)
     return read_back_counts(spark, folder, list(tables), fmt="csv")
 
