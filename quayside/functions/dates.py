@@ -20,10 +20,10 @@ def _col(c: Column | str) -> Column:
 def parse_export_timestamp(c: Column | str) -> Column:
     """Parse ``M/D/YYYY H:MM`` text into ``timestamp_ntz``; anything else gives null."""
     text = _col(c)
-    parts = [F.regexp_extract(text, EXPORT_TIMESTAMP_PATTERN, i) for i in range(1, 6)]
-    as_int = [F.when(p == "", None).otherwise(p).try_cast("int") for p in parts]
-    month, day, year, hour, minute = as_int
-    return F.try_make_timestamp_ntz(year, month, day, hour, minute, F.lit(0))
+    parts = F.split(text, "[/ :]")
+    month, day, year, hour, minute = (parts.getItem(i).try_cast("int") for i in range(5))
+    stamp = F.try_make_timestamp_ntz(year, month, day, hour, minute, F.lit(0))
+    return F.when(text.rlike(EXPORT_TIMESTAMP_PATTERN), stamp)
 
 
 def month_start(c: Column | str) -> Column:

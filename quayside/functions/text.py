@@ -21,9 +21,23 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Every character Python's str.isspace() accepts: ASCII controls and separators, the
+# space, next line, no-break space, ogham space, the typographic spaces U+2000-U+200A,
+# line and paragraph separators, narrow no-break, medium mathematical and ideographic.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+
+
 def strip(c: Column | str) -> Column:
-    """Remove surrounding Unicode whitespace; null stays null."""
-    return F.regexp_replace(_col(c), STRIP_PATTERN, "")
+    """Remove surrounding Unicode whitespace; null stays null.
+
+    Uses ``trim`` with an explicit character set, which avoids a regular expression
+    per value; it removes the same characters as ``STRIP_PATTERN``.
+    """
+    return F.trim(_col(c), F.lit(WHITESPACE_CHARS))
 
 
 def collapse_spaces(c: Column | str) -> Column:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,16 +30,59 @@ def job_folder(spark: SparkSession, job: str, root: str) -> str:
     return shared_folder(spark, job, tag)
 
 
-def write_tables(tables: dict[str, DataFrame], folder: str) -> None:
-    """Write each table as Parquet under ``folder/<name>``, replacing earlier versions."""
-    for name, df in tables.items():
-        df.write.mode("overwrite").parquet(f"{folder}/{name}")
+TableSource = DataFrame | Callable[[], DataFrame]
 
+# Independent tables are written as concurrent Spark jobs: small jobs then overlap
+# instead of leaving executor slots idle between them.
+DEFAULT_PARALLEL_WRITES = 4
 
-def write_csv_tables(tables: dict[str, DataFrame], folder: str) -> None:
+
+def _run_all(tasks: list[Callable[[], None]], parallel: int) -> None:
+    if parallel <= 1 or len(tasks) <= 1:
+        for task in tasks:
+            task()
+        return
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        for future in [pool.submit(task) for task in tasks]:
+            future.result()
+
+
+def _resolve(source: TableSource) -> DataFrame:
+    return source() if callable(source) else source
+
+
+def write_tables(
+    tables: dict[str, TableSource],
+    folder: str,
+    parallel: int = DEFAULT_PARALLEL_WRITES,
+    partition_by: dict[str, list[str]] | None = None,
+) -> None:
+    """Write each table as Parquet under ``folder/<name>``, replacing earlier versions.
+
+    A table may be given as a callable that builds it (for tables whose construction
+    runs a Spark action); it is called inside its writer thread.
+    """
+    partition_by = partition_by or {}
+
+    def task(name: str, source: TableSource) -> Callable[[], None]:
+        def run() -> None:
+            writer = _resolve(source).write.mode("overwrite")
+            if name in partition_by:
+                writer = writer.partitionBy(*partition_by[name])
+            writer.parquet(f"{folder}/{name}")
+
+        return run
+
+    _run_all([task(n, s) for n, s in tables.items()], parallel)
+
+
+def write_csv_tables(tables: dict[str, TableSource], folder: str, parallel: int = DEFAULT_PARALLEL_WRITES) -> None:
     """Write each table as a headed CSV folder under ``folder/<name>``, replacing it."""
-    for name, df in tables.items():
-        df.write.mode("overwrite").options(**CSV_OPTIONS).csv(f"{folder}/{name}")
+
+    def task(name: str, source: TableSource) -> Callable[[], None]:
+        return lambda: _resolve(source).write.mode("overwrite").options(**CSV_OPTIONS).csv(f"{folder}/{name}")
+
+    _run_all([task(n, s) for n, s in tables.items()], parallel)
 
 
 def read_back_counts(spark: SparkSession, folder: str, names: list[str], fmt: str = "parquet") -> DataFrame:

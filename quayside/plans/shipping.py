@@ -9,7 +9,7 @@ collapse and the item-level audits.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -499,11 +499,12 @@ def validate_extract(spark: SparkSession, root: str) -> DataFrame:
 
 def shipping_tables(
     spark: SparkSession, root: str, orders: DataFrame, grain: DataFrame | None = None
-) -> dict[str, DataFrame]:
+) -> dict[str, DataFrame | Callable[[], DataFrame]]:
     """Every rate, trend and audit table, computed from the given order table.
 
     ``grain`` is the (checkpointed) order grain when the caller has one; otherwise it
-    is recomputed from the extract for the grain audit.
+    is recomputed from the extract for the grain audit.  Tables whose construction
+    runs a Spark action are given as callables, built when they are written.
     """
     raw = raw_lines(spark, root)
     grain = grain if grain is not None else order_grain(clean_items(raw))
@@ -540,8 +541,8 @@ def shipping_tables(
         "order_grain_consistency": quality.grain_consistency(grain, [s for s, _ in ORDER_FIELDS]),
         "shipping_quality_profile": quality.column_profile(raw, clean_expressions(raw), "order_id"),
         "field_disposition": field_disposition(spark, root),
-        "duplicate_source_columns": duplicate_source_columns(spark, root),
-        "shipping_validation_checks": shipping_validation_checks(spark, root),
+        "duplicate_source_columns": lambda: duplicate_source_columns(spark, root),
+        "shipping_validation_checks": lambda: shipping_validation_checks(spark, root),
     }
 
 
@@ -555,7 +556,7 @@ def shipping_reliability_run(spark: SparkSession, root: str, output: str | None
     folder = output or job_folder(spark, "shipping", root)
     grain = validate_extract(spark, root)
     orders = derive_order_fields(grain)
-    write_tables({"orders_clean": orders}, folder)
+    write_tables({"orders_clean": orders}, folder, partition_by={"orders_clean": ["order_month"]})
     written = read_curated_orders(spark, f"{folder}/orders_clean", cache=False)
     tables = shipping_tables(spark, root, written, grain)
     tables.pop("orders_clean")
