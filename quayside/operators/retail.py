@@ -243,3 +243,22 @@ def data_quality(raw: DataFrame, clean: DataFrame, flagged: DataFrame) -> DataFr
         "labels_normalized",
         "suspicious_prices",
     )
+
+
+def salesperson_performance(clean: DataFrame) -> DataFrame:
+    """KPIs per salesperson with gross sales and the effective discount rate.
+
+    Transactions whose salesperson was missing are grouped under the filled label and
+    flagged, so they are visible rather than spread over named people.
+    """
+    gross = F.sum("gross_sales")
+    discount = F.sum("discount_amount")
+    agg = clean.groupBy("salesperson").agg(
+        *kpi_aggregates(),
+        gross.alias("gross_sales"),
+        ratio(discount, gross).alias("effective_discount_rate"),
+        F.bool_and("salesperson_filled").alias("filled_label"),
+    )
+    return agg.withColumn(
+        "sales_rank", F.rank().over(Window.orderBy(F.col("net_sales").desc_nulls_last())).cast("int")
+    )

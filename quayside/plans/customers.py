@@ -139,6 +139,15 @@ def category_mapping(spark: SparkSession, root: str) -> DataFrame:
     return rfm.category_mapping(read_table(spark, root, "web_products"))
 
 
+def category_original_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored category label with its normalised form and product count.
+
+    Shows which spelling variants collapse onto each normalised category.
+    """
+    mapping = rfm.category_mapping(read_table(spark, root, "web_products"))
+    return mapping.groupBy("category", "category_normalized").agg(F.count(F.lit(1)).alias("products"))
+
+
 def estimated_price_lines(spark: SparkSession, root: str) -> DataFrame:
     """Lines without a unit price, with the product-median stand-in and estimated net."""
     return _money(priced_lines(spark, root).filter(F.col("price_estimated")))

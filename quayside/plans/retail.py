@@ -87,3 +87,8 @@ def filtered_retail_kpis(
     """Headline retail figures for a selection."""
     selected = retail.filter_retail(clean(spark, root), months, regions, categories, customer_types)
     return retail.retail_kpis(selected)
+
+
+def retail_salesperson_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Net sales, profit, margin and discount rate per salesperson, ranked by net sales."""
+    return retail.salesperson_performance(clean(spark, root))

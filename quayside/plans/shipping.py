@@ -116,6 +116,16 @@ def comparable_run_changes(spark: SparkSession, root: str, floor: int = 100, min
     return trends.run_changes(trends.comparable_runs(load_orders(spark, root), floor, min_months))
 
 
+def comparable_region_runs(spark: SparkSession, root: str, floor: int = 100, min_months: int = 6) -> DataFrame:
+    """Comparable-run summaries per order region instead of market.
+
+    Regions are finer than markets, so their monthly volumes are smaller; the same
+    floor and minimum length apply, and a thin month splits a run.
+    """
+    runs = trends.comparable_runs(load_orders(spark, root), floor, min_months, by="region")
+    return trends.run_changes(runs, by="region")
+
+
 def rate_extremes(spark: SparkSession, root: str) -> DataFrame:
     """Highest and lowest late rate per market, region, mode and quarter."""
     return rates.rate_extremes(load_orders(spark, root))

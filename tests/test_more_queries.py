@@ -210,3 +210,20 @@ def test_retail_run_writes_tables(spark, sf001, tmp_path):
     assert table.count() == retail.retail_kpis(spark, sf001).first().orders
     for name in ("retail_data_quality", "suspicious_prices", "retail_kpis", "monthly_profitability", "top_products"):
         assert spark.read.parquet(f"{out}/{name}").count() >= 1
+
+
+def test_added_queries(spark, sf001):
+    runs = shipping.comparable_region_runs(spark, sf001, floor=5, min_months=3).collect()
+    assert runs and all(r.months >= 3 and r.run_id.startswith(r.region + " | ") for r in runs)
+    o = _orders(sf001)
+    e = o[o.eligible]
+    for r in runs[:5]:
+        sel = e[(e.order_region == r.region) & (e.month >= r.start_month) & (e.month <= r.end_month)]
+        assert r.eligible_orders == len(sel)
+    labels = customers.category_original_labels(spark, sf001)
+    assert labels.agg(F.sum("products")).first()[0] == 480
+    assert labels.select("category_normalized").distinct().count() == 8
+    sp = retail.retail_salesperson_performance(spark, sf001).toPandas()
+    assert sp.net_sales.sum() == pytest.approx(retail.retail_kpis(spark, sf001).first().net_sales)
+    unknown = sp[sp.salesperson == "Unknown"]
+    assert len(unknown) == 1 and bool(unknown.filled_label.iloc[0])
