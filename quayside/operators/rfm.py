@@ -184,7 +184,9 @@ def purchase_features(audited: DataFrame, settings: RfmSettings = DEFAULT_SETTIN
         F.sum(F.when(recent, F.col("observed_merchandise"))).alias("_recent"),
     )
     has_q = F.col("_freq") > 0
-    zero = F.lit(0).cast("decimal(38,2)")
+    # A one-digit zero: coalescing with it keeps each sum's own precision and scale
+    # (a wide zero would push the result past 38 digits and cost a decimal place).
+    zero = F.lit(0).cast("decimal(1,0)")
     as_of = F.lit(settings.as_of)
     return agg.select(
         "customer_id",
