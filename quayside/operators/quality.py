@@ -58,12 +58,16 @@ def key_conflicts(df: DataFrame, key: str) -> DataFrame:
 def exact_duplicates(df: DataFrame) -> DataFrame:
     """Every copy of rows whose full value set occurs more than once (nulls equal).
 
-    Rows are counted per full row (grouping treats nulls as equal), then the repeated
-    groups are expanded back to one row per copy.
+    Repeated rows are found by a grouped count over all columns (copies collapse
+    map-side), then the original rows are semi-joined back with null-safe keys, so
+    each copy is emitted where it was read: a row repeated very many times is never
+    regenerated by one task, and adaptive execution can split a skewed join key.
     """
     cols = df.columns
-    groups = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies")).filter(F.col("_copies") > 1)
-    return groups.select(*cols, F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))).alias("_k")).drop("_k")
+    repeated = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies")).filter(F.col("_copies") > 1).drop("_copies")
+    keyed = repeated.select(*[F.col(c).alias(f"_k_{i}") for i, c in enumerate(cols)])
+    cond = [df[c].eqNullSafe(keyed[f"_k_{i}"]) for i, c in enumerate(cols)]
+    return df.join(keyed, cond, "left_semi")
 
 
 def surplus_copies(df: DataFrame) -> DataFrame:

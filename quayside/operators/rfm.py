@@ -163,32 +163,35 @@ def status_coverage(audited: DataFrame) -> DataFrame:
 def purchase_features(audited: DataFrame, settings: RfmSettings = DEFAULT_SETTINGS) -> DataFrame:
     """One row per customer with any order: features over their qualifying orders.
 
-    The spacing window orders each customer's rows non-qualifying first, then by
-    time, so consecutive qualifying orders are adjacent; the following aggregate by
-    customer reuses the window's partitioning (one shuffle for both).
+    Counts, sums and dates are plain grouped aggregates (partially aggregated before
+    the shuffle, so a customer with very many orders costs one row per task).  Only
+    the purchase spacing needs the orders in time order: a window over the
+    *qualifying* orders of each customer gives the gap to the previous one, and its
+    median joins the other aggregates on the customer key they already share.
     """
     q = F.col("qualifying")
-    w = Window.partitionBy("customer_id").orderBy(q.asc(), F.col("order_date").asc(), F.col("order_id").asc())
-    spaced = audited.withColumn(
-        "_gap",
-        F.when(q & F.lag(q).over(w), elapsed_days(F.lag("order_date").over(w), F.col("order_date"))),
-    )
     recent = q & (F.col("order_date") >= F.lit(settings.recent_since).cast("timestamp_ntz"))
-    agg = spaced.groupBy("customer_id").agg(
+    agg = audited.groupBy("customer_id").agg(
         F.max(F.when(q, F.col("order_date"))).alias("latest_purchase"),
         F.count_distinct(F.when(q, F.col("order_id"))).alias("_freq"),
         F.sum(F.when(q, F.col("observed_merchandise"))).alias("_observed"),
         F.sum(F.when(q, F.col("estimated_merchandise"))).alias("_estimated"),
         F.bool_and(F.when(q, F.col("complete_price"))).alias("_complete"),
-        F.median("_gap").alias("median_purchase_gap_days"),
         F.sum(F.when(recent, F.col("observed_merchandise"))).alias("_recent"),
     )
+    w = Window.partitionBy("customer_id").orderBy(F.col("order_date").asc(), F.col("order_id").asc())
+    gaps = (
+        audited.filter(q)
+        .select("customer_id", elapsed_days(F.lag("order_date").over(w), F.col("order_date")).alias("_gap"))
+        .groupBy("customer_id")
+        .agg(F.median("_gap").alias("median_purchase_gap_days"))
+    )
     has_q = F.col("_freq") > 0
     # A one-digit zero: coalescing with it keeps each sum's own precision and scale
     # (a wide zero would push the result past 38 digits and cost a decimal place).
     zero = F.lit(0).cast("decimal(1,0)")
     as_of = F.lit(settings.as_of)
-    return agg.select(
+    return agg.join(gaps, "customer_id", "left").select(
         "customer_id",
         "latest_purchase",
         F.when(has_q, F.col("_freq")).alias("frequency"),

@@ -227,3 +227,14 @@ def test_added_queries(spark, sf001):
     assert sp.net_sales.sum() == pytest.approx(retail.retail_kpis(spark, sf001).first().net_sales)
     unknown = sp[sp.salesperson == "Unknown"]
     assert len(unknown) == 1 and bool(unknown.filled_label.iloc[0])
+
+
+def test_exact_duplicates_are_null_safe(spark):
+    from quayside.operators.quality import exact_duplicates, surplus_copies
+
+    df = spark.createDataFrame(
+        [(1, None), (1, None), (2, "a"), (2, "b"), (3, "c"), (3, "c"), (3, "c"), (None, None)], "k long, s string"
+    )
+    got = sorted(exact_duplicates(df).collect(), key=lambda r: (r.k or 0, r.s or ""))
+    assert [tuple(r) for r in got] == [(1, None), (1, None), (3, "c"), (3, "c"), (3, "c")]
+    assert surplus_copies(df).first().surplus == 3
