@@ -274,3 +274,82 @@ def dimension_values(orders: DataFrame, dimensions: Sequence[str]) -> DataFrame:
 def same_day_twelve_hours(hours: Column) -> Column:
     """Same Day convention: the shipment is recorded 12 hours after the order."""
     return is_close(hours, F.lit(12.0))
+
+
+def check_rules(df: DataFrame, rules: dict[str, Column]) -> DataFrame:
+    """Per named row rule: rows checked and rows failing it (a null result fails).
+
+    All rules are evaluated in one aggregate.
+    """
+    agg = df.agg(
+        F.count(F.lit(1)).alias("_rows"),
+        *[F.count_if(~F.coalesce(rule, F.lit(False))).alias(f"r{i}") for i, rule in enumerate(rules.values())],
+    )
+    long = agg.select(
+        "_rows",
+        F.inline(
+            F.array(*[F.struct(F.lit(name).alias("rule"), F.col(f"r{i}").alias("failing_rows")) for i, name in enumerate(rules)])
+        ),
+    )
+    return long.select("rule", F.col("_rows").alias("rows"), "failing_rows", (F.col("failing_rows") == 0).alias("passed"))
+
+
+def reconcile(
+    detail: DataFrame, summary: DataFrame, measures: dict[str, str], rtol: float = 1e-5, atol: float = 1e-8
+) -> DataFrame:
+    """Whether summary totals equal detail totals: one row per (detail, summary) pair.
+
+    ``measures`` maps a detail column to the summary column that should add up to
+    the same total.  Each side is reduced to one row before the two are combined.
+    """
+    d = detail.agg(*[F.sum(c).cast("double").alias(f"d{i}") for i, c in enumerate(measures)]).withColumn("_k", F.lit(0))
+    s = summary.agg(*[F.sum(c).cast("double").alias(f"s{i}") for i, c in enumerate(measures.values())]).withColumn(
+        "_k", F.lit(0)
+    )
+    joined = d.join(F.broadcast(s), "_k")
+    rows = [
+        F.struct(
+            F.lit(f"{a} = {b}").alias("measure"),
+            F.col(f"d{i}").alias("detail_total"),
+            F.col(f"s{i}").alias("summary_total"),
+            F.coalesce(is_close(F.col(f"s{i}"), F.col(f"d{i}"), rtol, atol), F.col(f"d{i}").isNull() & F.col(f"s{i}").isNull()).alias(
+                "passed"
+            ),
+        )
+        for i, (a, b) in enumerate(measures.items())
+    ]
+    return joined.select(F.inline(F.array(*rows)))
+
+
+def convention_checks(orders: DataFrame) -> DataFrame:
+    """How often the shipping recording conventions hold, with matching and total orders.
+
+    Same Day orders are recorded 12 hours after the order; First Class eligible
+    orders as 2 actual and 1 scheduled day; late orders have a positive day gap.
+    """
+    same_day = F.coalesce(F.col("shipping_mode") == "Same Day", F.lit(False))
+    first = F.coalesce(F.col("shipping_mode") == "First Class", F.lit(False)) & F.col("eligible")
+    late = F.col("eligible") & F.col("is_late")
+    agg = orders.agg(
+        F.count_if(same_day).alias("sd"),
+        F.count_if(same_day & F.coalesce(same_day_twelve_hours(F.col("shipment_elapsed_hours")), F.lit(False))).alias("sd_ok"),
+        F.count_if(first).alias("fc"),
+        F.count_if(first & (F.col("actual_days") == 2) & (F.col("scheduled_days") == 1)).alias("fc_ok"),
+        F.count_if(late).alias("lt"),
+        F.count_if(late & (F.col("duration_gap_days") > 0)).alias("lt_ok"),
+    )
+    rows = [
+        ("same_day_12_hours", "sd_ok", "sd"),
+        ("first_class_2_actual_1_scheduled", "fc_ok", "fc"),
+        ("late_with_positive_gap", "lt_ok", "lt"),
+    ]
+    return agg.select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(F.lit(n).alias("convention"), F.col(ok).alias("matching_orders"), F.col(tot).alias("orders"))
+                    for n, ok, tot in rows
+                ]
+            )
+        )
+    ).withColumn("share", ratio("matching_orders", "orders"))

@@ -95,6 +95,37 @@ def trim_text(df: DataFrame) -> DataFrame:
     )
 
 
+def coerce_types(
+    df: DataFrame,
+    timestamps: dict[str, str] | None = None,
+    numerics: dict[str, str] | None = None,
+    strict: bool = False,
+) -> DataFrame:
+    """Parse text columns: ``timestamps`` maps a column to a datetime pattern,
+    ``numerics`` to a Spark type name.
+
+    Unparseable values become null, or, with ``strict``, fail the query (ANSI casts
+    and ``to_timestamp_ntz`` raise on bad input).  The lenient timestamp path parses
+    in the session time zone, so run it in UTC; ``parse_export_timestamp`` builds
+    the value from its parts and never depends on the zone.
+    """
+    timestamps = timestamps or {}
+    numerics = numerics or {}
+    cols = []
+    for name in df.columns:
+        c = F.col(name)
+        if name in timestamps:
+            fmt = timestamps[name]
+            if strict:
+                c = F.to_timestamp_ntz(c, F.lit(fmt))
+            else:
+                c = F.try_to_timestamp(c, F.lit(fmt)).cast("timestamp_ntz")
+        elif name in numerics:
+            c = c.cast(numerics[name]) if strict else c.try_cast(numerics[name])
+        cols.append(c.alias(name))
+    return df.select(*cols)
+
+
 def clean_expressions(raw: DataFrame) -> dict[str, Column]:
     """Per column: trimmed text, parsed export timestamps, other values unchanged."""
     exprs = {}
