@@ -400,3 +400,22 @@ def boundaries_table(bounds: DataFrame) -> DataFrame:
 def category_mapping(products: DataFrame) -> DataFrame:
     """Normalised category label for every product."""
     return products.select("product_id", "category", title_label("category").alias("category_normalized"))
+
+
+def attach_actions(scored: DataFrame, playbook: DataFrame) -> DataFrame:
+    """Each primary buyer with its segment's proposed action and success metric.
+
+    Only playbook rows naming one of the six segments can match, so the side that
+    is broadcast holds at most six rows once each segment is checked to be unique.
+    """
+    from quayside.operators.joins import CardinalityError, repeated_keys
+
+    plays = playbook.select("segment", "proposed_action", "future_success_metric").filter(
+        F.col("segment").isin(*SEGMENTS)
+    )
+    if repeated_keys(plays, ["segment"]).limit(1).count():
+        raise CardinalityError("the playbook lists a segment more than once")
+    primary = scored.filter("primary_eligible").select("customer_id", "segment")
+    return primary.join(F.broadcast(plays), "segment", "left").select(
+        "customer_id", "segment", "proposed_action", "future_success_metric"
+    )

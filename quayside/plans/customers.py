@@ -203,7 +203,11 @@ def approx_scoring_boundaries(spark: SparkSession, root: str, rank_error: float
 
 
 def rfm_segmentation_run(
-    spark: SparkSession, root: str, output: str | None = None, settings: RfmSettings = DEFAULT_SETTINGS
+    spark: SparkSession,
+    root: str,
+    output: str | None = None,
+    settings: RfmSettings = DEFAULT_SETTINGS,
+    playbook: DataFrame | None = None,
 ) -> DataFrame:
     """Whole customer RFM job; returns the customer table read back from storage.
 
@@ -216,7 +220,7 @@ def rfm_segmentation_run(
     table = scored_customers(spark, root, settings)
     write_tables({"customer_rfm": table}, folder)
     customers = spark.read.parquet(f"{folder}/customer_rfm")
-    summaries = customer_tables(spark, root, customers, settings)
+    summaries = customer_tables(spark, root, customers, settings, folder, playbook)
     write_tables(summaries, folder)
     ledger = validation_ledger(spark, root, customers)
     write_tables({"validation_checks": ledger}, folder)
@@ -245,13 +249,23 @@ def check_keys(spark: SparkSession, root: str) -> None:
 
 
 def customer_tables(
-    spark: SparkSession, root: str, customers: DataFrame, settings: RfmSettings = DEFAULT_SETTINGS
+    spark: SparkSession,
+    root: str,
+    customers: DataFrame,
+    settings: RfmSettings = DEFAULT_SETTINGS,
+    folder: str | None = None,
+    playbook: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
-    """Every customer summary, computed from a (written) customer table."""
+    """Every customer summary, computed from a (written) customer table.
+
+    With a ``playbook`` (segment, proposed_action, future_success_metric), the
+    segment actions of every primary buyer are included.
+    """
+    folder = folder or job_folder(spark, JOB, root)
     primary = customers.filter("primary_eligible")
     support = cohort_support_from(customers, settings)
     scenarios = rfm.score_scenarios(customers)
-    return {
+    tables = {
         "scoring_boundaries": rfm.boundaries_table(rfm.score_boundaries(rfm.primary_population(customers))),
         "segment_summary": segment_summary_from(primary),
         "population_coverage": population_coverage_from(customers),
@@ -278,7 +292,22 @@ def customer_tables(
         "purchase_before_signup_review": customers.filter(
             F.col("has_qualifying_purchase") & (F.col("latest_purchase") < F.col("signup_date"))
         ),
+        "segment_transition_matrix": pivot_counts(
+            transitions_from(scenarios).filter(F.col("comparison") == "fixed_frequency"),
+            "from_segment",
+            "to_segment",
+            "customers",
+            SEGMENT_COLUMNS,
+        ),
+        "category_original_labels": category_original_labels(spark, root),
+        "exact_duplicate_order_rows": exact_duplicate_orders(spark, root),
+        "conflicting_orders": conflicting_orders(spark, root),
+        "foreign_key_orphans": foreign_key_orphans(spark, root),
+        "source_inventory": lambda: source_inventory(spark, root, output=folder),
     }
+    if playbook is not None:
+        tables["segment_actions"] = rfm.attach_actions(customers, playbook)
+    return tables
 
 
 # --- summaries of primary buyers ---------------------------------------------------------------
@@ -739,15 +768,8 @@ def audience_export(spark: SparkSession, root: str, output: str | None = None, *
 
 
 def segment_actions(spark: SparkSession, root: str, playbook: DataFrame) -> DataFrame:
-    """Attach the playbook's action and success metric to every primary buyer.
-
-    The playbook holds one row per segment, so it is broadcast.
-    """
-    primary = scored_customers(spark, root).filter("primary_eligible").select("customer_id", "segment")
-    plays = playbook.select("segment", "proposed_action", "future_success_metric")
-    return primary.join(F.broadcast(plays), "segment", "left").select(
-        "customer_id", "segment", "proposed_action", "future_success_metric"
-    )
+    """Attach the playbook's action and success metric to every primary buyer."""
+    return rfm.attach_actions(scored_customers(spark, root), playbook)
 
 
 # --- ledger, metadata and audit tables -----------------------------------------------------------------

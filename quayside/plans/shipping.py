@@ -34,6 +34,7 @@ from quayside.plans.outputs import (
     write_csv_tables,
     write_tables,
 )
+from quayside.sources.manifest import file_manifest
 from quayside.sources.tables import read_table, table_path
 
 TABLE = "shipment_lines"
@@ -469,8 +470,6 @@ def source_manifest(
     output: str | None = None,
 ) -> DataFrame:
     """SHA-256 of every file of the extract with the caller's attribution; written as JSON."""
-    from quayside.sources.manifest import file_manifest
-
     manifest = file_manifest(spark, table_path(root, TABLE), source, license, version)
     folder = output or job_folder(spark, "shipping", root)
     manifest.write.mode("overwrite").json(f"{folder}/source_manifest")
@@ -553,6 +552,26 @@ def shipping_tables(
         "field_disposition": field_disposition(spark, root),
         "duplicate_source_columns": lambda: duplicate_source_columns(spark, root),
         "shipping_validation_checks": lambda: shipping_validation_checks(spark, root),
+        "convention_checks": quality.convention_checks(orders),
+        "first_class_pattern": quality.recording_patterns(
+            orders,
+            F.col("eligible") & F.coalesce(F.col("shipping_mode") == "First Class", F.lit(False)),
+            ["actual_days", "scheduled_days", "delivery_status"],
+            "eligible_orders",
+        ),
+        "same_day_conventions": quality.recording_patterns(
+            orders,
+            F.coalesce(F.col("shipping_mode") == "Same Day", F.lit(False)),
+            ["actual_days", "scheduled_days", "shipment_elapsed_hours", "delivery_status"],
+            "orders",
+        ),
+        "monthly_mode_mix_wide": rates.mode_mix_wide(orders),
+        "trend_endpoints": trends.trend_endpoints(trends.calendar_trend(orders)),
+        "shipping_dimension_values": quality.dimension_values(
+            orders, ["market", "region", "shipping_mode", "order_status", "order_year"]
+        ),
+        "shipping_entity_counts": lambda: shipping_entity_counts(spark, root),
+        "source_manifest": lambda: file_manifest(spark, table_path(root, TABLE)),
     }
 
 
