@@ -52,14 +52,24 @@ def audited_orders(spark: SparkSession, root: str, settings: RfmSettings = DEFAU
     return rfm.audit_orders(orders_deduplicated(spark, root), totals, settings)
 
 
-def features(spark: SparkSession, root: str, settings: RfmSettings = DEFAULT_SETTINGS) -> DataFrame:
+def features(
+    spark: SparkSession, root: str, settings: RfmSettings = DEFAULT_SETTINGS, materialize: bool = True
+) -> DataFrame:
+    """The customer feature table (one row per account).
+
+    Most customer queries read this table several times (populations, quantiles,
+    joins), so it is materialised once with a reliable checkpoint in the shared
+    checkpoint folder instead of re-running the order and line roll-ups each time.
+    """
     accounts = read_table(spark, root, "web_accounts")
-    return rfm.customer_features(accounts, rfm.purchase_features(audited_orders(spark, root, settings), settings))
+    table = rfm.customer_features(accounts, rfm.purchase_features(audited_orders(spark, root, settings), settings))
+    return table.checkpoint(eager=True) if materialize else table
 
 
 def scored_customers(spark: SparkSession, root: str, settings: RfmSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """The scored customer table (one row per account), materialised like ``features``."""
     table, _ = rfm.score_customers(features(spark, root, settings))
-    return table
+    return table.checkpoint(eager=True)
 
 
 def _money(df: DataFrame) -> DataFrame:
@@ -168,7 +178,7 @@ def order_status_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_features(spark: SparkSession, root: str) -> DataFrame:
     """Per account: purchase features, eligibility class and signup cohorts."""
-    return features(spark, root)
+    return features(spark, root, materialize=False)
 
 
 def purchase_before_signup(spark: SparkSession, root: str) -> DataFrame:
@@ -217,7 +227,7 @@ def rfm_segmentation_run(
     """
     folder = output or job_folder(spark, JOB, root)
     check_keys(spark, root)
-    table = scored_customers(spark, root, settings)
+    table, _ = rfm.score_customers(features(spark, root, settings))
     write_tables({"customer_rfm": table}, folder)
     customers = spark.read.parquet(f"{folder}/customer_rfm")
     summaries = customer_tables(spark, root, customers, settings, folder, playbook)

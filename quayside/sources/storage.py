@@ -16,20 +16,20 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, creating a local one only when unset."""
+    """The session's shared checkpoint folder, creating a local one only when unset.
+
+    ``spark.checkpoint.dir`` is fixed when the application starts; a session
+    without it gets a fresh temporary folder registered with ``setCheckpointDir``
+    (that covers local test sessions only: on a cluster the setting names a shared
+    file system).
+    """
     root = spark.conf.get(CHECKPOINT_KEY, None)
     if not root:
-        try:
-            root = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            root = None
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="quayside-")
-        spark.conf.set(CHECKPOINT_KEY, root)
-        try:
-            spark.sparkContext.setCheckpointDir(root)
-        except Exception:
-            pass
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir() or root
     return root.rstrip("/")
 
 
