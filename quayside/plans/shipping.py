@@ -487,14 +487,19 @@ def validate_extract(spark: SparkSession, root: str) -> DataFrame:
     failure raises ``ExtractGateError`` before an output is written.
     """
     raw = raw_lines(spark, root)
-    check_source_contract(spark, root)
-    ids = raw.agg(
+    # Source contract and item-key uniqueness in one aggregate over the extract.
+    parsed = clean_items(raw.select("order_id", "order_date", "shipping_date", "delivery_status", "order_item_id"))
+    required = ("order_id", "order_date", "shipping_date", "delivery_status")
+    row = parsed.agg(
         F.count(F.lit(1)).alias("rows"),
+        *[F.count_if(F.col(c).isNull()).alias(f"missing_{c}") for c in required],
         F.count("order_item_id").alias("nonnull_ids"),
         F.count_distinct("order_item_id").alias("distinct_ids"),
     ).first()
-    if not ids["rows"] == ids["nonnull_ids"] == ids["distinct_ids"]:
-        raise ExtractGateError(f"order_item_id is not a unique key: {ids.asDict()}")
+    if len(raw.columns) != EXPECTED_COLUMNS or any(row[f"missing_{c}"] for c in required):
+        raise ExtractGateError(f"shipping source contract failed: {row.asDict()}, columns={len(raw.columns)}")
+    if not row["rows"] == row["nonnull_ids"] == row["distinct_ids"]:
+        raise ExtractGateError(f"order_item_id is not a unique key: {row.asDict()}")
     grain = order_grain(clean_items(raw)).checkpoint(eager=True)
     varying = [F.count_if(F.col(f"{s}__varies")).alias(s) for s, _ in ORDER_FIELDS]
     risk_one = F.coalesce(F.col("late_delivery_risk") == 1, F.lit(False))
