@@ -1,4 +1,4 @@
-"""Reference SQL kept beside the jobs: ``<query name>.sql`` files in this folder.
+"""Expected-result SQL kept beside the jobs: ``<query name>.sql`` files in this folder.
 
 Each file states in plain SQL (DuckDB dialect, tables as views under their names)
 what one query returns; the test suite compares the Spark job with it.
