@@ -214,8 +214,12 @@ def _selection(
     statuses: Sequence[str] | None,
     years: Sequence[int] | None,
     month_range: tuple[str | None, str | None] | None,
+    orders: DataFrame | None = None,
 ) -> DataFrame:
-    return filter_orders(load_orders(spark, root), markets, regions, modes, statuses, years, month_range)
+    """Selected orders; ``orders`` may be a reloaded, cached order table (see
+    ``curated_orders_reload``), whose month partitions a month range prunes."""
+    source = orders if orders is not None else load_orders(spark, root)
+    return filter_orders(source, markets, regions, modes, statuses, years, month_range)
 
 
 def filtered_late_rates(
@@ -228,9 +232,10 @@ def filtered_late_rates(
     statuses: Sequence[str] | None = None,
     years: Sequence[int] | None = None,
     month_range: tuple[str | None, str | None] | None = None,
+    orders: DataFrame | None = None,
 ) -> DataFrame:
     """Late rates per value of ``dimension`` for a selection of orders."""
-    selected = _selection(spark, root, markets, regions, modes, statuses, years, month_range)
+    selected = _selection(spark, root, markets, regions, modes, statuses, years, month_range, orders)
     return rates.filtered_rates(selected, dimension)
 
 
@@ -243,9 +248,10 @@ def filtered_shipping_kpis(
     statuses: Sequence[str] | None = None,
     years: Sequence[int] | None = None,
     month_range: tuple[str | None, str | None] | None = None,
+    orders: DataFrame | None = None,
 ) -> DataFrame:
     """Headline figures for a selection of orders."""
-    selected = _selection(spark, root, markets, regions, modes, statuses, years, month_range)
+    selected = _selection(spark, root, markets, regions, modes, statuses, years, month_range, orders)
     return rates.selection_kpis(selected)
 
 
@@ -258,9 +264,10 @@ def filtered_calendar_trend(
     statuses: Sequence[str] | None = None,
     years: Sequence[int] | None = None,
     month_range: tuple[str | None, str | None] | None = None,
+    orders: DataFrame | None = None,
 ) -> DataFrame:
     """Calendar trend of a selection over its month range (default: the selection's span)."""
-    selected = _selection(spark, root, markets, regions, modes, statuses, years, month_range)
+    selected = _selection(spark, root, markets, regions, modes, statuses, years, month_range, orders)
     start, end = month_range if month_range is not None else (None, None)
     return trends.calendar_trend(selected, start, end, bounds_from=selected)
 
@@ -276,9 +283,10 @@ def filtered_comparable_runs(
     month_range: tuple[str | None, str | None] | None = None,
     floor: int = 100,
     min_months: int = 6,
+    orders: DataFrame | None = None,
 ) -> DataFrame:
     """Comparable-run summaries recomputed on a selection."""
-    selected = _selection(spark, root, markets, regions, modes, statuses, years, month_range)
+    selected = _selection(spark, root, markets, regions, modes, statuses, years, month_range, orders)
     return trends.run_changes(trends.comparable_runs(selected, floor, min_months))
 
 
@@ -414,11 +422,15 @@ def check_source_contract(spark: SparkSession, root: str, expected_columns: int
         raise ExtractGateError(f"shipping source contract failed: {row.asDict()}")
 
 
-def shipping_validation_checks(spark: SparkSession, root: str) -> DataFrame:
-    """The eight recorded shipping checks, results as text."""
+def shipping_validation_checks(spark: SparkSession, root: str, grain: DataFrame | None = None) -> DataFrame:
+    """The eight recorded shipping checks, results as text.
+
+    ``grain`` is an order grain already computed (and checkpointed) by the caller;
+    without it the extract is collapsed here.
+    """
     raw = raw_lines(spark, root)
     items = clean_items(raw)
-    grain = order_grain(items)
+    grain = grain if grain is not None else order_grain(items)
     orders = derive_order_fields(grain)
     varying = [F.col(f"{s}__varies") for s, _ in ORDER_FIELDS]
     any_varying = varying[0]
@@ -556,7 +568,7 @@ def shipping_tables(
         "shipping_quality_profile": quality.column_profile(raw, clean_expressions(raw), "order_id"),
         "field_disposition": field_disposition(spark, root),
         "duplicate_source_columns": lambda: duplicate_source_columns(spark, root),
-        "shipping_validation_checks": lambda: shipping_validation_checks(spark, root),
+        "shipping_validation_checks": lambda: shipping_validation_checks(spark, root, grain),
         "convention_checks": quality.convention_checks(orders),
         "first_class_pattern": quality.recording_patterns(
             orders,

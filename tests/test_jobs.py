@@ -95,3 +95,17 @@ def test_upsert_merges_batches_and_rejects_conflicts(spark, tmp_path):
     spark.createDataFrame(batches[1], schema).coalesce(1).write.parquet(f"{base}/b1_again")
     start_upsert(spark, str(tmp_path / "in"), table, rejected, ck, max_files_per_trigger=1, buckets=4).awaitTermination()
     assert sorted(tuple(r) for r in read_curated(spark, table).collect()) == got
+
+
+def test_interactive_queries_on_reloaded_orders(spark, data_dir, tmp_path):
+    root = f"{data_dir}/sf0.001"
+    out = str(tmp_path / "out")
+    shipping.shipping_reliability_run(spark, root, output=out)
+    cached = shipping.read_curated_orders(spark, f"{out}/orders_clean")
+    args = dict(markets=["Europe", "Africa"], month_range=("2023-01-01", "2023-12-01"))
+    from_raw = shipping.filtered_late_rates(spark, root, **args)
+    from_cache = shipping.filtered_late_rates(spark, root, orders=cached, **args)
+    assert _same(from_raw, from_cache)
+    plan = from_cache._jdf.queryExecution().executedPlan().toString()
+    assert "InMemoryTableScan" in plan
+    cached.unpersist()
