@@ -98,3 +98,12 @@ def test_coerce_types(spark):
     assert isinstance(coerce_types(df, {}, {"n": "double"}).schema["n"].dataType, DoubleType)
     with pytest.raises(Exception):
         coerce_types(df, {}, {"n": "double"}, strict=True).collect()
+
+
+def test_cluster_settings():
+    from quayside.session import cluster_settings
+
+    conf = cluster_settings(4000, "s3a://shared/checkpoints")
+    assert conf["spark.sql.adaptive.skewJoin.enabled"] == "true"
+    assert conf["spark.sql.shuffle.partitions"] == "12000"
+    assert conf["spark.checkpoint.dir"] == "s3a://shared/checkpoints"
