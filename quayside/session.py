@@ -23,7 +23,9 @@ def cluster_settings(total_cores: int, checkpoint_dir: str) -> dict[str, str]:
     - Streaming state (one entry per order id for the monthly counts) lives in
       RocksDB rather than on the JVM heap.
     - ``checkpoint_dir`` must be a shared file system or object store: jobs write
-      their outputs and lineage cuts beneath it.
+      their outputs and lineage cuts beneath it.  Reliable checkpoints that are no
+      longer referenced are removed by the context cleaner (the upsert stream cuts
+      lineage on every batch).
     """
     return {
         "spark.sql.adaptive.enabled": "true",
@@ -35,6 +37,7 @@ def cluster_settings(total_cores: int, checkpoint_dir: str) -> dict[str, str]:
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.streaming.stateStore.providerClass": ROCKSDB_PROVIDER,
         "spark.checkpoint.dir": checkpoint_dir,
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
 
 
