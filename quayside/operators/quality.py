@@ -300,13 +300,12 @@ def reconcile(
     """Whether summary totals equal detail totals: one row per (detail, summary) pair.
 
     ``measures`` maps a detail column to the summary column that should add up to
-    the same total.  Each side is reduced to one row before the two are combined.
+    the same total.  The detail side is one aggregate row; summary totals are scalar
+    subqueries.
     """
-    d = detail.agg(*[F.sum(c).cast("double").alias(f"d{i}") for i, c in enumerate(measures)]).withColumn("_k", F.lit(0))
-    s = summary.agg(*[F.sum(c).cast("double").alias(f"s{i}") for i, c in enumerate(measures.values())]).withColumn(
-        "_k", F.lit(0)
-    )
-    joined = d.join(F.broadcast(s), "_k")
+    d = detail.agg(*[F.sum(c).cast("double").alias(f"d{i}") for i, c in enumerate(measures)])
+    totals = [summary.agg(F.sum(c).cast("double")).scalar() for c in measures.values()]
+    joined = d.select("*", *[t.alias(f"s{i}") for i, t in enumerate(totals)])
     rows = [
         F.struct(
             F.lit(f"{a} = {b}").alias("measure"),

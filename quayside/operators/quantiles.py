@@ -82,9 +82,13 @@ def exact_percentiles(
         F.when(large, F.element_at("_hi_arr", F.col("_qi") + 1)).otherwise(F.col("_max")).alias("_bhi"),
     )
     if not keys:
-        # One row per probability: a proven-small side.
-        per_prob = F.broadcast(per_prob)
-    joined = vals.join(per_prob, keys_join, "inner").filter(F.col("_v") <= F.col("_bhi"))
+        # One target per probability, handed to every value row as a scalar subquery
+        # (an array of structs) rather than through a join on a constant key.
+        fields = ["_qi", "_q", "_lo_idx", "_hi_idx", "_pos", "_blo", "_bhi"]
+        targets = per_prob.agg(F.collect_list(F.struct(*fields)).alias("_t")).scalar()
+        joined = vals.select("_v", "_all", F.inline(targets)).filter(F.col("_v") <= F.col("_bhi"))
+    else:
+        joined = vals.join(per_prob, keys_join, "inner").filter(F.col("_v") <= F.col("_bhi"))
     below = F.col("_v") < F.col("_blo")
     target_keys = [*keys_join, "_qi", "_q", "_lo_idx", "_hi_idx", "_pos"]
     counts = joined.groupBy(*target_keys, below.alias("_below"), F.when(~below, F.col("_v")).alias("_bv")).agg(

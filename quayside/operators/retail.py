@@ -220,8 +220,9 @@ def filter_retail(
 
 
 def data_quality(raw: DataFrame, clean: DataFrame, flagged: DataFrame) -> DataFrame:
-    """One row accounting for the cleaning; each input reduces to one row first."""
-    r = raw.agg(F.count(F.lit(1)).alias("raw_rows")).withColumn("_k", F.lit(0))
+    """One row accounting for the cleaning; raw and flagged counts are scalar subqueries."""
+    raw_rows = raw.agg(F.count(F.lit(1))).scalar()
+    suspicious = flagged.agg(F.count(F.lit(1))).scalar()
     c = clean.agg(
         F.count(F.lit(1)).alias("clean_rows"),
         F.count_if("salesperson_filled").alias("salesperson_filled"),
@@ -229,19 +230,17 @@ def data_quality(raw: DataFrame, clean: DataFrame, flagged: DataFrame) -> DataFr
         F.count_if("_price_from_text").alias("prices_from_text"),
         F.count_if(F.col("unit_price").isNull()).alias("prices_missing"),
         F.count_if("_labels_changed").alias("labels_normalized"),
-    ).withColumn("_k", F.lit(0))
-    s = flagged.agg(F.count(F.lit(1)).alias("suspicious_prices")).withColumn("_k", F.lit(0))
-    joined = r.join(F.broadcast(c), "_k").join(F.broadcast(s), "_k")
-    return joined.select(
-        "raw_rows",
-        (F.col("raw_rows") - F.col("clean_rows")).alias("duplicate_rows_removed"),
+    )
+    return c.select(
+        raw_rows.alias("raw_rows"),
+        (raw_rows - F.col("clean_rows")).alias("duplicate_rows_removed"),
         "clean_rows",
         "salesperson_filled",
         "discount_filled",
         "prices_from_text",
         "prices_missing",
         "labels_normalized",
-        "suspicious_prices",
+        suspicious.alias("suspicious_prices"),
     )
 
 

@@ -368,19 +368,18 @@ def population_coverage(spark: SparkSession, root: str) -> DataFrame:
     return population_coverage_from(features(spark, root))
 
 
-def _m80(primary: DataFrame, value: str = "monetary") -> DataFrame:
-    """One-row frame holding the exact 80th percentile of ``value``."""
-    return exact_percentiles(primary, value, [0.8]).select(F.col("percentile").alias("_m80"))
+def _m80(primary: DataFrame, value: str = "monetary") -> F.Column:
+    """The exact 80th percentile of ``value`` as a scalar subquery (null without buyers)."""
+    return exact_percentiles(primary, value, [0.8]).select("percentile").scalar()
 
 
 def inactivity_from(primary: DataFrame, settings: RfmSettings = DEFAULT_SETTINGS) -> DataFrame:
     """High-value buyers (value >= 80th percentile) inactive for at least each threshold.
 
-    The one-row threshold is attached with a broadcast join on a constant key; a
-    missing threshold (no buyers) leaves every count at zero.
+    The threshold is a scalar subquery; a missing threshold (no buyers) leaves every
+    count at zero.
     """
-    thr = _m80(primary).withColumn("_k", F.lit(0))
-    marked = primary.withColumn("_k", F.lit(0)).join(F.broadcast(thr), "_k", "left")
+    marked = primary.withColumn("_m80", _m80(primary))
     high = F.coalesce(F.col("monetary") >= F.col("_m80"), F.lit(False))
     agg = marked.agg(
         *[F.count_if(high & (F.col("recency") >= d)).alias(f"c{d}") for d in settings.inactivity_days],
@@ -408,8 +407,7 @@ def high_value_inactivity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def audience_from(primary: DataFrame, settings: RfmSettings = DEFAULT_SETTINGS) -> DataFrame:
-    thr = _m80(primary).withColumn("_k", F.lit(0))
-    marked = primary.withColumn("_k", F.lit(0)).join(F.broadcast(thr), "_k", "inner")
+    marked = primary.withColumn("_m80", _m80(primary))
     return marked.filter((F.col("monetary") >= F.col("_m80")) & (F.col("recency") >= settings.audience_days)).select(
         "customer_id", "acquisition_channel", "recency", "frequency", "monetary", "R", "F", "M", "segment"
     )
@@ -421,8 +419,7 @@ def high_value_inactive_audience(spark: SparkSession, root: str) -> DataFrame:
 
 
 def recent_inactivity_from(primary: DataFrame, settings: RfmSettings = DEFAULT_SETTINGS) -> DataFrame:
-    thr = _m80(primary, "value_2025").withColumn("_k", F.lit(0))
-    marked = primary.withColumn("_k", F.lit(0)).join(F.broadcast(thr), "_k", "left")
+    marked = primary.withColumn("_m80", _m80(primary, "value_2025"))
     hit = F.coalesce((F.col("value_2025") >= F.col("_m80")) & (F.col("recency") >= settings.audience_days), F.lit(False))
     return marked.agg(
         F.lit("2025 only value").alias("definition"),
@@ -855,27 +852,26 @@ def rfm_validation_checks(spark: SparkSession, root: str) -> DataFrame:
 def metadata_record(customers: DataFrame, bounds_table: DataFrame, support: DataFrame, ledger: DataFrame) -> DataFrame:
     """One row describing a run: boundaries, buyers, value, supported channels, checks.
 
-    Each input is reduced to one row and the four rows are combined on a constant key.
+    The boundary arrays form the row; every other figure is a scalar subquery.
     """
     order = F.array_sort(F.collect_list(F.struct(F.col("percentile"), F.col("R"), F.col("F"), F.col("M"))))
-    b = bounds_table.agg(order.alias("_b")).select(
+    primary = customers.filter("primary_eligible")
+    buyers = primary.agg(F.count(F.lit(1))).scalar()
+    value = primary.agg(F.coalesce(F.sum("monetary"), F.lit(0.0))).scalar()
+    channels = support.filter((F.col("period_type") == "annual") & F.col("supported")).agg(
+        F.array_sort(F.collect_set("acquisition_channel"))
+    ).scalar()
+    passed = ledger.agg(F.count_if("passed")).scalar()
+    total = ledger.agg(F.count(F.lit(1))).scalar()
+    return bounds_table.agg(order.alias("_b")).select(
         F.transform("_b", lambda s: s["R"]).alias("r_boundaries"),
         F.transform("_b", lambda s: s["F"]).alias("f_boundaries"),
         F.transform("_b", lambda s: s["M"]).alias("m_boundaries"),
-    )
-    p = customers.filter("primary_eligible").agg(
-        F.count(F.lit(1)).alias("primary_buyers"), F.coalesce(F.sum("monetary"), F.lit(0.0)).alias("primary_value")
-    )
-    s = support.filter((F.col("period_type") == "annual") & F.col("supported")).agg(
-        F.array_sort(F.collect_set("acquisition_channel")).alias("supported_annual_channels")
-    )
-    lg = ledger.agg(F.count_if("passed").alias("checks_passed"), F.count(F.lit(1)).alias("checks_total"))
-    out = b.withColumn("_k", F.lit(0))
-    for part in (p, s, lg):
-        out = out.join(F.broadcast(part.withColumn("_k", F.lit(0))), "_k", "inner")
-    return out.select(
-        "r_boundaries", "f_boundaries", "m_boundaries", "primary_buyers", "primary_value",
-        "supported_annual_channels", "checks_passed", "checks_total",
+        buyers.alias("primary_buyers"),
+        value.alias("primary_value"),
+        channels.alias("supported_annual_channels"),
+        passed.alias("checks_passed"),
+        total.alias("checks_total"),
     )
 
 

@@ -5,6 +5,7 @@ import inspect
 from quayside.plans import customers, retail, shipping
 
 PYTHON_EXEC = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas")
+CROSS_PRODUCTS = ("CartesianProduct", "BroadcastNestedLoopJoin")
 
 
 def _plan(df):
@@ -40,7 +41,7 @@ def _simple_queries(module):
         yield name, fn
 
 
-def test_no_python_in_query_plans(spark, sf001):
+def test_no_python_or_cross_products_in_query_plans(spark, sf001):
     checked = 0
     for module in (shipping, customers, retail):
         for name, fn in _simple_queries(module):
@@ -49,5 +50,6 @@ def test_no_python_in_query_plans(spark, sf001):
                 continue  # their results are built from collected scalars
             plan = _plan(fn(spark, sf001))
             assert not any(p in plan for p in PYTHON_EXEC), name
+            assert not any(p in plan for p in CROSS_PRODUCTS), name
             checked += 1
     assert checked > 60
