@@ -141,3 +141,39 @@ def cohort_adjusted(metrics: DataFrame, support: DataFrame, weights: DataFrame)
     return cells.groupBy("period_type", "acquisition_channel").agg(
         *[F.sum(F.col(m) * F.col("common_weight")).alias(m) for m in METRIC_NAMES]
     )
+
+
+def monthly_activation(accounts: DataFrame, audited: DataFrame) -> DataFrame:
+    """Accounts whose first qualifying purchase falls in each month, per channel.
+
+    ``activated`` counts first purchases in the month; ``cumulative_activated`` and
+    ``activation_share`` (of all the channel's accounts) accumulate over the
+    channel's months.  First purchases are one aggregate over qualifying orders;
+    the running sums are windows over the aggregated channel-month rows.
+    """
+    first = (
+        audited.filter("qualifying")
+        .groupBy("customer_id")
+        .agg(F.trunc(F.min("order_date").cast("date"), "month").alias("activation_month"))
+    )
+    named = accounts.filter(F.col("acquisition_channel").isNotNull()).select("customer_id", "acquisition_channel")
+    sizes = named.groupBy("acquisition_channel").agg(F.count(F.lit(1)).alias("channel_accounts"))
+    counts = (
+        named.join(first, "customer_id", "inner")
+        .groupBy("acquisition_channel", "activation_month")
+        .agg(F.count(F.lit(1)).alias("activated"))
+    )
+    running = Window.partitionBy("acquisition_channel").orderBy("activation_month").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    out = counts.join(sizes, "acquisition_channel", "inner").withColumn(
+        "cumulative_activated", F.sum("activated").over(running)
+    )
+    return out.select(
+        "acquisition_channel",
+        "activation_month",
+        "activated",
+        "cumulative_activated",
+        "channel_accounts",
+        ratio("cumulative_activated", "channel_accounts").alias("activation_share"),
+    )

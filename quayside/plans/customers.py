@@ -572,6 +572,12 @@ def channel_activation(spark: SparkSession, root: str) -> DataFrame:
     return cohorts.channel_activation(features(spark, root))
 
 
+def channel_monthly_activation(spark: SparkSession, root: str) -> DataFrame:
+    """Per channel and month: accounts making their first qualifying purchase, and the
+    running share of the channel's accounts activated so far."""
+    return cohorts.monthly_activation(read_table(spark, root, "web_accounts"), audited_orders(spark, root))
+
+
 def channel_segment_shares(spark: SparkSession, root: str) -> DataFrame:
     """Buyers, orders and value per channel and segment."""
     return cohorts.channel_segment_shares(scored_customers(spark, root))

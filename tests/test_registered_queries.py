@@ -131,3 +131,20 @@ def test_registered_streams(spark, sf001, tmp_path):
     distinct = spark.read.parquet(f"{sf001}/web_orders.parquet").distinct()
     assert curated.exceptAll(distinct).count() == 0 and distinct.exceptAll(curated).count() == 0
     assert curated.groupBy("order_id").count().filter(F.col("count") > 1).count() == 0
+
+
+def test_channel_monthly_activation_matches_pandas(spark, sf001):
+    orders = pd.read_parquet(f"{sf001}/web_orders.parquet").drop_duplicates()
+    accounts = pd.read_parquet(f"{sf001}/web_accounts.parquet")
+    q = orders[(orders.order_date >= "2024-01-01") & (orders.order_date < "2026-01-01") & orders.status.eq("completed")]
+    first = q.groupby("customer_id").order_date.min().dt.to_period("M").dt.to_timestamp().dt.date.rename("month")
+    named = accounts[accounts.acquisition_channel.notna()]
+    m = named.merge(first, left_on="customer_id", right_index=True)
+    expected = m.groupby(["acquisition_channel", "month"]).size()
+    got = customers.channel_monthly_activation(spark, sf001).toPandas()
+    assert {(r.acquisition_channel, r.activation_month): r.activated for r in got.itertuples()} == expected.to_dict()
+    last = got.sort_values("activation_month").groupby("acquisition_channel").tail(1).set_index("acquisition_channel")
+    sizes = named.groupby("acquisition_channel").size()
+    for ch, r in last.iterrows():
+        assert r.cumulative_activated == m[m.acquisition_channel == ch].shape[0]
+        assert r.activation_share == pytest.approx(r.cumulative_activated / sizes[ch])
