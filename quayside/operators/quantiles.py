@@ -27,6 +27,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ACCURACY = 10_000
+# Up to this many values in total, Spark's exact ``percentile`` is used directly: its
+# buffer (one entry per distinct value) is then bounded by this number.
+SINGLE_PASS_LIMIT = 1_000_000
 
 
 def exact_percentiles(
@@ -35,10 +38,13 @@ def exact_percentiles(
     probs: Sequence[float],
     by: Sequence[str] = (),
     accuracy: int = DEFAULT_ACCURACY,
+    single_pass_limit: int = SINGLE_PASS_LIMIT,
 ) -> DataFrame:
     """One row per group and probability: ``(*by, prob_index, prob, percentile)``.
 
-    Null values are ignored; a group without values has no rows.
+    Null values are ignored; a group without values has no rows.  When all groups
+    together hold at most ``single_pass_limit`` values (counted on the materialised
+    values), the exact ``percentile`` aggregate answers in one pass.
     """
     probs = [float(q) for q in probs]
     margin = 2.0 / accuracy
@@ -54,6 +60,14 @@ def exact_percentiles(
     # The three passes read the values; materialise them once (a reliable checkpoint
     # in the shared checkpoint folder) so the lineage that produced them runs once.
     vals = vals.checkpoint(eager=True)
+    if vals.count() <= single_pass_limit:
+        direct = vals.groupBy(*keys_join).agg(F.percentile("_v", probs).alias("_p"))
+        return direct.select(*keys, F.posexplode("_p").alias("prob_index", "percentile")).select(
+            *keys,
+            "prob_index",
+            F.element_at(F.array(*[F.lit(q) for q in probs]), F.col("prob_index") + 1).alias("prob"),
+            F.col("percentile").cast("double").alias("percentile"),
+        )
 
     stats = vals.groupBy(*keys_join).agg(
         F.count(F.lit(1)).alias("_n"),

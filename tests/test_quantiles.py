@@ -8,8 +8,8 @@ def _numpy(values, q):
     return float(np.quantile(np.asarray(values, dtype=float), q, method="linear"))
 
 
-@pytest.mark.parametrize("accuracy", [100, 10_000])
-def test_exact_percentiles_match_numpy(spark, accuracy):
+@pytest.mark.parametrize("accuracy,single_pass_limit", [(100, 0), (10_000, 0), (10_000, 10**6)])
+def test_exact_percentiles_match_numpy(spark, accuracy, single_pass_limit):
     rng = np.random.default_rng(7)
     big = rng.gamma(2.0, 50.0, 5000).round(2)  # many ties after rounding
     rows = [("big", float(v)) for v in big]
@@ -17,18 +17,22 @@ def test_exact_percentiles_match_numpy(spark, accuracy):
     rows += [("one", 3.5), ("nulls", None), ("nulls", 2.0)]
     df = spark.createDataFrame(rows, "g string, v double")
     probs = [0.0, 0.2, 0.4, 0.5, 0.6, 0.8, 1.0]
-    got = {(r.g, r.prob_index): r.percentile for r in exact_percentiles(df, "v", probs, ["g"], accuracy).collect()}
+    result = exact_percentiles(df, "v", probs, ["g"], accuracy, single_pass_limit).collect()
+    got = {(r.g, r.prob_index): r.percentile for r in result}
+    assert all(r.prob == probs[r.prob_index] for r in result)
     for g, vals in (("big", big), ("small", [1, 1, 1, 2, 4, 9]), ("one", [3.5]), ("nulls", [2.0])):
         for i, q in enumerate(probs):
             assert got[(g, i)] == pytest.approx(_numpy(vals, q), abs=1e-9), (g, q)
 
 
-def test_exact_percentiles_global(spark):
+@pytest.mark.parametrize("single_pass_limit", [0, 10**6])
+def test_exact_percentiles_global(spark, single_pass_limit):
     df = spark.createDataFrame([(float(v),) for v in [1, 1, 1, 2, 4, 9]], "v double")
-    got = [r.percentile for r in exact_percentiles(df, "v", [0.2, 0.4, 0.6, 0.8]).orderBy("prob_index").collect()]
-    assert got == [1.0, 1.0, 2.0, 4.0]
+    rows = exact_percentiles(df, "v", [0.2, 0.4, 0.6, 0.8], single_pass_limit=single_pass_limit).orderBy("prob_index")
+    assert [r.percentile for r in rows.collect()] == [1.0, 1.0, 2.0, 4.0]
 
 
-def test_exact_percentiles_empty(spark):
+@pytest.mark.parametrize("single_pass_limit", [0, 10**6])
+def test_exact_percentiles_empty(spark, single_pass_limit):
     df = spark.createDataFrame([], "v double")
-    assert exact_percentiles(df, "v", [0.5]).count() == 0
+    assert exact_percentiles(df, "v", [0.5], single_pass_limit=single_pass_limit).count() == 0
