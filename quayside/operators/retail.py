@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from quayside.functions.dates import month_start
 from quayside.functions.stats import ratio
 from quayside.functions.text import collapse_spaces, title_label
+from quayside.operators.quantiles import exact_percentiles
 
 TEXT_FIELDS = ("region", "customer_type", "category", "product", "salesperson")
 TITLE_FIELDS = ("region", "customer_type", "category")
@@ -184,10 +185,12 @@ def top_products(clean: DataFrame, n: int = 10) -> DataFrame:
 def suspicious_prices(clean: DataFrame, ratio_limit: float = 3.0) -> DataFrame:
     """Transactions whose price is more than ``ratio_limit`` times off the product median.
 
-    A product's prices take few distinct values, so the exact per-product median
-    buffer stays small.
+    Product medians come from the exact quantile helper (one pass for small inputs,
+    distributed otherwise).
     """
-    medians = clean.groupBy("product").agg(F.median("unit_price").alias("product_median_price"))
+    medians = exact_percentiles(clean, "unit_price", [0.5], ["product"]).select(
+        "product", F.col("percentile").alias("product_median_price")
+    )
     joined = clean.filter(F.col("unit_price").isNotNull()).join(medians, "product", "inner")
     p, m = F.col("unit_price"), F.col("product_median_price")
     flagged = joined.filter((p > F.lit(ratio_limit) * m) | (p < m / F.lit(ratio_limit)))

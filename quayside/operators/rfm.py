@@ -77,12 +77,11 @@ def deduplicate(df: DataFrame) -> DataFrame:
 def product_median_prices(lines: DataFrame) -> DataFrame:
     """Median non-null unit price per product over all its lines.
 
-    A product's prices take few distinct values, so the exact per-group percentile
-    buffer stays small even for a product on a large share of all lines.
+    Uses the exact quantile helper, so a product on a large share of all lines
+    never has all its distinct prices merged in one task.
     """
-    return lines.groupBy("product_id").agg(
-        F.median(F.col("unit_price").cast("double")).alias("_median_price")
-    )
+    medians = exact_percentiles(lines, "unit_price", [0.5], ["product_id"])
+    return medians.select("product_id", F.col("percentile").alias("_median_price"))
 
 
 def price_lines(lines: DataFrame) -> DataFrame:
