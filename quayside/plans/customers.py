@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
@@ -500,8 +500,6 @@ def top_spenders_from(primary: DataFrame, n: int = 20) -> DataFrame:
     """
     order = [F.col("monetary").desc(), F.col("customer_id").asc()]
     top = primary.orderBy(*order).limit(n)
-    from pyspark.sql import Window
-
     return top.select(
         F.row_number().over(Window.orderBy(*order)).alias("rank"),
         "customer_id",
@@ -524,8 +522,6 @@ def concentration_from(primary: DataFrame, ns: Sequence[int] = (1, 10, 19, 95))
     The top max(n) rows (a bounded top-k) are stacked with one all-buyers total row
     and reduced in a single aggregate; no join is needed.
     """
-    from pyspark.sql import Window
-
     k = max(ns)
     top = primary.select("monetary", "customer_id").orderBy(F.col("monetary").desc(), "customer_id").limit(k)
     ranked = top.select(F.row_number().over(Window.orderBy(F.col("monetary").desc(), "customer_id")).alias("_r"), "monetary")
@@ -739,8 +735,6 @@ def selection_segments(spark: SparkSession, root: str, **selection) -> DataFrame
 
 def customer_preview(spark: SparkSession, root: str, n: int = 100, **selection) -> DataFrame:
     """The first ``n`` selected records by customer id, with their position."""
-    from pyspark.sql import Window
-
     top = filtered_customers(spark, root, **selection).orderBy("customer_id").limit(n)
     return top.select(F.row_number().over(Window.orderBy("customer_id")).alias("position"), *RECORD_COLUMNS)
 
