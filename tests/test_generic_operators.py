@@ -107,3 +107,13 @@ def test_cluster_settings():
     assert conf["spark.sql.adaptive.skewJoin.enabled"] == "true"
     assert conf["spark.sql.shuffle.partitions"] == "12000"
     assert conf["spark.checkpoint.dir"] == "s3a://shared/checkpoints"
+
+
+def test_line_numbers_across_partitions(spark):
+    from quayside.operators.reshape import line_numbers
+
+    df = spark.range(0, 5000).select(((F.col("id") * 7919) % 5000).alias("key"), F.lit("x").alias("v")).repartition(16)
+    rows = line_numbers(df, ["key"], start=2).collect()
+    by_line = sorted((r.line_no, r.key) for r in rows)
+    assert [n for n, _ in by_line] == list(range(2, 5002))
+    assert [k for _, k in by_line] == list(range(5000))

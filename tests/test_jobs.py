@@ -109,3 +109,13 @@ def test_interactive_queries_on_reloaded_orders(spark, data_dir, tmp_path):
     plan = from_cache._jdf.queryExecution().executedPlan().toString()
     assert "InMemoryTableScan" in plan
     cached.unpersist()
+
+
+def test_written_orders_prune_month_partitions(spark, data_dir, tmp_path):
+    out = str(tmp_path / "out")
+    shipping.shipping_reliability_run(spark, f"{data_dir}/sf0.001", output=out)
+    orders = shipping.read_curated_orders(spark, f"{out}/orders_clean", cache=False)
+    selected = orders.filter((F.col("order_month") >= "2023-01-01") & (F.col("order_month") <= "2023-03-01"))
+    plan = selected._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(order_month" in plan
+    assert {r.order_month.month for r in selected.select("order_month").distinct().collect()} <= {1, 2, 3}
