@@ -11,12 +11,14 @@ candidate is verified on the whole sets.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.llm.batches import over_texts
+from quayside.llm.batches import over_texts, slices
 from quayside.llm.components import connected_components
 from quayside.llm.words import distinct, mix, ragged, shingles, words
 from quayside.sources.storage import checkpoint_root
@@ -50,12 +52,49 @@ def _similar(both: Column, a: Column, b: Column, percent: int) -> Column:
     return 100 * both >= percent * (a + b - both)
 
 
-def _with_partners(nodes: DataFrame, percent: int) -> DataFrame:
+def _leading(texts: list[str], size: int, percent: int) -> list[np.ndarray]:
+    """Leading tokens of a slice of texts, one row per token: (token, node, many, seen).
+
+    A token that several nodes of the slice hold is sent once, marked ``many``, however
+    common it is; the nodes are credited with it here.  A last row per node carries
+    these credits, filed under the node itself.
+    """
+    hashes, counts, node = _sets(texts, size)
+    nodes, first = np.unique(node, return_index=True)
+    nodes, first = nodes[counts[first] > 0], first[counts[first] > 0]
+    # Enough leading tokens for a tenth of the set to be shared, should there be a similar one.
+    n = counts[first]
+    lead = np.minimum(n, n - (percent * n + 99) // 100 + np.maximum(-(-n // 10), 1))
+    token = hashes[ragged((np.cumsum(counts) - counts)[first], lead)].view(np.int64)
+    owner = np.repeat(np.arange(len(first)), lead)
+    order = np.argsort(token, kind="stable")
+    token, owner = token[order], owner[order]
+    new = np.append(True, token[1:] != token[:-1]) if len(token) else np.zeros(0, bool)
+    many = np.diff(np.append(np.flatnonzero(new), len(token))) > 1
+    local = np.repeat(many, np.diff(np.append(np.flatnonzero(new), len(token))))
+    seen = np.bincount(owner[local], minlength=len(first))
+    none = np.zeros(len(first), bool)
+    return [
+        np.concatenate([token[new], nodes]), np.concatenate([nodes[owner[new]], nodes]),
+        np.concatenate([many, none]), np.concatenate([np.full(len(many), -1), seen]).astype(np.int32),
+    ]
+
+
+def _with_partners(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Nodes that share enough of their leading tokens with others to have a similar one."""
-    tokens = nodes.select("node", F.explode("lead").alias("token"))
-    shared = tokens.groupBy("token").agg(F.count("*").alias("c")).filter("c > 1").select("token")
-    seen = tokens.join(shared, "token", "left_semi").groupBy("node").agg(F.count("*").alias("seen"))
-    return nodes.select("node", "id", "n").join(seen, "node").filter(F.col("seen") >= F.greatest(F.ceil(F.col("n") * percent / 1000), F.lit(1)))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in slices(batches, "text"):
+            columns = _leading([t or "" for t in rows.column("text").to_pylist()], size, percent)
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["token", "node", "many", "seen"])
+
+    tokens = docs.select("text").mapInArrow(run, "token long, node long, many boolean, seen int")
+    alike = Window.partitionBy("token")
+    shared = F.max("many").over(alike) | (F.min("node").over(alike) != F.max("node").over(alike))
+    credit = F.when(F.col("seen") >= 0, F.col("seen")).when(F.col("many") | ~F.col("shared"), 0).otherwise(1)
+    seen = tokens.withColumn("shared", shared).select("node", "seen", credit.alias("credit"))
+    # Copies of a node in several slices are each credited alike.
+    return seen.groupBy("node").agg((F.sum("credit") / F.count_if(F.col("seen") >= 0)).alias("seen"))
 
 
 def _ranked(sets: DataFrame, percent: int) -> DataFrame:
@@ -67,18 +106,22 @@ def _ranked(sets: DataFrame, percent: int) -> DataFrame:
     counts = tokens.groupBy("token").agg(F.count("*").alias("c")).filter("c > 1")
     shared = tokens.join(counts, "token").groupBy("node").agg(F.array_sort(F.collect_list(F.struct("c", "token"))).alias("order"))
     ranked = sets.join(shared, "node").withColumn("s", F.size("order"))
-    return ranked.filter(F.col("s") >= _needed(F.col("n"), percent)).select("node", "n", "s", "tokens", "order")
+    ranked = ranked.filter(F.col("s") >= _needed(F.col("n"), percent))
+    return ranked.select("node", "n", "s", "tokens", F.slice("order", F.lit(1), (_unshared_prefix(percent) + 1).cast("int")).alias("order"))
+
+
+def _unshared_prefix(percent: int) -> Column:
+    """Length of the prefix without its unshared tokens, which head the order."""
+    return F.greatest(F.col("s") - _needed(F.col("n"), percent) + 1, F.lit(0))
 
 
 def _keys(ranked: DataFrame, percent: int) -> DataFrame:
     """Index keys of each node: (key, node, n, s).
 
-    Unshared tokens head the order and use up part of the prefix.  Similar sets differ
-    little in size, so sets near the limit between both ways use both.
+    Similar sets differ little in size, so sets near the limit between both ways use both.
     """
-    prefix = F.col("n") - _needed(F.col("n"), percent) + 1 - (F.col("n") - F.col("s"))
-    rows = ranked.select("node", "n", "s", F.slice("order", F.lit(1), F.greatest(prefix + 1, F.lit(0)).cast("int")).alias("long"), prefix.cast("int").alias("p"))
-    short = F.slice("long", F.lit(1), F.greatest("p", F.lit(0)))
+    rows = ranked.select("node", "n", "s", F.col("order").alias("long"), _unshared_prefix(percent).cast("int").alias("p"))
+    short = F.slice("long", F.lit(1), F.col("p"))
     rare = F.filter(short, lambda t: (t["c"] <= FREQUENT) | (F.col("n") * 100 > PAIRED_SIZE * percent))
     frequent = F.when(F.col("n") * percent <= PAIRED_SIZE * 100, F.filter("long", lambda t: t["c"] > FREQUENT)).otherwise(F.array().cast("array<struct<c:bigint,token:bigint>>"))
     pairs = F.flatten(F.transform(frequent, lambda x, i: F.transform(F.slice(frequent, i + 2, F.size(frequent)), lambda y: F.xxhash64(x["token"], y["token"]))))
@@ -132,12 +175,10 @@ def link_similar(docs: DataFrame, size: int = 4, percent: int = 85, id_col: str
     """
     checkpoint_root(docs.sparkSession)
 
-    def leading():
+    def slim():
         def work(ids: pa.Array, texts: list[str]) -> list[pa.Array]:
-            hashes, counts, node = _sets(texts, size)
-            # Enough leading tokens for a tenth of the set to be shared, should there be a similar one.
-            lead = np.minimum(counts, counts - (percent * counts + 99) // 100 + np.maximum(-(-counts // 10), 1))
-            return [ids, pa.array(counts), pa.array(node), _lists(hashes[ragged(np.cumsum(counts) - counts, lead)], lead)]
+            _, counts, node = _sets(texts, size)
+            return [ids, pa.array(counts), pa.array(node)]
 
         return work
 
@@ -148,13 +189,13 @@ def link_similar(docs: DataFrame, size: int = 4, percent: int = 85, id_col: str
 
         return work
 
-    rows = over_texts(docs, id_col, text_col, "id long, n long, node long, lead array<long>", leading).checkpoint()
-    named = rows.filter("n > 0").groupBy("node").agg(F.min("id").alias("first"))
-    nodes = rows.join(named.withColumnRenamed("node", "of"), (F.col("node") == F.col("of")) & (F.col("id") == F.col("first"))).select("node", "id", "n", "lead")
-    some = _with_partners(nodes, percent).select("node", "id").checkpoint()
-    chosen = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).join(some.select("id"), "id", "left_semi")
-    sets = over_texts(chosen, "id", "text", "id long, n long, node long, tokens array<long>", whole)
-    sets = sets.join(some, ["id", "node"], "left_semi").dropDuplicates(["node"]).select("node", "n", "tokens").checkpoint()
+    rows = over_texts(docs, id_col, text_col, "id long, n long, node long", slim).checkpoint()
+    named = rows.filter("n > 0").groupBy("node", "n").agg(F.min("id").alias("first"))
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
+    some = named.join(_with_partners(texts, size, percent), "node")
+    some = some.filter(F.col("seen") >= F.greatest(F.ceil(F.col("n") * percent / 1000), F.lit(1))).select("node", F.col("first").alias("id")).checkpoint()
+    sets = over_texts(texts.join(some, "id", "left_semi"), "id", "text", "id long, n long, node long, tokens array<long>", whole)
+    sets = sets.groupBy("node").agg(F.first("n").alias("n"), F.first("tokens").alias("tokens")).join(some.select("node"), "node", "left_semi").checkpoint()
     groups = similar_sets(_ranked(sets, percent).checkpoint(), percent)
 
     member = named.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
