@@ -13,6 +13,7 @@ from quayside.llm.contamination import find_contamination
 from quayside.llm.language import identify_language, labelled_sample
 from quayside.llm.pieces import count_pieces, encode_pieces, load_pieces
 from quayside.llm.quality import document_evidence, fit_evidence, site_quality
+from quayside.llm.repeats import remove_repeats
 from quayside.llm.shingle_join import link_similar
 from quayside.llm.surrogates import replace_personal_data
 from quayside.llm.token_totals import apply_batch, create_totals, read_totals
@@ -99,3 +100,8 @@ def documents_with_surrogates(spark: SparkSession, root: str, key: str = "quaysi
 def similar_document_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents whose four-word shingles have a Jaccard similarity of 0.85 or more."""
     return link_similar(table(spark, root, "documents"), 4, 85)
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each document repeats 100 bytes of an earlier place, and the hash of what is left."""
+    return remove_repeats(table(spark, root, "documents"), 100).drop("kept")
