@@ -116,16 +116,26 @@ def _unshared_prefix(percent: int) -> Column:
 
 
 def _keys(ranked: DataFrame, percent: int) -> DataFrame:
-    """Index keys of each node: (key, node, n, s).
+    """Index keys of each node: (key, node, n, room).
 
+    ``room`` is the most that two sets can share if this key holds their first common
+    token: pairs without enough room here meet at an earlier key or are not similar.
     Similar sets differ little in size, so sets near the limit between both ways use both.
     """
-    rows = ranked.select("node", "n", "s", F.col("order").alias("long"), _unshared_prefix(percent).cast("int").alias("p"))
-    short = F.slice("long", F.lit(1), F.col("p"))
-    rare = F.filter(short, lambda t: (t["c"] <= FREQUENT) | (F.col("n") * 100 > PAIRED_SIZE * percent))
-    frequent = F.when(F.col("n") * percent <= PAIRED_SIZE * 100, F.filter("long", lambda t: t["c"] > FREQUENT)).otherwise(F.array().cast("array<struct<c:bigint,token:bigint>>"))
-    pairs = F.flatten(F.transform(frequent, lambda x, i: F.transform(F.slice(frequent, i + 2, F.size(frequent)), lambda y: F.xxhash64(x["token"], y["token"]))))
-    return rows.select(F.explode(F.concat(F.transform(rare, lambda t: t["token"]), pairs)).alias("key"), "node", "n", "s")
+    placed = F.transform("order", lambda t, i: F.struct(t["token"].alias("token"), t["c"].alias("c"), (F.col("s") - i).alias("room")))
+    rows = ranked.select("node", "n", placed.alias("long"), _unshared_prefix(percent).cast("int").alias("p"))
+    rare = F.filter(F.slice("long", F.lit(1), F.col("p")), lambda t: (t["c"] <= FREQUENT) | (F.col("n") * 100 > PAIRED_SIZE * percent))
+    frequent = F.filter("long", lambda t: (t["c"] > FREQUENT) & (F.col("n") * percent <= PAIRED_SIZE * 100))
+    pairs = F.flatten(
+        F.transform(
+            frequent,
+            lambda x, i: F.transform(
+                F.slice(frequent, i + 2, F.size(frequent)), lambda y: F.struct(F.xxhash64(x["token"], y["token"]).alias("key"), x["room"].alias("room"))
+            ),
+        )
+    )
+    single = F.transform(rare, lambda t: F.struct(t["token"].alias("key"), t["room"].alias("room")))
+    return rows.select("node", "n", F.explode(F.concat(single, pairs)).alias("k")).select("k.key", "node", "n", "k.room")
 
 
 def _verified(pairs: DataFrame, ranked: DataFrame, percent: int) -> DataFrame:
@@ -136,29 +146,29 @@ def _verified(pairs: DataFrame, ranked: DataFrame, percent: int) -> DataFrame:
     return pairs.join(a, "a").join(b, "b").filter(_similar(both, F.col("na"), F.col("nb"), percent)).select("a", "b")
 
 
-def _possible(sa: Column, na: Column, sb: Column, nb: Column, percent: int) -> Column:
-    return _similar(F.least(sa, sb, na, nb), na, nb, percent)
+def _possible(room: Column, n: Column, room2: Column, n2: Column, percent: int) -> Column:
+    return _similar(F.least(room, room2), n, n2, percent)
 
 
 def similar_sets(ranked: DataFrame, percent: int) -> DataFrame:
     """(node, root) of every node linked to another, from verified links."""
     keys = _keys(ranked, percent).checkpoint()
-    centre = F.max_by(F.struct("node", "n", "s"), F.struct(F.col("s") / F.col("n"), "n", "node")).alias("centre")
+    centre = F.max_by(F.struct("node", "n", "room"), F.struct(F.col("room") / F.col("n"), "n", "node")).alias("centre")
     centres = keys.groupBy("key").agg(centre, F.count("*").alias("c")).filter("c > 1")
     near = keys.join(centres, "key").filter("node != centre.node")
-    near = near.filter(_possible(F.col("s"), F.col("n"), F.col("centre.s"), F.col("centre.n"), percent))
+    near = near.filter(_possible(F.col("room"), F.col("n"), F.col("centre.room"), F.col("centre.n"), percent))
     links = _verified(near.select(F.col("node").alias("a"), F.col("centre.node").alias("b")).distinct(), ranked, percent).checkpoint()
     groups = connected_components(links).checkpoint()
 
-    # What is left: members of one key in different groups, if their shared tokens allow a link.
+    # What is left: members of one key in different groups, if there is room for a link.
     rows = keys.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = rows.groupBy("key").agg(F.min("n").alias("least"), F.count("*").alias("c")).filter("c > 1")
-    rows = rows.join(least, "key").filter(_similar(F.col("s"), F.col("n"), F.greatest("least", F.col("s")), percent)).drop("least", "c")
+    rows = rows.join(least, "key").filter(_similar(F.col("room"), F.col("n"), F.greatest("least", F.col("room")), percent)).drop("least", "c")
     mixed = rows.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low != high").select("key")
     rows = rows.join(mixed, "key", "left_semi").checkpoint()
-    other = rows.select("key", *(F.col(c).alias(f"{c}2") for c in ("node", "n", "s", "root")))
+    other = rows.select("key", *(F.col(c).alias(f"{c}2") for c in ("node", "n", "room", "root")))
     pairs = rows.join(other, "key").filter("node < node2 and root != root2")
-    pairs = pairs.filter(_possible(F.col("s"), F.col("n"), F.col("s2"), F.col("n2"), percent))
+    pairs = pairs.filter(_possible(F.col("room"), F.col("n"), F.col("room2"), F.col("n2"), percent))
     more = _verified(pairs.select(F.col("node").alias("a"), F.col("node2").alias("b")).distinct(), ranked, percent).checkpoint()
     if not more.head(1):
         return groups
