@@ -27,6 +27,7 @@ from quayside.sources.storage import checkpoint_root
 FREQUENT = 16
 #: Sets up to this size index pairs of frequent tokens, larger ones single tokens.
 PAIRED_SIZE = 64
+_SLOTS = 1 << 24
 
 
 def _sets(texts: list[str], size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -97,17 +98,43 @@ def _with_partners(docs: DataFrame, size: int, percent: int) -> DataFrame:
     return seen.groupBy("node").agg((F.sum("credit") / F.count_if(F.col("seen") >= 0)).alias("seen"))
 
 
+def _whole_sets(texts: DataFrame, some: DataFrame, size: int) -> DataFrame:
+    """Shingle sets (node, n, tokens) of the texts whose ids may be in ``some``, without moving texts.
+
+    A bitmap of two megabytes, whatever the number of ids, tells each task which texts
+    to skip.  The few that pass it by chance, or most of them when the bitmap is full,
+    are left to the caller's exact join.
+    """
+    slot = F.pmod(F.xxhash64("id"), F.lit(_SLOTS)) + 1
+    parts = some.select(slot.alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("part"))
+    wanted = np.zeros(_SLOTS, bool)
+    for row in parts.agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")).collect():
+        bits = np.unpackbits(np.frombuffer(row.bits, np.uint8), bitorder="little")
+        wanted[(row.part - 1) * len(bits) : row.part * len(bits)] = bits
+    packed = texts.sparkSession.sparkContext.broadcast(np.packbits(wanted))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = np.unpackbits(packed.value).astype(bool)
+        for rows in batches:
+            for part in slices(iter([rows.filter(pa.array(wanted[rows.column("slot").to_numpy() - 1]))]), "text"):
+                hashes, counts, node = _sets([t or "" for t in part.column("text").to_pylist()], size)
+                yield pa.RecordBatch.from_arrays([pa.array(node), pa.array(counts), _lists(hashes, counts)], names=["node", "n", "tokens"])
+
+    return texts.filter("id is not null").select("text", slot.alias("slot")).mapInArrow(run, "node long, n long, tokens array<long>")
+
+
 def _ranked(sets: DataFrame, percent: int) -> DataFrame:
-    """Nodes with enough shared tokens: (node, n, s, tokens, order), tokens ordered from rare to frequent.
+    """Nodes with enough shared tokens: (node, n, s, tokens, order).
 
-    ``s`` counts the tokens that occur elsewhere, the most that any other set can share.
+    ``tokens`` are the ``s`` tokens that occur in other sets too, all that a pair can
+    have in common, and ``order`` their rarest ones with counts.
     """
-    tokens = sets.select("node", F.explode("tokens").alias("token"))
+    tokens = sets.select("node", "n", F.explode("tokens").alias("token"))
     counts = tokens.groupBy("token").agg(F.count("*").alias("c")).filter("c > 1")
-    shared = tokens.join(counts, "token").groupBy("node").agg(F.array_sort(F.collect_list(F.struct("c", "token"))).alias("order"))
-    ranked = sets.join(shared, "node").withColumn("s", F.size("order"))
-    ranked = ranked.filter(F.col("s") >= _needed(F.col("n"), percent))
-    return ranked.select("node", "n", "s", "tokens", F.slice("order", F.lit(1), (_unshared_prefix(percent) + 1).cast("int")).alias("order"))
+    ranked = tokens.join(counts, "token").groupBy("node", "n").agg(F.array_sort(F.collect_list(F.struct("c", "token"))).alias("order"))
+    ranked = ranked.withColumn("s", F.size("order")).filter(F.col("s") >= _needed(F.col("n"), percent))
+    prefix = F.slice("order", F.lit(1), (_unshared_prefix(percent) + 1).cast("int"))
+    return ranked.select("node", "n", "s", F.transform("order", lambda t: t["token"]).alias("tokens"), prefix.alias("order"))
 
 
 def _unshared_prefix(percent: int) -> Column:
@@ -192,19 +219,12 @@ def link_similar(docs: DataFrame, size: int = 4, percent: int = 85, id_col: str
 
         return work
 
-    def whole():
-        def work(ids: pa.Array, texts: list[str]) -> list[pa.Array]:
-            hashes, counts, node = _sets(texts, size)
-            return [ids, pa.array(counts), pa.array(node), _lists(hashes, counts)]
-
-        return work
-
     rows = over_texts(docs, id_col, text_col, "id long, n long, node long", slim).checkpoint()
     named = rows.filter("n > 0").groupBy("node", "n").agg(F.min("id").alias("first"))
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     some = named.join(_with_partners(texts, size, percent), "node")
     some = some.filter(F.col("seen") >= F.greatest(F.ceil(F.col("n") * percent / 1000), F.lit(1))).select("node", F.col("first").alias("id")).checkpoint()
-    sets = over_texts(texts.join(some, "id", "left_semi"), "id", "text", "id long, n long, node long, tokens array<long>", whole)
+    sets = _whole_sets(texts, some, size)
     sets = sets.groupBy("node").agg(F.first("n").alias("n"), F.first("tokens").alias("tokens")).join(some.select("node"), "node", "left_semi").checkpoint()
     groups = similar_sets(_ranked(sets, percent).checkpoint(), percent)
 
