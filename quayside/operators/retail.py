@@ -22,6 +22,8 @@ TITLE_FIELDS = ("region", "customer_type", "category")
 UNKNOWN_SALESPERSON = "Unknown"
 # A price written as a plain decimal number, such as 129.99.
 PLAIN_NUMBER = r"^[0-9]+(\.[0-9]+)?$"
+#: Any decimal number: signed, with a bare decimal point or an exponent.
+NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]{1,3})?$"
 
 CLEAN_COLUMNS = (
     "transaction_id",
@@ -50,8 +52,8 @@ CLEAN_COLUMNS = (
 def parse_price(text: Column) -> Column:
     """Price text to a number: spaces, a leading '$' and thousands commas removed."""
     compact = F.regexp_replace(text, r"(?U)\s+", "")
-    bare = F.regexp_replace(F.regexp_replace(compact, r"^\$", ""), ",", "")
-    return F.when(bare.rlike(PLAIN_NUMBER), bare.try_cast("double"))
+    bare = F.regexp_replace(F.regexp_replace(compact, r"^([+-]?)\$", "$1"), ",", "")
+    return F.when(bare.rlike(NUMBER), bare.try_cast("double"))
 
 
 def normalise(field: str) -> Column:

@@ -761,8 +761,8 @@ def _quoted(c: F.Column) -> F.Column:
 def audience_export(spark: SparkSession, root: str, output: str | None = None, **selection) -> DataFrame:
     """Write a selection as CSV lines (header, then every value quoted); return the lines.
 
-    Lines are formatted and numbered on the executors; the write keeps their order,
-    so the part files read in name order form the single export file.
+    Lines are formatted, numbered and sorted on the executors; one last task writes
+    them in order to a single file.
     """
     folder = output or job_folder(spark, JOB, root)
     sel = filtered_customers(spark, root, **selection)
@@ -770,7 +770,7 @@ def audience_export(spark: SparkSession, root: str, output: str | None = None, *
     numbered = line_numbers(body, ["customer_id"], start=2).select("line_no", "line")
     header = spark.createDataFrame([(1, ",".join(RECORD_COLUMNS))], "line_no int, line string")
     lines = header.unionByName(numbered)
-    lines.orderBy("line_no").select("line").write.mode("overwrite").text(f"{folder}/audience_export")
+    lines.orderBy("line_no").select("line").coalesce(1).write.mode("overwrite").text(f"{folder}/audience_export")
     return lines
 
 

@@ -266,10 +266,11 @@ def filtered_calendar_trend(
     month_range: tuple[str | None, str | None] | None = None,
     orders: DataFrame | None = None,
 ) -> DataFrame:
-    """Calendar trend of a selection over its month range (default: the selection's span)."""
+    """Calendar trend of a selection over its month range; missing bounds come from all orders."""
     selected = _selection(spark, root, markets, regions, modes, statuses, years, month_range, orders)
     start, end = month_range if month_range is not None else (None, None)
-    return trends.calendar_trend(selected, start, end, bounds_from=selected)
+    everything = _selection(spark, root, None, None, None, None, None, None, orders)
+    return trends.calendar_trend(selected, start, end, bounds_from=everything)
 
 
 def filtered_comparable_runs(

@@ -3,10 +3,18 @@ import re
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from quayside.operators.retail import parse_price
 from quayside.plans import retail
 
 
+def test_price_text_forms(spark):
+    texts = {"-5.00": -5.0, ".99": 0.99, "129.": 129.0, "+3": 3.0, "1e3": 1000.0, " $1,200.50 ": 1200.5, "NaN": None, "n/a": None, "": None}
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", parse_price(F.col("t")).alias("p")).collect()
+    assert {r.t: r.p for r in rows} == texts
+
+
 def _title(s):
     return None if s is None else re.sub(r"\s+", " ", s.strip()).lower().title()
 

@@ -1,5 +1,7 @@
 """Where jobs write: the session's checkpoint folder, never a changed static setting."""
 
+import pytest
+
 from quayside.sources import storage
 
 
@@ -15,8 +17,9 @@ class _Conf:
 
 
 class _Context:
-    def __init__(self, folder=None):
+    def __init__(self, folder=None, master="local[2]"):
         self.folder = folder
+        self.master = master
 
     def getCheckpointDir(self):
         return self.folder
@@ -31,6 +34,13 @@ class _Session:
         self.sparkContext = _Context(folder)
 
 
+def test_refuses_a_local_folder_on_a_cluster():
+    session = _Session({})
+    session.sparkContext = _Context(master="spark://host:7077")
+    with pytest.raises(ValueError, match="share"):
+        storage.checkpoint_root(session)
+
+
 def test_uses_configured_folder():
     s = _Session({"spark.checkpoint.dir": "s3a://shared/ck/"})
     assert storage.checkpoint_root(s) == "s3a://shared/ck"
