@@ -58,7 +58,7 @@ def document_token_totals(spark: SparkSession, root: str, model: str | None = No
     counts = count_pieces(docs, load_pieces(path), carry=["source", "lang"])
     folder = shared_folder(spark, "token-totals", uuid.uuid4().hex)
     create_totals(spark, folder)
-    apply_batch(spark, folder, "load", counts.withColumn("version", F.lit(os.path.basename(path))))
+    apply_batch(spark, folder, "load", counts.withColumn("version", F.lit(os.path.basename(path))).checkpoint())
     return read_totals(spark, folder)
 
 
