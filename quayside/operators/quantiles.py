@@ -1,146 +1,66 @@
-"""Exact quantiles that stay distributed.
+"""Exact quantiles and ordered ranges that stay distributed at every size.
 
 Spark's exact ``percentile`` keeps one buffer entry per distinct value of a group and
-merges all of them in one task.  That suits day counts or a product's few prices,
-but not a global quantile of spend over millions of customers.
-
-``exact_percentiles`` gives the same answer (linear interpolation between order
-statistics at zero-based position (n - 1) * q) in three distributed passes:
-
-1. per group: n, min, max and an approximate quantile on each side of every target;
-2. count the values below the lower bracket and the distinct values inside it;
-3. a cumulative count over the bracket values finds the two order statistics.
-
-The approximate summary has rank error at most n / accuracy, so for n above the
-accuracy the bracket q +/- 2/accuracy always holds the target ranks; smaller groups
-use their whole range, which then holds at most ``accuracy`` values.  A target that
-is not found in its bracket fails the job instead of returning a wrong value.
-
-The value column is checkpointed first (one job), so building the result is eager.
+merges all of them in one task.  ``exact_percentiles`` gives the same answer (linear
+interpolation between the order statistics at zero-based position (n - 1) * q) without
+gathering a group anywhere:
+
+1. equal values of a group are counted, so repeated values cost one row;
+2. the counts are dealt into ranges of (group, value), which splits large groups;
+3. the ranges' totals say which range holds each wanted position, and only those
+   ranges are put in order to find the values.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_ACCURACY = 10_000
-# Up to this many values in total, Spark's exact ``percentile`` is used directly: its
-# buffer (one entry per distinct value) is then bounded by this number.
-SINGLE_PASS_LIMIT = 1_000_000
 
+def in_ranges(df: DataFrame, order: Sequence[str]) -> DataFrame:
+    """``df`` dealt into ranges of the ``order`` columns, with the range number as ``_range``.
 
-def exact_percentiles(
-    df: DataFrame,
-    value: str,
-    probs: Sequence[float],
-    by: Sequence[str] = (),
-    accuracy: int = DEFAULT_ACCURACY,
-    single_pass_limit: int = SINGLE_PASS_LIMIT,
-) -> DataFrame:
-    """One row per group and probability: ``(*by, prob_index, prob, percentile)``.
-
-    Null values are ignored; a group without values has no rows.  When all groups
-    together hold at most ``single_pass_limit`` values (counted on the materialised
-    values), the exact ``percentile`` aggregate answers in one pass.
+    All rows of a range precede those of the next one; rows that are equal in every
+    ``order`` column share a range.  The result is checkpointed, as the ranges come from
+    a sample and a second computation could number them otherwise.
     """
-    probs = [float(q) for q in probs]
-    margin = 2.0 / accuracy
-    lo_probs = [max(0.0, q - margin) for q in probs]
-    hi_probs = [min(1.0, q + margin) for q in probs]
-    keys = list(by)
-    vals = df.select(*keys, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
-    if not keys:
-        vals = vals.withColumn("_all", F.lit(0))
-        keys_join = ["_all"]
-    else:
-        keys_join = keys
-    # The three passes read the values; materialise them once (a reliable checkpoint
-    # in the shared checkpoint folder) so the lineage that produced them runs once.
-    vals = vals.checkpoint(eager=True)
-    if vals.count() <= single_pass_limit:
-        direct = vals.groupBy(*keys_join).agg(F.percentile("_v", probs).alias("_p"))
-        return direct.select(*keys, F.posexplode("_p").alias("prob_index", "percentile")).select(
-            *keys,
-            "prob_index",
-            F.element_at(F.array(*[F.lit(q) for q in probs]), F.col("prob_index") + 1).alias("prob"),
-            F.col("percentile").cast("double").alias("percentile"),
-        )
-
-    stats = vals.groupBy(*keys_join).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.min("_v").alias("_min"),
-        F.max("_v").alias("_max"),
-        F.percentile_approx("_v", lo_probs, accuracy).alias("_lo_arr"),
-        F.percentile_approx("_v", hi_probs, accuracy).alias("_hi_arr"),
-    )
-    large = F.col("_n") > F.lit(accuracy)
-    per_prob = stats.select(
-        *keys_join,
-        "_n",
-        F.posexplode(F.array(*[F.lit(q) for q in probs])).alias("_qi", "_q"),
-        "_min",
-        "_max",
-        "_lo_arr",
-        "_hi_arr",
-    ).select(
-        *keys_join,
-        "_qi",
-        "_q",
-        F.floor((F.col("_n") - 1) * F.col("_q")).cast("long").alias("_lo_idx"),
-        F.ceil((F.col("_n") - 1) * F.col("_q")).cast("long").alias("_hi_idx"),
-        ((F.col("_n") - 1) * F.col("_q")).alias("_pos"),
-        F.when(large, F.element_at("_lo_arr", F.col("_qi") + 1)).otherwise(F.col("_min")).alias("_blo"),
-        F.when(large, F.element_at("_hi_arr", F.col("_qi") + 1)).otherwise(F.col("_max")).alias("_bhi"),
-    )
-    if not keys:
-        # One target per probability, handed to every value row as a scalar subquery
-        # (an array of structs) rather than through a join on a constant key.
-        fields = ["_qi", "_q", "_lo_idx", "_hi_idx", "_pos", "_blo", "_bhi"]
-        targets = per_prob.agg(F.collect_list(F.struct(*fields)).alias("_t")).scalar()
-        joined = vals.select("_v", "_all", F.inline(targets)).filter(F.col("_v") <= F.col("_bhi"))
-    else:
-        joined = vals.join(per_prob, keys_join, "inner").filter(F.col("_v") <= F.col("_bhi"))
-    below = F.col("_v") < F.col("_blo")
-    target_keys = [*keys_join, "_qi", "_q", "_lo_idx", "_hi_idx", "_pos"]
-    counts = joined.groupBy(*target_keys, below.alias("_below"), F.when(~below, F.col("_v")).alias("_bv")).agg(
-        F.count(F.lit(1)).alias("_c")
-    )
-    w = (
-        Window.partitionBy(*keys_join, "_qi")
-        .orderBy(F.col("_below").desc(), F.col("_bv").asc())
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    cum = counts.withColumn("_cum", F.sum("_c").over(w))
-    start = F.col("_cum") - F.col("_c")
-
-    def holds(idx: str):
-        return (~F.col("_below")) & (start <= F.col(idx)) & (F.col(idx) < F.col("_cum"))
+    return df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()).checkpoint(eager=True)
 
-    picked = cum.groupBy(*target_keys).agg(
-        F.max(F.when(holds("_lo_idx"), F.col("_bv"))).alias("_vlo"),
-        F.max(F.when(holds("_hi_idx"), F.col("_bv"))).alias("_vhi"),
-    )
-    frac = F.col("_pos") - F.col("_lo_idx")
-    exact = F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * frac
-    checked = F.when(
-        F.col("_vlo").isNull() | F.col("_vhi").isNull(),
-        F.raise_error(F.lit("exact_percentiles: order statistic outside its bracket")),
-    ).otherwise(exact)
-    return picked.select(
-        *keys, F.col("_qi").alias("prob_index"), F.col("_q").alias("prob"), checked.cast("double").alias("percentile")
-    )
 
+def exact_percentiles(df: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] = ()) -> DataFrame:
+    """One row per group and probability: ``(*by, prob_index, prob, percentile)``.
 
-def percentile_array(
-    df: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] = (), accuracy: int = DEFAULT_ACCURACY
-) -> DataFrame:
-    """``exact_percentiles`` folded back to one row per group with an array column."""
-    long = exact_percentiles(df, value, probs, by, accuracy)
-    return long.groupBy(*by).agg(
-        F.transform(
-            F.array_sort(F.collect_list(F.struct("prob_index", "percentile"))), lambda s: s["percentile"]
-        ).alias("percentiles")
+    Null values are ignored; a group without values has no rows.  Building the result
+    runs one job, which stores the counted values.
+    """
+    # A group's columns travel as one struct, which equals itself where they are null.
+    group = F.struct(*by) if by else F.struct(F.lit(0))
+    values = df.select(group.alias("_g"), F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+    counts = in_ranges(values.groupBy("_g", "_v").agg(F.count(F.lit(1)).alias("_c")), ["_g", "_v"])
+
+    # One row per group and range: few, however many values a group has.
+    totals = counts.groupBy("_g", "_range").agg(F.sum("_c").alias("_size"))
+    whole = Window.partitionBy("_g")
+    totals = totals.withColumn("_n", F.sum("_size").over(whole)).withColumn(
+        "_before", F.sum("_size").over(whole.orderBy("_range")) - F.col("_size")
     )
+    wanted = F.array(*[F.struct(F.lit(i).alias("prob_index"), F.lit(float(q)).alias("prob")) for i, q in enumerate(probs)])
+
+    def position(w: Column) -> Column:
+        return (F.col("_n") - 1) * w["prob"]
+
+    def holds(start: str, size: str, w: Column) -> Column:
+        """Whether ``size`` values from place ``start`` on hold a neighbour of the wanted position."""
+        return (F.floor(position(w)) < F.col(start) + F.col(size)) & (F.ceil(position(w)) >= F.col(start))
+
+    ranges = totals.filter(F.exists(wanted, lambda w: holds("_before", "_size", w))).drop("_size")
+    ordered = Window.partitionBy("_g", "_range").orderBy("_v")
+    placed = counts.join(ranges, ["_g", "_range"]).withColumn("_start", F.col("_before") + F.sum("_c").over(ordered) - F.col("_c"))
+    hits = placed.withColumn("_w", F.explode(wanted)).filter(holds("_start", "_c", F.col("_w")))
+    # The values found are the lower and the upper order statistic, or one that is both.
+    found = hits.groupBy("_g", "_w", "_n").agg(F.min("_v").alias("_low"), F.max("_v").alias("_high"))
+    share = position(F.col("_w")) - F.floor(position(F.col("_w")))
+    exact = F.col("_low") + (F.col("_high") - F.col("_low")) * share
+    return found.select(*(F.col("_g")[b].alias(b) for b in by), "_w.prob_index", "_w.prob", exact.alias("percentile"))

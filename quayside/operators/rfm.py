@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.dates import elapsed_days, half_year_label
 from quayside.functions.text import title_label
-from quayside.operators.quantiles import exact_percentiles
+from quayside.operators.quantiles import exact_percentiles, in_ranges
 
 # Eligibility classes, in the order they are tested.
 PRIMARY = "Primary fully priced"
@@ -159,52 +159,24 @@ def status_coverage(audited: DataFrame) -> DataFrame:
 # --- customers -------------------------------------------------------------------------
 
 
-HOT_CUSTOMER_ORDERS = 100_000
+def spacing_medians(qualifying: DataFrame) -> DataFrame:
+    """Median fractional days between consecutive orders, per customer with a repeat order.
 
-
-def spacing_medians(qualifying: DataFrame, hot_threshold: int = HOT_CUSTOMER_ORDERS) -> DataFrame:
-    """Median fractional days between consecutive orders, per customer.
-
-    Customers with at most ``hot_threshold`` orders use a window over their orders
-    in time order.  Customers above it would put all their orders in one window
-    task, so their orders are split into hourly buckets: the window runs per
-    (customer, hour), the gap across a bucket boundary comes from each bucket's
-    first and last order, and the median is the distributed exact one.  One small
-    count decides whether any customer is that large.
+    The orders are dealt into ranges of customer and time, so one customer's orders may
+    spread over many tasks.  Gaps inside a range come from neighbouring orders, those
+    between two ranges from the last order of one and the first of the next.
     """
-    base = qualifying.select("customer_id", "order_date", "order_id")
-    counts = base.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_n"))
-    hot = counts.filter(F.col("_n") > hot_threshold).select("customer_id")
-    has_hot = hot.limit(1).count() > 0
-
-    def window_medians(rows: DataFrame) -> DataFrame:
-        w = Window.partitionBy("customer_id").orderBy(F.col("order_date").asc(), F.col("order_id").asc())
-        gaps = rows.select("customer_id", elapsed_days(F.lag("order_date").over(w), F.col("order_date")).alias("_gap"))
-        return gaps.groupBy("customer_id").agg(F.median("_gap").cast("double").alias("median_purchase_gap_days"))
-
-    if not has_hot:
-        return window_medians(base)
-    normal = window_medians(base.join(hot, "customer_id", "left_anti"))
-    hot_rows = base.join(hot, "customer_id", "left_semi").withColumn("_bucket", F.date_trunc("hour", "order_date"))
-    wb = Window.partitionBy("customer_id", "_bucket").orderBy(F.col("order_date").asc(), F.col("order_id").asc())
-    inner = hot_rows.select(
-        "customer_id", elapsed_days(F.lag("order_date").over(wb), F.col("order_date")).alias("_gap")
-    )
-    edges = hot_rows.groupBy("customer_id", "_bucket").agg(
-        F.min("order_date").alias("_first"), F.max("order_date").alias("_last")
-    )
-    wc = Window.partitionBy("customer_id").orderBy("_bucket")
-    boundary = edges.select("customer_id", elapsed_days(F.lag("_last").over(wc), F.col("_first")).alias("_gap"))
-    gaps = inner.unionByName(boundary).filter(F.col("_gap").isNotNull())
-    hot_medians = exact_percentiles(gaps, "_gap", [0.5], ["customer_id"]).select(
-        "customer_id", F.col("percentile").alias("median_purchase_gap_days")
-    )
-    return normal.unionByName(hot_medians)
+    orders = in_ranges(qualifying.select("customer_id", "order_date", "order_id"), ["customer_id", "order_date", "order_id"])
+    inside = Window.partitionBy("customer_id", "_range").orderBy("order_date", "order_id")
+    gaps = orders.select("customer_id", elapsed_days(F.lag("order_date").over(inside), F.col("order_date")).alias("_gap"))
+    edges = orders.groupBy("customer_id", "_range").agg(F.min("order_date").alias("_first"), F.max("order_date").alias("_last"))
+    across = Window.partitionBy("customer_id").orderBy("_range")
+    between = edges.select("customer_id", elapsed_days(F.lag("_last").over(across), F.col("_first")).alias("_gap"))
+    medians = exact_percentiles(gaps.unionByName(between), "_gap", [0.5], ["customer_id"])
+    return medians.select("customer_id", F.col("percentile").alias("median_purchase_gap_days"))
 
 
-def purchase_features(
-    audited: DataFrame, settings: RfmSettings = DEFAULT_SETTINGS, hot_threshold: int = HOT_CUSTOMER_ORDERS
-) -> DataFrame:
+def purchase_features(audited: DataFrame, settings: RfmSettings = DEFAULT_SETTINGS) -> DataFrame:
     """One row per customer with any order: features over their qualifying orders.
 
     Counts, sums and dates are plain grouped aggregates (partially aggregated before
@@ -222,7 +194,7 @@ def purchase_features(
         F.bool_and(F.when(q, F.col("complete_price"))).alias("_complete"),
         F.sum(F.when(recent, F.col("observed_merchandise"))).alias("_recent"),
     )
-    gaps = spacing_medians(audited.filter(q), hot_threshold)
+    gaps = spacing_medians(audited.filter(q))
     has_q = F.col("_freq") > 0
     # A one-digit zero: coalescing with it keeps each sum's own precision and scale
     # (a wide zero would push the result past 38 digits and cost a decimal place).

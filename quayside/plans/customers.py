@@ -26,7 +26,7 @@ from quayside.operators.reshape import line_numbers, pivot_counts, share_within
 from quayside.operators.rfm import DEFAULT_SETTINGS, SEGMENTS, RfmSettings
 from quayside.plans.outputs import job_folder, read_back_counts, write_tables
 from quayside.sources.manifest import file_manifest
-from quayside.sources.tables import read_table, table_path
+from quayside.sources.tables import read_table, stored_table, table_path
 
 SHOP_TABLES = ("web_orders", "web_order_lines", "web_products", "web_accounts")
 JOB = "customers"
@@ -120,7 +120,7 @@ def source_inventory(spark: SparkSession, root: str, output: str | None = None)
     frames = []
     hashes = []
     for name in SHOP_TABLES:
-        df = read_table(spark, root, name)
+        df = stored_table(spark, root, name)
         cols = df.columns
         agg = df.agg(F.count(F.lit(1)).alias("_rows"), *[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
         nulls = sum((F.col(c) for c in cols[1:]), F.col(cols[0]))

@@ -35,7 +35,7 @@ from quayside.plans.outputs import (
     write_tables,
 )
 from quayside.sources.manifest import file_manifest
-from quayside.sources.tables import read_table, table_path
+from quayside.sources.tables import SCHEMAS, read_table, schema_changes, stored_table, table_path
 
 TABLE = "shipment_lines"
 EXPECTED_COLUMNS = 53
@@ -355,11 +355,11 @@ OMITTED_REASON = "Unnecessary for shipping analysis; personal fields excluded"
 def field_disposition(spark: SparkSession, root: str) -> DataFrame:
     """Each extract column marked retained or omitted, with the reason.
 
-    Built from the table's schema (metadata only; no data is scanned).
+    Built from the columns that the files hold (no data is scanned).
     """
     rows = [
         (f, "retained", RETAINED_REASON) if f in RETAINED_FIELDS else (f, "omitted", OMITTED_REASON)
-        for f in raw_lines(spark, root).columns
+        for f in stored_table(spark, root, TABLE).columns
     ]
     schema = StructType([StructField(c, StringType(), False) for c in ("source_field", "disposition", "reason")])
     return spark.createDataFrame(rows, schema)
@@ -394,7 +394,7 @@ def shipping_entity_counts(spark: SparkSession, root: str) -> DataFrame:
         duplicates = quality.surplus_copies(clean).first()["surplus"]
     return counts.select(
         "raw_rows",
-        F.lit(len(raw.columns)).cast("bigint").alias("columns"),
+        F.lit(len(stored_table(spark, root, TABLE).columns)).cast("bigint").alias("columns"),
         F.lit(duplicates).cast("bigint").alias("exact_duplicates"),
         "unique_items",
         "unique_orders",
@@ -410,17 +410,14 @@ def shipping_quality_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def shipping_source_contract(spark: SparkSession, root: str, expected_columns: int = EXPECTED_COLUMNS) -> DataFrame:
-    """Shape and presence of order id, both dates and delivery status."""
-    raw = raw_lines(spark, root)
-    parsed = clean_items(raw.select("order_id", "order_date", "shipping_date", "delivery_status"))
-    return quality.source_contract(raw, parsed, expected_columns)
-
+    """Shape and presence of order id, both dates and delivery status.
 
-def check_source_contract(spark: SparkSession, root: str, expected_columns: int = EXPECTED_COLUMNS) -> None:
-    """Stop with ``ExtractGateError`` when the source contract fails."""
-    row = shipping_source_contract(spark, root, expected_columns).first()
-    if not row["passed"]:
-        raise ExtractGateError(f"shipping source contract failed: {row.asDict()}")
+    Judges the table as stored: a column that the files lack counts as missing in every row.
+    """
+    raw = stored_table(spark, root, TABLE)
+    required = [SCHEMAS[TABLE][c] for c in ("order_id", "order_date", "shipping_date", "delivery_status")]
+    present = [(F.col(f.name) if f.name in raw.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in required]
+    return quality.source_contract(raw, clean_items(raw.select(*present)), expected_columns)
 
 
 def shipping_validation_checks(spark: SparkSession, root: str, grain: DataFrame | None = None) -> DataFrame:
@@ -499,6 +496,9 @@ def validate_extract(spark: SparkSession, root: str) -> DataFrame:
     checkpoint folder), then every order-level gate reads the compact grain.  Any
     failure raises ``ExtractGateError`` before an output is written.
     """
+    changes = schema_changes(stored_table(spark, root, TABLE).schema, TABLE)
+    if changes:
+        raise ExtractGateError(f"the extract's columns changed: {'; '.join(changes)}")
     raw = raw_lines(spark, root)
     # Source contract and item-key uniqueness in one aggregate over the extract.
     parsed = clean_items(raw.select("order_id", "order_date", "shipping_date", "delivery_status", "order_item_id"))
@@ -509,8 +509,8 @@ def validate_extract(spark: SparkSession, root: str) -> DataFrame:
         F.count("order_item_id").alias("nonnull_ids"),
         F.count_distinct("order_item_id").alias("distinct_ids"),
     ).first()
-    if len(raw.columns) != EXPECTED_COLUMNS or any(row[f"missing_{c}"] for c in required):
-        raise ExtractGateError(f"shipping source contract failed: {row.asDict()}, columns={len(raw.columns)}")
+    if any(row[f"missing_{c}"] for c in required):
+        raise ExtractGateError(f"shipping source contract failed: {row.asDict()}")
     if not row["rows"] == row["nonnull_ids"] == row["distinct_ids"]:
         raise ExtractGateError(f"order_item_id is not a unique key: {row.asDict()}")
     grain = order_grain(clean_items(raw)).checkpoint(eager=True)

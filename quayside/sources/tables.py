@@ -1,9 +1,9 @@
 """Declared schemas and readers for the input tables.
 
-Each table is one Parquet dataset named ``<name>.parquet`` under a root folder.  The
-readers apply a declared schema instead of trusting whatever the files say, so a
-changed export fails loudly rather than silently changing types.  Reading stays lazy:
-Catalyst prunes columns and pushes filters into the Parquet scan.
+Each table is one Parquet dataset named ``<name>.parquet`` under a root folder.
+``read_table`` compares the stored columns with the declared ones first: Parquet reads a
+column that the files lack as nulls, so a changed export would give wrong results without
+an error.  Reading stays lazy: Catalyst prunes columns and pushes filters into the scan.
 """
 
 from __future__ import annotations
@@ -128,6 +128,32 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+class SchemaChangedError(ValueError):
+    """A stored table no longer has the columns it is declared with."""
+
+
+def stored_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read one input table with the columns and types its files hold."""
+    return spark.read.parquet(table_path(root, name))
+
+
+def schema_changes(stored: StructType, name: str) -> list[str]:
+    """What differs between the stored columns and the declared ones, regardless of order."""
+    declared = {f.name: f.dataType.simpleString() for f in SCHEMAS[name]}
+    found = {f.name: f.dataType.simpleString() for f in stored}
+    changes = [f"missing {c}" for c in declared if c not in found]
+    changes += [f"{c} is {found[c]}, not {t}" for c, t in declared.items() if c in found and found[c] != t]
+    return changes + [f"added {c}" for c in found if c not in declared]
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one input table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    """Read the declared columns of one input table.
+
+    Raises ``SchemaChangedError`` when a declared column is missing or has another type;
+    added columns are not read.
+    """
+    stored = stored_table(spark, root, name)
+    changes = [c for c in schema_changes(stored.schema, name) if not c.startswith("added ")]
+    if changes:
+        raise SchemaChangedError(f"{table_path(root, name)}: {'; '.join(changes)}")
+    return stored.select(*SCHEMAS[name].fieldNames())

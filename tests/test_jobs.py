@@ -1,11 +1,15 @@
 """Whole jobs and streams: gates, reruns, restarts and batch boundaries."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from quayside.plans import shipping
 from quayside.streaming.shipments import read_monthly_rates, start_monthly_rates
-from quayside.streaming.upsert import read_curated, start_upsert
+from quayside.sources.tables import SchemaChangedError
+from quayside.streaming import upsert
+from quayside.streaming.upsert import compact, merge_batch, read_curated, start_upsert
 
 
 def _same(a, b):
@@ -76,8 +80,6 @@ def test_monthly_rates_stream_survives_restart_and_redelivery(spark, data_dir, t
 def test_upsert_merges_batches_and_rejects_conflicts(spark, tmp_path):
     base = tmp_path / "in" / "web_orders.parquet"
     schema = "order_id long, customer_id long, order_date timestamp_ntz, status string"
-    import datetime as dt
-
     d = dt.datetime(2025, 1, 1)
     batches = [
         [(1, 10, d, "pending"), (2, 11, d, "completed"), (2, 11, d, "completed")],
@@ -87,14 +89,64 @@ def test_upsert_merges_batches_and_rejects_conflicts(spark, tmp_path):
     table, rejected, ck = str(tmp_path / "t"), str(tmp_path / "r"), str(tmp_path / "ck")
     for i, rows in enumerate(batches):
         spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{base}/b{i}")
-        start_upsert(spark, str(tmp_path / "in"), table, rejected, ck, max_files_per_trigger=1, buckets=4).awaitTermination()
+        start_upsert(spark, str(tmp_path / "in"), table, rejected, ck, max_files_per_trigger=1).awaitTermination()
     got = sorted(tuple(r) for r in read_curated(spark, table).collect())
     assert got == [(1, 10, d, "completed"), (2, 11, d, "completed"), (3, 12, d, None)]
     assert spark.read.parquet(rejected).select("order_id").distinct().collect()[0].order_id == 4
-    # Replaying the first batch as a new file changes the status of order 1 back: a true upsert.
-    spark.createDataFrame(batches[1], schema).coalesce(1).write.parquet(f"{base}/b1_again")
-    start_upsert(spark, str(tmp_path / "in"), table, rejected, ck, max_files_per_trigger=1, buckets=4).awaitTermination()
+    # The first batch arrives again after the second one replaced its order 1.
+    spark.createDataFrame(batches[0], schema).coalesce(1).write.parquet(f"{base}/b0_again")
+    start_upsert(spark, str(tmp_path / "in"), table, rejected, ck, max_files_per_trigger=1).awaitTermination()
+    assert sorted(tuple(r) for r in read_curated(spark, table).collect()) == got
+    compact(spark, table)
     assert sorted(tuple(r) for r in read_curated(spark, table).collect()) == got
+    assert merge_batch(spark.createDataFrame(batches[0], schema), 9, table, rejected)  # still known after compaction
+    assert sorted(tuple(r) for r in read_curated(spark, table).collect()) == got
+    assert merge_batch(spark.createDataFrame([(1, 10, d, "returned")], schema), 10, table, rejected)
+    assert sorted(r.status or "" for r in read_curated(spark, table).collect()) == ["", "completed", "returned"]
+
+
+def test_upsert_stopped_during_a_merge_loses_nothing(spark, tmp_path, monkeypatch):
+    schema = "order_id long, customer_id long, order_date timestamp_ntz, status string"
+    d = dt.datetime(2025, 1, 1)
+    first = spark.createDataFrame([(i, 10, d, "pending") for i in range(50)], schema)
+    second = spark.createDataFrame([(i, 10, d, "completed") for i in range(40, 60)], schema)
+    table, rejected = str(tmp_path / "t"), str(tmp_path / "r")
+    assert read_curated(spark, table).count() == 0
+    merge_batch(first, 0, table, rejected)
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as broken, pytest.raises(RuntimeError):
+        broken.setattr(upsert, "_add_to_log", stop)
+        merge_batch(second, 1, table, rejected)
+    assert _same(read_curated(spark, table), first)
+    merge_batch(second, 1, table, rejected)
+    got = {r.order_id: r.status for r in read_curated(spark, table).collect()}
+    assert got == {i: "pending" if i < 40 else "completed" for i in range(60)}
+
+
+@pytest.mark.parametrize("change", ["missing", "added", "retyped"])
+def test_changed_extract_stops_the_shipping_run(spark, data_dir, tmp_path, change):
+    lines = spark.read.parquet(f"{data_dir}/sf0.001/shipment_lines.parquet")
+    changed = {
+        "missing": lines.drop("market"),
+        "added": lines.withColumn("market_group", F.lit("x")),
+        "retyped": lines.withColumn("order_item_quantity", F.col("order_item_quantity").cast("string")),
+    }[change]
+    changed.write.parquet(str(tmp_path / "shipment_lines.parquet"))
+    root, out = str(tmp_path), tmp_path / "out"
+    with pytest.raises(shipping.ExtractGateError, match="market|order_item_quantity"):
+        shipping.shipping_reliability_run(spark, root, output=str(out))
+    assert not out.exists()
+    contract = shipping.shipping_source_contract(spark, root).first()
+    assert (contract.columns, contract.passed) == {"missing": (52, False), "added": (54, False), "retyped": (53, True)}[change]
+    assert {r.source_field for r in shipping.field_disposition(spark, root).collect()} == set(changed.columns)
+    if change == "added":
+        assert shipping.late_rate_by_market(spark, root).count() == 5
+    else:
+        with pytest.raises(SchemaChangedError):
+            shipping.late_rate_by_market(spark, root)
 
 
 def test_interactive_queries_on_reloaded_orders(spark, data_dir, tmp_path):
