@@ -2,7 +2,8 @@
 
 Every string of ``length`` bytes holds an anchor: the place whose run of 32 bytes has the
 smallest hash among those in the string.  Equal strings have equal anchors, so only
-suffixes at anchors that occur again are sorted.  Sampled splitters deal them into
+suffixes at anchors that occur again are sorted, and of anchors with equal surroundings
+only the first: all strings around the others occur earlier.  Sampled splitters deal them into
 ranges of their leading bytes, such that suffixes that could share a string never meet a
 range boundary; each range is sorted by multikey quicksort on words of eight bytes.
 Neighbours then tell which strings are equal, and all but the first are removed.
@@ -15,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.llm.batches import slices
@@ -34,19 +35,28 @@ def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     return pick(values[: len(values) - (width - size)], values[width - size :]) if width > size else values
 
 
-def anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Places of the anchors of one text, and the hashes of their 32 bytes."""
+def anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Places of the anchors of one text, and the hashes of their 32 bytes and of their surroundings.
+
+    The surroundings are all bytes of the strings that hold the anchor, and where the text ends among them.
+    """
     if len(data) < length:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+        return (np.zeros(0, np.int64),) * 3
     up, down = _power(len(data) + 1)
-    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix((data.astype(np.uint64) + np.uint64(1)) * _STEP) * up[: len(data)], dtype=np.uint64)])
+    mixed = mix((data.astype(np.uint64) + np.uint64(1)) * _STEP)
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed * up[: len(data)], dtype=np.uint64)])
     hashes = mix((total[_RUN:] - total[:-_RUN]) * down[: len(data) - _RUN + 1])
     width = length - _RUN + 1
     least = _sliding(hashes, width, np.minimum)
     # A place is an anchor if it has the least hash of some window that covers it.
     padded = np.concatenate([np.zeros(width - 1, np.uint64), least, np.zeros(width - 1, np.uint64)])
     at = np.flatnonzero(_sliding(padded, width, np.maximum) == hashes)
-    return at, hashes[at].view(np.int64)
+    # Other byte values than above, so that the two hashes are independent.
+    other = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(mixed) * up[: len(data)], dtype=np.uint64)])
+    low, high = np.maximum(at - (length - _RUN), 0), np.minimum(at + length, len(data))
+    clipped = (at - low) * (length + 1) + high - at
+    around = mix((other[high] - other[low]) * down[low] + mix(clipped.astype(np.uint64)))
+    return at, hashes[at].view(np.int64), around.view(np.int64)
 
 
 def multikey_order(rows: np.ndarray) -> np.ndarray:
@@ -119,15 +129,16 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", t
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batches, "text"):
             ids, found = rows.column("id").to_numpy(zero_copy_only=False), [anchors(np.frombuffer(t, np.uint8), length) for t in rows.column("text").to_pylist()]
-            place, run = np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
-            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(ids, [len(f[0]) for f in found])), pa.array(place.astype(np.int32)), pa.array(run)], names=["id", "place", "run"])
+            place, run, around = (np.concatenate(column) for column in zip(*found, strict=True))
+            columns = [np.repeat(ids, [len(f[0]) for f in found]), place.astype(np.int32), run, around]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["id", "place", "run", "around"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batches, "text", 500_000):
             out: list[list] = [[], [], [], [], [], []]
             for id_, text, places in zip(*(rows.column(c).to_pylist() for c in ("id", "text", "places")), strict=True):
                 padded = bytes(reach) + text + bytes(length)
-                for p in places:
+                for p in places or []:
                     after, before = padded[p + reach : p + reach + length], padded[p : p + reach][::-1]
                     for column, value in zip(out, (id_, p, after, before, max(0, p + length - len(text)), min(reach, p)), strict=True):
                         column.append(value)
@@ -151,9 +162,10 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", t
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batches, "text"):
             out: list[list] = [[], [], [], [], []]
-            for text, spans in zip(rows.column("text").to_pylist(), rows.column("spans").to_pylist(), strict=True):
+            for text, spans, copied in zip(*(rows.column(c).to_pylist() for c in ("text", "spans", "copied")), strict=True):
                 kept, end, removed, runs = [], 0, 0, 0
-                for low, high in sorted((s["low"], s["high"]) for s in spans or []):
+                around = [(max(p - reach, 0), min(p + length, len(text))) for p in copied or []]
+                for low, high in sorted(around + [(s["low"], s["high"]) for s in spans or []]):
                     if low > end or not runs:
                         kept.append(text[end:low])
                         runs += 1
@@ -166,12 +178,23 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", t
             types = (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary())
             yield pa.RecordBatch.from_arrays([rows.column("id"), *(pa.array(c, t) for c, t in zip(out, types, strict=True))], names=["id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
-    marks = texts.mapInArrow(mark, "id long, place int, run long")
+    marks = texts.mapInArrow(mark, "id long, place int, run long, around long")
     again = marks.groupBy("run").agg(F.count("*").alias("c")).filter("c > 1").select("run")
-    places = marks.join(again, "run", "left_semi").groupBy("id").agg(F.collect_list("place").alias("places"))
-    suffixes = texts.join(places, "id").mapInArrow(cut, "id long, place int, after binary, before binary, least int, most int")
+    # A text holds few anchors of one run, so a run has about as many rows as texts hold it.
+    same_run = Window.partitionBy("run")
+    copied = F.coalesce(F.lag("around").over(same_run.orderBy("around", "id", "place")) == F.col("around"), F.lit(False))
+    several = F.min("around").over(same_run) < F.max("around").over(same_run)
+    found = marks.join(again, "run", "left_semi").select("id", "place", copied.alias("copied"), several.alias("several"))
+    places = found.groupBy("id").agg(
+        F.collect_list(F.when(F.col("copied"), F.col("place"))).alias("copied"),
+        F.collect_list(F.when(~F.col("copied") & F.col("several"), F.col("place"))).alias("places"),
+    )
+    places = places.checkpoint()
+    # An outer join, like the one below, so that both read the same shuffled texts.
+    suffixes = texts.join(places.select("id", "places"), "id", "left")
+    suffixes = suffixes.mapInArrow(cut, "id long, place int, after binary, before binary, least int, most int")
     ranges = suffixes.repartitionByRange(F.substring("after", 1, _RUN))
     spans = ranges.mapInArrow(compare, "id long, low long, high long")
     spans = spans.groupBy("id").agg(F.collect_list(F.struct("low", "high")).alias("spans"))
-    out = texts.join(spans, "id", "left").mapInArrow(keep, "id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
+    out = texts.join(places.select("id", "copied"), "id", "left").join(spans, "id", "left").mapInArrow(keep, "id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
     return out.withColumnRenamed("id", id_col)
