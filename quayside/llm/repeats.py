@@ -35,28 +35,33 @@ def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     return pick(values[: len(values) - (width - size)], values[width - size :]) if width > size else values
 
 
-def anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Places of the anchors of one text, and the hashes of their 32 bytes and of their surroundings.
+def _sums(mixed: np.ndarray, up: np.ndarray) -> np.ndarray:
+    return np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed * up[: len(mixed)], dtype=np.uint64)])
 
-    The surroundings are all bytes of the strings that hold the anchor, and where the text ends among them.
-    """
+
+def anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the anchors of one text, and the hashes of their 32 bytes."""
     if len(data) < length:
-        return (np.zeros(0, np.int64),) * 3
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
     up, down = _power(len(data) + 1)
-    mixed = mix((data.astype(np.uint64) + np.uint64(1)) * _STEP)
-    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed * up[: len(data)], dtype=np.uint64)])
+    total = _sums(mix((data.astype(np.uint64) + np.uint64(1)) * _STEP), up)
     hashes = mix((total[_RUN:] - total[:-_RUN]) * down[: len(data) - _RUN + 1])
     width = length - _RUN + 1
     least = _sliding(hashes, width, np.minimum)
     # A place is an anchor if it has the least hash of some window that covers it.
     padded = np.concatenate([np.zeros(width - 1, np.uint64), least, np.zeros(width - 1, np.uint64)])
     at = np.flatnonzero(_sliding(padded, width, np.maximum) == hashes)
-    # Other byte values than above, so that the two hashes are independent.
-    other = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(mixed) * up[: len(data)], dtype=np.uint64)])
+    return at, hashes[at].view(np.int64)
+
+
+def surroundings(data: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
+    """Hashes of all bytes of the strings that hold each anchor, and of where the text ends among them."""
+    up, down = _power(len(data) + 1)
+    # Other byte values than those of the anchors, so that the two hashes are independent.
+    total = _sums(mix((data.astype(np.uint64) + np.uint64(257)) * _STEP), up)
     low, high = np.maximum(at - (length - _RUN), 0), np.minimum(at + length, len(data))
     clipped = (at - low) * (length + 1) + high - at
-    around = mix((other[high] - other[low]) * down[low] + mix(clipped.astype(np.uint64)))
-    return at, hashes[at].view(np.int64), around.view(np.int64)
+    return mix((total[high] - total[low]) * down[low] + mix(clipped.astype(np.uint64))).view(np.int64)
 
 
 def multikey_order(rows: np.ndarray) -> np.ndarray:
@@ -126,12 +131,32 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", t
     reach = length - _RUN
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.encode(F.coalesce(F.col(text_col).cast("string"), F.lit("")), "UTF-8").alias("text"))
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in slices(batches, "text"):
+            runs = [anchors(np.frombuffer(t, np.uint8), length)[1] for t in rows.column("text").to_pylist()]
+            run, times = np.unique(np.concatenate(runs), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(run), pa.array(times)], names=["run", "times"])
+
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batches, "text"):
-            ids, found = rows.column("id").to_numpy(zero_copy_only=False), [anchors(np.frombuffer(t, np.uint8), length) for t in rows.column("text").to_pylist()]
-            place, run, around = (np.concatenate(column) for column in zip(*found, strict=True))
-            columns = [np.repeat(ids, [len(f[0]) for f in found]), place.astype(np.int32), run, around]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["id", "place", "run", "around"])
+            found: list[list[np.ndarray]] = [[], [], [], []]
+            for id_, text in zip(rows.column("id").to_pylist(), rows.column("text").to_pylist(), strict=True):
+                data = np.frombuffer(text, np.uint8)
+                at, run = anchors(data, length)
+                if len(at):
+                    for column, value in zip(found, (np.full(len(at), id_), at.astype(np.int32), run, surroundings(data, at, length)), strict=True):
+                        column.append(value)
+            if not found[0]:
+                continue
+            ids, place, run, around = (np.concatenate(column) for column in found)
+            order = np.lexsort((place, ids, around, run))
+            ids, place, run, around = ids[order], place[order], run[order], around[order]
+            # Equal surroundings within a slice travel as one row: the first place and a list of the others.
+            new = np.append(True, (run[1:] != run[:-1]) | (around[1:] != around[:-1]))
+            ends = np.append(0, np.cumsum(np.diff(np.append(np.flatnonzero(new), len(new))) - 1)).astype(np.int32)
+            others = pa.StructArray.from_arrays([pa.array(ids[~new]), pa.array(place[~new])], names=["id", "place"])
+            columns = [*(pa.array(c[new]) for c in (ids, place, run, around)), pa.ListArray.from_arrays(pa.array(ends), others)]
+            yield pa.RecordBatch.from_arrays(columns, names=["id", "place", "run", "around", "others"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batches, "text", 500_000):
@@ -178,13 +203,15 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", t
             types = (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary())
             yield pa.RecordBatch.from_arrays([rows.column("id"), *(pa.array(c, t) for c, t in zip(out, types, strict=True))], names=["id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
-    marks = texts.mapInArrow(mark, "id long, place int, run long, around long")
-    again = marks.groupBy("run").agg(F.count("*").alias("c")).filter("c > 1").select("run")
-    # A text holds few anchors of one run, so a run has about as many rows as texts hold it.
+    runs = texts.mapInArrow(count, "run long, times long")
+    again = runs.groupBy("run").agg(F.sum("times").alias("times")).filter("times > 1").select("run")
+    marks = texts.mapInArrow(mark, "id long, place int, run long, around long, others array<struct<id: long, place: int>>")
     same_run = Window.partitionBy("run")
     copied = F.coalesce(F.lag("around").over(same_run.orderBy("around", "id", "place")) == F.col("around"), F.lit(False))
     several = F.min("around").over(same_run) < F.max("around").over(same_run)
-    found = marks.join(again, "run", "left_semi").select("id", "place", copied.alias("copied"), several.alias("several"))
+    first = marks.join(again, "run", "left_semi").select("id", "place", "others", copied.alias("copied"), several.alias("several"))
+    rest = F.transform("others", lambda o: F.struct(o["id"].alias("id"), o["place"].alias("place"), F.lit(True).alias("copied"), F.lit(True).alias("several")))
+    found = first.select(F.inline(F.concat(F.array(F.struct("id", "place", "copied", "several")), rest)))
     places = found.groupBy("id").agg(
         F.collect_list(F.when(F.col("copied"), F.col("place"))).alias("copied"),
         F.collect_list(F.when(~F.col("copied") & F.col("several"), F.col("place"))).alias("places"),
