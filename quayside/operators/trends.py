@@ -63,9 +63,12 @@ def calendar_trend(
     start: object | None = None,
     end: object | None = None,
     bounds_from: DataFrame | None = None,
+    by: tuple[str, ...] = (),
 ) -> DataFrame:
     """Monthly rate on a complete calendar from ``start`` to ``end`` (inclusive).
 
+    With ``by``, every group with eligible orders gets the whole calendar.
+
     Missing bounds default to the first and last order month of ``bounds_from``
     (all orders by default).  Empty months have zero counts and a null rate; the
     rolling rate sums the two previous calendar months inside the range.
@@ -75,18 +78,23 @@ def calendar_trend(
     hi: Column = F.lit(end).cast("date") if end is not None else F.max("order_month")
     bounds = source.agg(F.trunc(lo, "month").alias("start"), F.trunc(hi, "month").alias("end"))
     calendar = month_calendar(bounds)
-    monthly = monthly_counts(orders)
-    dense = calendar.join(monthly, "order_month", "left").select(
+    if by:
+        months = calendar.agg(F.collect_list("order_month")).scalar()
+        calendar = orders.filter("eligible").select(*by).distinct().select(*by, F.explode(months).alias("order_month"))
+    monthly = monthly_counts(orders, by)
+    dense = calendar.join(monthly, [*by, "order_month"], "left").select(
+        *by,
         "order_month",
         F.coalesce("eligible_orders", F.lit(0)).cast("bigint").alias("eligible_orders"),
         F.coalesce("late_orders", F.lit(0)).cast("bigint").alias("late_orders"),
     )
-    order = Window.orderBy("order_month")
+    order = Window.partitionBy(*by).orderBy("order_month")
     trailing = order.rowsBetween(-2, Window.currentRow)
     roll_e = F.sum("eligible_orders").over(trailing)
     roll_l = F.sum("late_orders").over(trailing)
     with_rate = dense.withColumn("late_rate", ratio("late_orders", "eligible_orders"))
     return with_rate.select(
+        *by,
         "order_month",
         "eligible_orders",
         "late_orders",

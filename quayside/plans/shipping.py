@@ -208,12 +208,12 @@ def shipping_dimension_values(spark: SparkSession, root: str) -> DataFrame:
 def _selection(
     spark: SparkSession,
     root: str,
-    markets: Sequence[str] | None,
-    regions: Sequence[str] | None,
-    modes: Sequence[str] | None,
-    statuses: Sequence[str] | None,
-    years: Sequence[int] | None,
-    month_range: tuple[str | None, str | None] | None,
+    markets: Sequence[str] | None = None,
+    regions: Sequence[str] | None = None,
+    modes: Sequence[str] | None = None,
+    statuses: Sequence[str] | None = None,
+    years: Sequence[int] | None = None,
+    month_range: tuple[str | None, str | None] | None = None,
     orders: DataFrame | None = None,
 ) -> DataFrame:
     """Selected orders; ``orders`` may be a reloaded, cached order table (see
@@ -291,6 +291,36 @@ def filtered_comparable_runs(
     return trends.run_changes(trends.comparable_runs(selected, floor, min_months))
 
 
+def filtered_gap_statistics(spark: SparkSession, root: str, **selection) -> DataFrame:
+    """Per shipping mode of a selection: day-gap distribution beside the rate summary.
+
+    This and the following queries take the filters of ``filtered_late_rates`` by name.
+    """
+    return rates.gap_statistics(_selection(spark, root, **selection))
+
+
+def filtered_market_modes(spark: SparkSession, root: str, **selection) -> DataFrame:
+    """Late rate per market and shipping mode of a selection."""
+    return rates.cross_rates(_selection(spark, root, **selection), "market", "shipping_mode")
+
+
+def filtered_mode_mix(spark: SparkSession, root: str, **selection) -> DataFrame:
+    """Each shipping mode's share of a month's eligible orders in a selection."""
+    return rates.mode_mix(_selection(spark, root, **selection))
+
+
+def filtered_monthly_coverage(spark: SparkSession, root: str, **selection) -> DataFrame:
+    """Per month of a selection: order counts by population, other-status share and time span."""
+    return rates.period_coverage(_selection(spark, root, **selection))
+
+
+def filtered_market_calendar(spark: SparkSession, root: str, **selection) -> DataFrame:
+    """Calendar trend per market of a selection, months without orders included."""
+    start, end = selection.get("month_range") or (None, None)
+    everything = _selection(spark, root, orders=selection.get("orders"))
+    return trends.calendar_trend(_selection(spark, root, **selection), start, end, bounds_from=everything, by=("market",))
+
+
 # --- item-grain audits ----------------------------------------------------------
 
 
