@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 2_000_000
@@ -51,3 +51,15 @@ def over_texts(
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"), *carry)
     return rows.mapInArrow(run, schema)
+
+
+def first_per_group(rows: DataFrame, group: str, order: list[str], size: int, parts: int = 256) -> DataFrame:
+    """The ``size`` first rows of each group with their rank ``n``.
+
+    Parts of a group are ranked before the whole group, so the last task of a group
+    reads at most ``size * parts`` rows, however large the group is.
+    """
+    part = F.pmod(F.xxhash64(*order), F.lit(parts))
+    for by in ([F.col(group), part], [F.col(group)]):
+        rows = rows.withColumn("n", F.row_number().over(Window.partitionBy(*by).orderBy(*order))).filter(F.col("n") <= size)
+    return rows

@@ -12,10 +12,10 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.batches import over_texts
+from quayside.llm.batches import first_per_group, over_texts
 
 UNDETERMINED = "und"
 _CODES = 64
@@ -33,13 +33,11 @@ def labelled_sample(
     language reach the driver, whatever the size of ``labelled``.
     """
     rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.xxhash64(id_col).alias("place"))
-    first = Window.partitionBy("lang").orderBy("place", "text")
     rows = (
         rows.filter("lang is not null and text is not null")
         .select("lang", "place", F.substring("text", 1, symbols_per_row).alias("text"))
-        .withColumn("n", F.row_number().over(first))
-        .filter(F.col("n") <= rows_per_language)
     )
+    rows = first_per_group(rows, "lang", ["place", "text"], rows_per_language)
     texts: dict[str, list[str]] = {}
     for row in sorted(rows.collect(), key=lambda r: (r.lang, r.n)):
         texts.setdefault(row.lang, []).append(row.text)

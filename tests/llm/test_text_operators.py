@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quayside.llm import token_totals
+from quayside.llm.batches import first_per_group
 from quayside.llm.bitslices import top_matches
 from quayside.llm.components import connected_components
 from quayside.llm.contamination import find_contamination
@@ -221,3 +222,10 @@ def test_empty_tables(spark):
     items = spark.createDataFrame([], "item_id long, text string")
     results = [link_similar(docs), remove_repeats(docs), replace_personal_data(docs, "k"), find_contamination(docs, items), encode_pieces(docs, pieces)]
     assert [r.count() for r in results] == [0] * 5
+
+
+def test_first_rows_of_each_group_with_repeats_and_nulls(spark):
+    rows = [(g, v % 70) for g in ("a", "b", None) for v in range(100)]
+    found = first_per_group(spark.createDataFrame(rows, "g string, v int"), "g", ["v"], 5, parts=7).collect()
+    for g in ("a", "b", None):
+        assert sorted((r.n, r.v) for r in found if r.g == g) == [(1, 0), (2, 0), (3, 1), (4, 1), (5, 2)]
