@@ -37,7 +37,7 @@ def labelled_sample(
         rows.filter("lang is not null and text is not null")
         .select("lang", "place", F.substring("text", 1, symbols_per_row).alias("text"))
     )
-    rows = first_per_group(rows, "lang", ["place", "text"], rows_per_language)
+    rows = first_per_group(rows, "lang", ["place", "text"], rows_per_language, parts=16)
     texts: dict[str, list[str]] = {}
     for row in sorted(rows.collect(), key=lambda r: (r.lang, r.n)):
         texts.setdefault(row.lang, []).append(row.text)
