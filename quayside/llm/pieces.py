@@ -1,13 +1,15 @@
-"""SentencePiece encoding and decoding with a numpy Viterbi search.
+"""SentencePiece encoding and decoding in numpy, for models of merges and of probabilities.
 
 Words of equal length advance together: the hashes of all their substrings are looked
-up among the sorted hashes of the pieces, and the best segmentation of every prefix is
-found for all words at once.  Pieces never cross a blank, so the best segmentation of a
-text is that of its words, and each distinct word of a task is searched once.
+up among the sorted hashes of the pieces.  A model of merges then joins neighbours in
+the order of their ranks; one of log probabilities takes the best segmentation of every
+prefix.  Pieces never cross a blank, so the pieces of a text are those of its words, and
+each distinct word of a task is searched once.
 """
 
 from __future__ import annotations
 
+import heapq
 import re
 from dataclasses import dataclass
 
@@ -22,35 +24,39 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _WORD = re.compile(r" +[^ \n]*|\n[^ \n]*")
 _CACHED_WORDS = 400_000
 _CELLS = 400_000
+#: Longer words are merged one by one, as few have the same length.
+_BATCHED = 48
 
 
 @dataclass(frozen=True)
 class Pieces:
-    """A vocabulary: text, score and id per piece (blank for the word mark), and the ids of the 256 byte pieces."""
+    """A vocabulary: text, score and id per piece (blank for the word mark), and the ids of the 256 byte pieces.
+
+    With ``merges`` the scores are ranks (the highest is merged first), else log probabilities.
+    """
 
     texts: tuple[str, ...]
     scores: tuple[float, ...]
     ids: tuple[int, ...]
     byte_ids: tuple[int, ...]
+    merges: bool = False
 
 
 def load_pieces(path: str) -> Pieces:
     """Read a SentencePiece model file on the driver; tasks get its few hundred kilobytes of pieces.
 
-    A model of merges stores ranks instead of log probabilities; by Zipf's law the
-    negative logarithm of the rank stands in for them.
+    A model of merges stores whole numbers, the ranks, instead of log probabilities.
     """
     import sentencepiece
 
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     normal = [i for i in range(model.get_piece_size()) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))]
     scores = np.array([model.get_score(i) for i in normal])
-    if np.array_equal(scores, np.round(scores)):
-        scores = -np.log(2 - scores)
+    merges = np.array_equal(scores, np.round(scores))
     texts = tuple(model.id_to_piece(i).replace("▁", " ") for i in normal)
     if any(re.search(r"[^ ] |.\n", t) for t in texts):
         raise ValueError("pieces that cross a blank or a line end are not supported")
-    return Pieces(texts, tuple(scores.tolist()), tuple(normal), tuple(model.piece_to_id(f"<0x{b:02X}>") for b in range(256)))
+    return Pieces(texts, tuple(scores.tolist()), tuple(normal), tuple(model.piece_to_id(f"<0x{b:02X}>") for b in range(256)), merges)
 
 
 class Codec:
@@ -70,6 +76,8 @@ class Codec:
         self.probable = np.zeros(1 << 20, bool)
         self.probable[mix(self.keys) >> np.uint64(44)] = True
         self.byte_ids = np.array(pieces.byte_ids, np.int32)
+        self.merges = pieces.merges
+        self.by_text = {t: (s, i) for t, s, i in zip(pieces.texts, pieces.scores, pieces.ids, strict=True)} if pieces.merges else {}
         self.fallback = min(pieces.scores, default=0.0) - 10.0
         raw = {i: t.encode() for i, t in zip(pieces.ids, pieces.texts, strict=True)} | {i: bytes([b]) for b, i in enumerate(pieces.byte_ids)}
         size = max(raw, default=0) + 1
@@ -102,10 +110,74 @@ class Codec:
             ids[k, row, col] = self.key_ids[at]
         return scores, ids
 
-    def _viterbi(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Best pieces of words of one length: (ids word by word, number of ids per word)."""
-        n, size = len(words), len(words[0])
-        points = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32).reshape(n, size).astype(np.uint64)
+    def _merge(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Pieces of words by merges: (word, first letter, id or -1) of each.
+
+        Each step joins, in every word, the two neighbours that form the piece with the
+        highest score, the first such pair if there are several.
+        """
+        n, size = points.shape
+        scores, ids = self._match(points)
+        longest = len(scores)
+        # Letters are joined to the next one; places 0 and size + 1 stand for the ends of a word.
+        after = np.tile(np.arange(1, size + 3), (n, 1))
+        before = np.tile(np.arange(-1, size + 1), (n, 1))
+        pair = np.full((n, size + 2), -np.inf)
+        if longest > 1:
+            pair[:, 1 : size + 1] = scores[1]
+
+        def joined(row: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+            length = end - first
+            fits = (first > 0) & (end <= size + 1) & (length <= longest)
+            return np.where(fits, scores[np.where(fits, length - 1, 0), row, np.where(fits, first - 1, 0)], -np.inf)
+
+        row = np.arange(n)
+        while True:
+            at = pair[row].argmax(axis=1)
+            live = pair[row, at] > -np.inf
+            row, at = row[live], at[live]
+            if not len(row):
+                break
+            gone = after[row, at]
+            end = after[row, gone]
+            after[row, at], before[row, end] = end, at
+            after[row, gone], pair[row, gone] = 0, -np.inf
+            pair[row, at] = joined(row, at, np.where(end <= size, after[row, end], size + 2))
+            left = before[row, at]
+            pair[row, left] = joined(row, left, end)
+        word, begin = np.nonzero(after[:, 1 : size + 1])
+        return word, begin, ids[after[word, begin + 1] - begin - 2, word, begin]
+
+    def _merge_long(self, word: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The same for one word of any length, with the possible merges in a heap."""
+        size, pieces = len(word), self.by_text
+        after, before = list(range(1, size + 1)), list(range(-1, size))
+        heap: list[tuple[float, int, int, int]] = []
+
+        def offer(first: int, second: int) -> None:
+            if first >= 0 and second < size:
+                end = after[second]
+                if end - first <= self.longest and (found := pieces.get(word[first:end])):
+                    heapq.heappush(heap, (-found[0], first, second, end))
+
+        for i in range(size - 1):
+            offer(i, i + 1)
+        while heap:
+            _, first, second, end = heapq.heappop(heap)
+            if after[first] != second or after[second] != end:
+                continue
+            after[first], after[second] = end, -1
+            if end < size:
+                before[end] = first
+            offer(before[first], first)
+            offer(first, end)
+        begin = [i for i in range(size) if after[i] > 0]
+        ids = [pieces.get(word[i : after[i]], (0, -1))[1] for i in begin]
+        return np.zeros(len(begin), np.int64), np.array(begin), np.array(ids, np.int32)
+
+    def _viterbi(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Most probable pieces of words: (word, first letter, id or -1) of each."""
+        n, size = points.shape
         scores, ids = self._match(points)
         best = np.full((n, size + 1), -np.inf)
         best[:, 0] = 0
@@ -127,7 +199,20 @@ class Codec:
             live = live[at[live] > 0]
         word, begin, piece = map(np.concatenate, (word, begin, piece))
         order = np.lexsort((begin, word))
-        word, begin, piece = word[order], begin[order], piece[order]
+        return word[order], begin[order], piece[order]
+
+    def _pieces(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Pieces of words of one length: (ids word by word, number of ids per word)."""
+        n, size = len(words), len(words[0])
+        points = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32).reshape(n, size).astype(np.uint64)
+        if not self.merges:
+            word, begin, piece = self._viterbi(points)
+        elif size <= _BATCHED:
+            word, begin, piece = self._merge(points)
+        else:
+            found = [self._merge_long(w) for w in words]
+            word = np.repeat(np.arange(n), [len(f[0]) for f in found])
+            begin, piece = np.concatenate([f[1] for f in found]), np.concatenate([f[2] for f in found])
         unknown = np.flatnonzero(piece < 0)
         if len(unknown):
             raw = [chr(points[w, b]).encode("utf-8", "surrogatepass") for w, b in zip(word[unknown], begin[unknown], strict=True)]
@@ -146,7 +231,7 @@ class Codec:
             step = max(1, _CELLS // size)
             for low in range(0, len(group), step):
                 part = group[low : low + step]
-                ids, counts = self._viterbi(part)
+                ids, counts = self._pieces(part)
                 self.place.update(zip(part, range(len(self.place), len(self.place) + len(part)), strict=True))
                 self.found.append(ids)
                 self.lengths.append(counts)

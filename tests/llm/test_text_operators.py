@@ -116,6 +116,20 @@ def test_pieces_are_the_best_segmentation():
     assert ids.tolist() == [300, 304, 300, 302, 305, 302] and counts.tolist() == [2, 2, 2]
 
 
+def test_pieces_of_merges_equal_sentencepiece():
+    import sentencepiece
+
+    from quayside.llm.pieces import Codec
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    rng = random.Random(6)
+    texts = ["Tokenization of unbelievable counterexamples", " lead   and trail  ", "a\n\n  b\tc", "日本語 😀 naïve Übergrößenträger", "", "=" * 75, " " * 90 + "x"]
+    texts += ["".join(rng.choice("etaoinshrdlu") for _ in range(size)) for size in (2, 5, 9, 20, 47, 48, 300, 3000) for _ in range(20)]
+    ids, counts = Codec(load_pieces(path)).encode(texts)
+    expected = sentencepiece.SentencePieceProcessor(model_file=path).encode(texts)
+    assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == expected
+
+
 def test_language_of_held_out_texts(spark):
     rng = random.Random(1)
     stems = {"aa": "the and with thing over", "bb": "der und mit ungen schlich", "cc": "que los con mente cion"}
