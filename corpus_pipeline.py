@@ -31,8 +31,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    copies = link_similar(docs).filter("component_id != doc_id").select("doc_id")
+    """Keep the document with the smallest id of each group of near copies.
+
+    Near copies share 80 % of their five-word shingles or more.
+    """
+    copies = link_similar(docs, 5, 80).filter("component_id != doc_id").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from quayside.llm import token_totals
 from quayside.llm.batches import first_per_group
 from quayside.llm.bitslices import top_matches
@@ -71,6 +72,16 @@ def test_similar_documents_match_brute_force(spark, copies):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == shingle_groups(copies, 4, 85)
 
 
+def test_corpus_drops_near_copies_from_four_fifths(spark):
+    # One changed word of 50 leaves 80.4 % of the five-word and 84.3 % of the four-word shingles; of 40, 75.6 % and 80.5 %.
+    rows = []
+    for base, size in ((0, 50), (10, 40)):
+        words = [f"w{base}x{i}" for i in range(size)]
+        rows += [(base, " ".join(words), "s"), (base + 1, " ".join([*words[:20], "other", *words[21:]]), "s")]
+    kept = corpus_pipeline.keep_one_of_similar(spark, spark.createDataFrame(rows, SCHEMA), "")
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 10, 11]
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(20)] + [(40, 41), (7, 7)], "a long, b long")
     found = {r.node: r.root for r in connected_components(links).collect()}
