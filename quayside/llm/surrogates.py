@@ -22,7 +22,7 @@ _TITLE = rf"(?:{_MALE}|{_FEMALE}|Dr|Prof)\.?"
 #: Kind of entity and its pattern, tried in this order at each place of a text.
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){0,6}\.[A-Za-z]{2,18}",
-    "secret": r"""(?<=password=)[^\s"',;]{4,128}|(?<=(?:token|secret|api_key) = ")[^\s"]{8,128}|\b(?:AKIA|ASIA)[0-9A-Z]{16}\b""",
+    "secret": r"""(?<=password=)[^\s"',;]{4,}|(?<=(?:token|secret|api_key) = ")[^\s"]{8,}|\b(?:AKIA|ASIA)[0-9A-Z]{16}\b""",
     "phone": r"(?<![\w+])\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\w)|(?<!\w)\(?\d{3}\)?[ .-]\d{3}[.-]\d{4}(?!\w)",
     "card": r"(?<![\w.-])\d{4}(?:[ -]?\d{4}){3}(?![\w-])",
     "social": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",

@@ -180,6 +180,18 @@ def test_surrogates_keep_identity_and_format(spark):
     assert docs.filter(F.col("text").rlike(ANY)).count() == 3
 
 
+def test_surrogates_replace_long_secrets_whole(spark):
+    # Made-up secrets of 300 characters; none of their last 150 may stay.
+    secret = "".join(random.Random(7).choice("abcdefghijkmnpqrstuvwxyzABCDEFGH23456789") for _ in range(300))
+    before = [f"password={secret} end", *(f'{name} = "{secret}" end' for name in ("token", "secret", "api_key"))]
+    docs = spark.createDataFrame([(i, t, "s") for i, t in enumerate(before)], SCHEMA)
+    for row in replace_personal_data(docs, "key").collect():
+        start, end = before[row.doc_id].split(secret)
+        new = row.text[len(start) : len(row.text) - len(end)]
+        assert (row.text[: len(start)], row.text[len(row.text) - len(end) :], len(new)) == (start, end, 300)
+        assert not any(secret[i : i + 8] in new for i in range(293))
+
+
 def test_surrogates_of_many_entities_are_distinct(spark):
     docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.concat(F.lit("Mr. "), F.initcap(F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")), F.lit("son")).alias("text"))
     assert replace_personal_data(docs, "key").select("text").distinct().count() == 3000
