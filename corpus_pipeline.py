@@ -23,10 +23,17 @@ from quayside.sources.storage import shared_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop texts without a recognisable language and set ``lang`` to the recognised one."""
+    """Drop texts without a recognisable language and set ``lang`` to the recognised one.
+
+    If no document names its language, there is nothing to learn from: every text with a
+    letter stays, and ``lang`` as it is.
+    """
+    sample = labelled_sample(docs)
+    if not sample:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
     # The columns travel as one struct, so that none can clash with a result column.
     rows = docs.select("doc_id", "text", F.struct(*docs.columns).alias("row"))
-    found = identify_language(rows, labelled_sample(docs), carry=["row"]).filter(F.col("lang_pred") != UNDETERMINED)
+    found = identify_language(rows, sample, carry=["row"]).filter(F.col("lang_pred") != UNDETERMINED)
     return found.select(*(F.col("lang_pred").alias(c) if c == "lang" else F.col("row")[c].alias(c) for c in docs.columns))
 
 

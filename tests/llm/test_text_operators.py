@@ -154,6 +154,13 @@ def test_language_of_held_out_texts(spark):
     assert identify_language(odd, ()).count() == 3
 
 
+def test_corpus_without_languages_keeps_texts_with_letters(spark):
+    rows = [(1, "plain words", None), (2, None, None), (3, "12 !!", None), (4, "", None), (5, "日本語", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert sorted(map(tuple, kept.collect())) == [rows[0], rows[4]]
+
+
 def test_contamination_finds_passages_only(spark):
     rng = random.Random(2)
     items = [(i, prose(rng, rng.randrange(14, 60), 5000)) for i in range(20)]
