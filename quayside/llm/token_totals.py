@@ -36,22 +36,26 @@ def apply_batch(spark: SparkSession, folder: str, batch: str, changes: DataFrame
     ``changes`` has doc_id, source, lang, version and n_tokens; a null ``n_tokens``
     deletes the document.  A known document first loses its old count, so a revision
     may also move it to another group.  Of several rows for one document and version
-    the one with the most tokens counts.  Null ids, sources and languages are values
-    like any other.  ``batch`` names the change set, "0" being reserved.
+    the one with the most tokens counts.  Each row without an id is a document of its
+    own, which later changes cannot name.  Null sources and languages are values like
+    any other.  ``batch`` names the change set, "0" being reserved.
     """
     if spark.read.schema("batch string").parquet(f"{folder}/commits").filter(F.col("batch") == batch).head(1):
         return False
     row = F.struct("n_tokens", "source", "lang")
-    new = changes.groupBy(F.col("doc_id").cast("long").alias("doc_id"), "version").agg(F.max(row).alias("row"))
+    changes = changes.withColumn("doc_id", F.col("doc_id").cast("long"))
+    named, unnamed = changes.filter("doc_id is not null"), changes.filter("doc_id is null")
+    new = named.groupBy("doc_id", "version").agg(F.max(row).alias("row")).unionByName(unnamed.select("doc_id", "version", row.alias("row")))
     new = new.select("doc_id", "row.source", "row.lang", "version", F.lit(1).cast("long").alias("documents"), "row.n_tokens")
     old = (
         _committed(spark, folder, "entries", _ENTRY)
+        .filter("doc_id is not null")
         .groupBy("doc_id", *GROUP)
         .agg(F.sum("documents").alias("documents"), F.sum("n_tokens").alias("n_tokens"))
         .filter("documents > 0")
     )
-    touched = changes.select(F.col("doc_id").cast("long").alias("id"), F.col("version").alias("of")).distinct()
-    old = old.join(touched, F.col("doc_id").eqNullSafe(F.col("id")) & F.col("version").eqNullSafe(F.col("of")), "left_semi")
+    touched = named.select(F.col("doc_id").alias("id"), F.col("version").alias("of")).distinct()
+    old = old.join(touched, (F.col("doc_id") == F.col("id")) & F.col("version").eqNullSafe(F.col("of")), "left_semi")
     lost = old.select("doc_id", *GROUP, (-F.col("documents")).alias("documents"), (-F.col("n_tokens")).alias("n_tokens"))
     entries = f"{folder}/entries/batch={batch}"
     new.filter("n_tokens is not null").unionByName(lost).write.mode("overwrite").parquet(entries)

@@ -233,6 +233,14 @@ def test_token_totals_follow_changes_once(spark, tmp_path):
     assert totals == {("t", "en", "v1", 1, 12), (None, None, "v1", 1, 7), ("s", "en", "v2", 1, 1)}
 
 
+def test_token_totals_count_every_row_without_id(spark, tmp_path):
+    folder, schema = str(tmp_path / "totals"), "doc_id long, source string, lang string, version string, n_tokens long"
+    token_totals.create_totals(spark, folder)
+    for batch, rows in (("a", [(None, "s", "en", "v1", 10), (None, "s", "en", "v1", 10), (None, "t", "en", "v1", 5), (1, "s", "en", "v1", 1)]), ("b", [(None, "s", "en", "v1", 4)])):
+        token_totals.apply_batch(spark, folder, batch, spark.createDataFrame(rows, schema))
+    assert {tuple(r) for r in token_totals.read_totals(spark, folder).collect()} == {("s", "en", "v1", 4, 25), ("t", "en", "v1", 1, 5)}
+
+
 def test_site_quality_shrinks_small_sites(spark):
     rows = [(i, "good", "p", 0.9) for i in range(60)] + [(100 + i, "bad", "p", 0.1) for i in range(60)] + [(300, "new", "p", 0.1), (301, None, None, 0.9)]
     found = {r.doc_id: r for r in site_quality(spark.createDataFrame(rows, "doc_id long, host string, path string, evidence double")).collect()}
