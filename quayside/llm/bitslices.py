@@ -29,7 +29,7 @@ def quantise(vectors: DataFrame, id_col: str, vector_col: str, scale: int = 256)
 
 
 def _packed(rows: DataFrame, size: int) -> tuple[DataFrame, int]:
-    """Rows dealt by id hash into blocks of about ``size``, each one row of binary ids and values."""
+    """Distinct rows dealt by id hash into blocks of about ``size``, each one row of binary ids and values."""
     blocks = -(-max(rows.count(), 1) // size)
 
     def pack(block: pa.Table) -> pa.Table:
@@ -39,7 +39,8 @@ def _packed(rows: DataFrame, size: int) -> tuple[DataFrame, int]:
         row = {"block": block.column("block")[:1], "dim": block.column("dim")[:1]}
         return pa.table(row | {"ids": pa.array([ids[order].tobytes()], pa.binary()), "data": pa.array([values[order].tobytes()], pa.binary())})
 
-    dealt = rows.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
+    # Copies would take the places of other rows among the best of a block.
+    dealt = rows.dropDuplicates(["id", "values"]).withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
     return dealt.groupBy("block", "dim").applyInArrow(pack, "block int, dim int, ids binary, data binary"), blocks
 
 
@@ -120,7 +121,7 @@ def top_matches(
     """The ``k`` rows of ``vectors`` with the highest integer inner product for each query.
 
     Returns (query_id, rank, id, score); ties go to the smaller id, and rows with the
-    query's own id take no part.  Only vectors of the query's length are compared.
+    query's own id take no part.  Repeated rows count once.  Only vectors of the query's length are compared.
     Components times 256 are floored; they should stay below a million.
     """
     index, blocks = _packed(quantise(vectors, id_col, vector_col), ROWS_PER_BLOCK)
@@ -140,7 +141,7 @@ def top_matches(
             columns = [np.repeat(ids, counts), np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["query_id", "id", "score"])
 
-    found = pairs.mapInArrow(search, "query_id long, id long, score long").distinct()
+    found = pairs.mapInArrow(search, "query_id long, id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     found = found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
     return found.select("query_id", "rank", F.col("id").alias(id_col), "score")

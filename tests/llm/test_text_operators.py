@@ -219,6 +219,13 @@ def test_top_matches_match_brute_force(spark):
     assert sorted(map(tuple, found.collect())) == expected
 
 
+def test_top_matches_count_repeated_rows_once(spark):
+    rows = [(i, [1.0 - i / 100, 0.5]) for i in range(10)]
+    docs = spark.createDataFrame(rows + [rows[1]] * 8 + [rows[0]] * 2, "vec_id long, embedding array<double>")
+    found = top_matches(docs, docs.filter("vec_id = 0"), 5).collect()
+    assert sorted((r["rank"], r.vec_id) for r in found) == [(i, i) for i in range(1, 6)]
+
+
 def test_token_totals_follow_changes_once(spark, tmp_path):
     folder, schema = str(tmp_path / "totals"), "doc_id long, source string, lang string, version string, n_tokens long"
     token_totals.create_totals(spark, folder)
