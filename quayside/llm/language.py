@@ -12,7 +12,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.batches import first_per_group, over_texts
@@ -21,13 +21,25 @@ UNDETERMINED = "und"
 _CODES = 64
 _GAP, _OTHER, _PAD = 0, 62, 63
 _SEGMENT = 512
+#: A longer training text gives an excerpt from each of so many equal parts.
+_EXCERPTS = 4
+
+
+def _excerpts(text: Column, place: Column, symbols: int) -> Column:
+    """``text`` if it has up to ``symbols`` letters, else excerpts from places across all of it that ``place`` picks."""
+    size = symbols // _EXCERPTS
+    part = F.floor(F.length(text) / _EXCERPTS).cast("int")
+    starts = [part * i + F.pmod(F.xxhash64(place, F.lit(i)), part - size + 1).cast("int") + 1 for i in range(_EXCERPTS)]
+    return F.when(F.length(text) <= symbols, text).otherwise(F.concat_ws("\n", *[F.substring(text, s, F.lit(size)) for s in starts]))
 
 
 def labelled_sample(
     labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
     rows_per_language: int = 40, symbols_per_row: int = 600,
 ) -> tuple[tuple[str, str], ...]:
-    """Bounded training text per language: the rows with the smallest hashes, cut to ``symbols_per_row``.
+    """Bounded training text per language: the rows with the smallest hashes, ``symbols_per_row`` of each.
+
+    Longer texts give excerpts from their whole length, as many may open with the same heading.
 
     Null texts or languages take no part.  At most ``rows_per_language`` rows of a
     language reach the driver, whatever the size of ``labelled``.
@@ -35,7 +47,7 @@ def labelled_sample(
     rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.xxhash64(id_col).alias("place"))
     rows = (
         rows.filter("lang is not null and text is not null")
-        .select("lang", "place", F.substring("text", 1, symbols_per_row).alias("text"))
+        .select("lang", "place", _excerpts(F.col("text"), F.col("place"), symbols_per_row).alias("text"))
     )
     rows = first_per_group(rows, "lang", ["place", "text"], rows_per_language, parts=16)
     texts: dict[str, list[str]] = {}

@@ -25,7 +25,7 @@ from quayside.llm.quality import document_evidence, fit_evidence, site_quality
 from quayside.llm.repeats import multikey_order, remove_repeats
 from quayside.llm.shingle_join import link_similar
 from quayside.llm.surrogates import ANY, replace_personal_data
-from quayside.llm.toxicity import fit_toxicity, score_toxicity
+from quayside.llm.toxicity import fit_toxicity, labelled_rows, score_toxicity
 
 SCHEMA = "doc_id long, text string, score string"
 
@@ -154,6 +154,15 @@ def test_language_of_held_out_texts(spark):
     assert identify_language(odd, ()).count() == 3
 
 
+def test_training_texts_are_read_beyond_their_start(spark):
+    rows = [(i, "same heading " * 2000 + "own words " * 6000, "aa", i % 2) for i in range(4)] + [(9, "short text", "bb", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    sample = dict(labelled_sample(docs))
+    assert sample["bb"] == "short text" and len(sample["aa"]) <= 4 * 604
+    assert sample["aa"].count("own words") > sample["aa"].count("same heading") > 0
+    assert {r.text for r in labelled_rows(docs, docs.select("doc_id", "toxic"), "toxic").collect()} == {rows[0][1]}
+
+
 def test_corpus_without_languages_keeps_texts_with_letters(spark):
     rows = [(1, "plain words", None), (2, None, None), (3, "12 !!", None), (4, "", None), (5, "日本語", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
