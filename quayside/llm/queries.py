@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 
 from quayside.llm.bitslices import top_matches
 from quayside.llm.contamination import find_contamination
+from quayside.llm.fill_in_middle import move_middles, restored
 from quayside.llm.language import identify_language, labelled_sample
 from quayside.llm.pieces import count_pieces, encode_pieces, load_pieces
 from quayside.llm.quality import document_evidence, fit_evidence, site_quality
+from quayside.llm.repeated_lines import drop_common_lines
 from quayside.llm.repeats import remove_repeats
+from quayside.llm.resampling import resample
 from quayside.llm.shingle_join import link_similar
 from quayside.llm.surrogates import replace_personal_data
 from quayside.llm.token_totals import apply_batch, create_totals, read_totals
@@ -105,3 +108,20 @@ def similar_document_groups(spark: SparkSession, root: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """How much of each document repeats 100 bytes of an earlier place, and the hash of what is left."""
     return remove_repeats(table(spark, root, "documents"), 100).drop("kept")
+
+
+def documents_with_moved_middles(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's form for fill-in-the-middle training, with the hashes of it and of the text rebuilt from it."""
+    moved = move_middles(table(spark, root, "documents"))
+    hashes = {"output_sha256": F.col("output"), "restored_sha256": restored(F.col("output"), F.col("form"))}
+    return moved.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *[F.sha2(c, 256).alias(n) for n, c in hashes.items()])
+
+
+def documents_like_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """A quarter of the documents, drawn so that their words come closer to those of the benchmark."""
+    return resample(table(spark, root, "documents"), table(spark, root, "benchmark"))
+
+
+def documents_without_common_lines(spark: SparkSession, root: str) -> DataFrame:
+    """How many lines of each document ten documents share, and the hash of the text without them."""
+    return drop_common_lines(table(spark, root, "documents")).select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
