@@ -22,7 +22,9 @@ _TITLE = rf"(?:{_MALE}|{_FEMALE}|Dr|Prof)\.?"
 #: Kind of entity and its pattern, tried in this order at each place of a text.
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){0,6}\.[A-Za-z]{2,18}",
-    "secret": r"""(?<=password=)[^\s"',;]{4,}|(?<=(?:token|secret|api_key) = ")[^\s"]{8,}|\b(?:AKIA|ASIA)[0-9A-Z]{16}\b""",
+    "secret": r"""(?<=password=)[^\s"',;]{4,}|(?<=(?:token|secret|api_key) = ")[^\s"]{8,}|\b(?:AKIA|ASIA)[0-9A-Z]{16}\b"""
+    # After other forms of the same words only what holds a digit counts, as prose may follow them too.
+    r"""|(?<=["'=]|[:=] )(?<=(?:password|passwd|secret|token|api_key) ?[:=] ?["']?)(?=[^\s"',;]*\d)[^\s"',;]{6,}|(?<=Bearer )[\w.~+/-]{16,}""",
     "phone": r"(?<![\w+])\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\w)|(?<!\w)\(?\d{3}\)?[ .-]\d{3}[.-]\d{4}(?!\w)",
     "card": r"(?<![\w.-])\d{4}(?:[ -]?\d{4}){3}(?![\w-])",
     "social": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
@@ -100,11 +102,16 @@ def _letters(model: Column, seed: Column) -> Column:
 
 
 def _surrogate(kind: Column, identity: Column, attempt: Column, key: str) -> Column:
-    """The surrogate identity for one draw."""
+    """The surrogate identity for one draw.
+
+    From the second draw on, names, mail names and secrets grow by a character or syllable a
+    draw, so that there are always more surrogates than identities.
+    """
+    grown = F.repeat(F.lit("0"), F.greatest(attempt - 1, F.lit(0)))
     seed = F.sha2(F.concat_ws("|", F.lit(key), kind, identity, attempt.cast("string")), 512)
     local, domain = F.split_part(identity, F.lit("@"), F.lit(1)), F.split_part(identity, F.lit("@"), F.lit(2))
     house = F.sha2(F.concat_ws("|", F.lit(key), domain), 512)
-    email = F.concat(_letters(local, seed), F.lit("@mail"), _draw(house, 0, 10_000).cast("string"), F.lit(".example.com"))
+    email = F.concat(_letters(F.concat(local, grown), seed), F.lit("@mail"), _draw(house, 0, 10_000).cast("string"), F.lit(".example.com"))
     secret = F.when(identity.rlike(_whole("secret")), F.concat(F.substring(identity, 1, 4), _letters(F.substring(identity, 5, 200), seed)))
     # A card keeps its first digit and ends in the check digit that makes the number valid.
     body = F.concat(F.substring(identity, 1, 1), _letters(F.substring(identity, 2, 14), seed))
@@ -124,12 +131,15 @@ def _surrogate(kind: Column, identity: Column, attempt: Column, key: str) -> Col
     for (s, g), names in _GIVEN.items():
         given = F.when((script == s) & (gender == g), pick(names, 0)).otherwise(given)
     for s, parts in _SYLLABLES.items():
-        surname = F.when(script == s, F.initcap(F.concat(*[pick(parts, i) for i in range(1, 5)]))).otherwise(surname)
+        more = [F.when(attempt >= i - 4, pick(parts, i)).otherwise("") for i in range(5, 13)]
+        surname = F.when(script == s, F.initcap(F.concat(*[pick(parts, i) for i in range(1, 5)], *more))).otherwise(surname)
     bare = F.substring_index(identity, "|", -1)
+    # Letters beyond ASCII count as "a" in the model of a secret.
+    model = F.concat(F.regexp_replace(identity, r"[\p{L}\p{N}&&[^A-Za-z0-9]]", "a"), grown)
     person = F.when(bare.contains(" "), F.concat_ws(" ", given, surname)).otherwise(surname)
     return (
         F.when(kind == "email", email).when(kind == "card", card).when(kind == "address", address).when(kind == "person", person)
-        .when(kind == "secret", F.coalesce(secret, _letters(identity, seed)))
+        .when(kind == "secret", F.coalesce(secret, _letters(model, seed)))
         .when(kind == "phone", F.concat((_draw(seed, 30, 8) + 2).cast("string"), _letters(F.substring(identity, 2, 20), seed)))
         .otherwise(_letters(identity, seed))
     )
@@ -153,9 +163,13 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     """One distinct surrogate for each distinct (kind, identity): (kind, identity, surrogate).
 
     After each draw, identities that share a surrogate draw again except the smallest,
-    as do those whose surrogate is a real identity of the corpus.
+    as do those whose surrogate is a real identity of the corpus.  An identity without
+    letters and digits, such as a masked password, hides nothing and stays as it is.
     """
-    known = entities.select("kind", "identity").distinct().withColumn("attempt", F.lit(0))
+    every = entities.select("kind", "identity").distinct()
+    telling = F.col("identity").rlike(r"[\p{L}\p{N}]")
+    masks = every.filter(~telling).withColumn("surrogate", F.col("identity"))
+    known = every.filter(telling).withColumn("attempt", F.lit(0))
     known = known.withColumn("surrogate", _surrogate(F.col("kind"), F.col("identity"), F.col("attempt"), key)).checkpoint()
     real = known.select("kind", F.when(F.col("kind") == "person", F.substring_index("identity", "|", -1)).otherwise(F.col("identity")).alias("surrogate")).distinct()
     while True:
@@ -163,7 +177,7 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
         again = known.join(shared, ["kind", "surrogate"]).filter("identity != keeps").select("kind", "identity")
         again = again.union(known.join(real, ["kind", "surrogate"], "left_semi").select("kind", "identity")).distinct().withColumn("again", F.lit(1)).checkpoint()
         if not again.head(1):
-            return known.select("kind", "identity", "surrogate")
+            return known.select("kind", "identity", "surrogate").union(masks)
         known = known.join(again, ["kind", "identity"], "left").withColumn("attempt", F.col("attempt") + F.coalesce("again", F.lit(0))).drop("again")
         drawn = _surrogate(F.col("kind"), F.col("identity"), F.col("attempt"), key)
         known = known.withColumn("surrogate", drawn).checkpoint()
