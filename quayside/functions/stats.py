@@ -51,3 +51,8 @@ def is_close(a: Column | str, b: Column | str, rtol: float = 1e-5, atol: float =
     """NumPy-style tolerance test: |a - b| <= atol + rtol * |b|."""
     a, b = _col(a), _col(b)
     return F.abs(a - b) <= F.lit(atol) + F.lit(rtol) * F.abs(b)
+
+
+def within(actual: float, expected: float, rtol: float = 1e-5, atol: float = 1e-8) -> bool:
+    """The test of ``is_close`` for two numbers."""
+    return abs(actual - expected) <= atol + rtol * abs(expected)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -60,7 +60,7 @@ class RfmSettings:
     top_n: int = 20
     concentration_ns: tuple[int, ...] = (1, 10, 19, 95)
     channel_minimum: int = 50
-    extra: dict = field(default_factory=dict)
+    categories: int = 8
 
 
 DEFAULT_SETTINGS = RfmSettings()

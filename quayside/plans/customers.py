@@ -14,13 +14,15 @@ once and computes every summary from the written copy.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
-from quayside.functions.stats import ratio
+from quayside.functions.stats import ratio, within
 from quayside.operators import cohorts, quality, rfm
+from quayside.operators.joins import repeated_keys
 from quayside.operators.quantiles import exact_percentiles
 from quayside.operators.reshape import line_numbers, pivot_counts, share_within
 from quayside.operators.rfm import DEFAULT_SETTINGS, SEGMENTS, RfmSettings
@@ -52,24 +54,40 @@ def audited_orders(spark: SparkSession, root: str, settings: RfmSettings = DEFAU
     return rfm.audit_orders(orders_deduplicated(spark, root), totals, settings)
 
 
+class Shop(NamedTuple):
+    """What most tables of a study are made of, each computed once: priced lines and audited orders."""
+
+    lines: DataFrame
+    orders: DataFrame
+
+
+def price_shop(spark: SparkSession, root: str, settings: RfmSettings = DEFAULT_SETTINGS) -> Shop:
+    """The shop's priced lines and audited orders, kept in the shared checkpoint folder."""
+    lines = priced_lines(spark, root).checkpoint(eager=True)
+    orders = rfm.audit_orders(orders_deduplicated(spark, root), rfm.order_totals(lines), settings)
+    return Shop(lines, orders.checkpoint(eager=True))
+
+
 def features(
-    spark: SparkSession, root: str, settings: RfmSettings = DEFAULT_SETTINGS, materialize: bool = True
+    spark: SparkSession, root: str, settings: RfmSettings = DEFAULT_SETTINGS, materialize: bool = True, shop: Shop | None = None
 ) -> DataFrame:
-    """The customer feature table (one row per account).
+    """The customer feature table (one row per account), from ``shop`` if its orders are at hand.
 
     Most customer queries read this table several times (populations, quantiles,
     joins), so it is materialised once with a reliable checkpoint in the shared
     checkpoint folder instead of re-running the order and line roll-ups each time.
     """
     accounts = read_table(spark, root, "web_accounts")
-    table = rfm.customer_features(accounts, rfm.purchase_features(audited_orders(spark, root, settings), settings))
+    orders = shop.orders if shop else audited_orders(spark, root, settings)
+    table = rfm.customer_features(accounts, rfm.purchase_features(orders, settings))
     return table.checkpoint(eager=True) if materialize else table
 
 
-def scored_customers(spark: SparkSession, root: str, settings: RfmSettings = DEFAULT_SETTINGS) -> DataFrame:
+def scored_customers(
+    spark: SparkSession, root: str, settings: RfmSettings = DEFAULT_SETTINGS, shop: Shop | None = None
+) -> DataFrame:
     """The scored customer table (one row per account), materialised like ``features``."""
-    table, _ = rfm.score_customers(features(spark, root, settings))
-    return table.checkpoint(eager=True)
+    return rfm.score_customers(features(spark, root, settings, shop=shop))[0].checkpoint(eager=True)
 
 
 def _money(df: DataFrame) -> DataFrame:
@@ -222,27 +240,20 @@ def rfm_segmentation_run(
     """Whole customer RFM job; returns the customer table read back from storage.
 
     Gates (conflicting order ids, repeated account or product ids) stop the run
-    before anything is written.  The customer table is written once; every summary
-    reads the written copy.
+    before anything is written.  Lines are priced and orders audited once, and every
+    summary reads the written customer table.  The figures of the check ledger are taken
+    while the tables are written.
     """
     folder = output or job_folder(spark, JOB, root)
     check_keys(spark, root)
-    table, _ = rfm.score_customers(features(spark, root, settings))
-    write_tables({"customer_rfm": table}, folder)
-    customers = spark.read.parquet(f"{folder}/customer_rfm")
-    summaries = customer_tables(spark, root, customers, settings, folder, playbook)
-    write_tables(summaries, folder)
-    ledger = validation_ledger(spark, root, customers)
-    write_tables({"validation_checks": ledger}, folder)
-    bounds_df = spark.read.parquet(f"{folder}/scoring_boundaries")
-    support = spark.read.parquet(f"{folder}/cohort_support")
-    metadata_record(customers, bounds_df, support, spark.read.parquet(f"{folder}/validation_checks")).write.mode(
-        "overwrite"
-    ).json(f"{folder}/analysis_metadata")
-    write_audit_tables(spark, root, customers, f"{folder}/audit")
-    dashboard_records(customers).write.mode("overwrite").option("ignoreNullFields", "false").json(
-        f"{folder}/dashboard_records"
-    )
+    shop = price_shop(spark, root, settings)
+    customers, figures = write_checked_tables(spark, root, folder, shop, settings)
+    write_tables(customer_tables(spark, root, customers, shop, settings, folder, playbook), folder)
+    write_tables({"validation_checks": validation_ledger(spark, root, customers, shop, figures, settings)}, folder)
+    written = {n: spark.read.parquet(f"{folder}/{n}") for n in ("scoring_boundaries", "cohort_support", "validation_checks")}
+    metadata_record(customers, *written.values()).write.mode("overwrite").json(f"{folder}/analysis_metadata")
+    write_audit_tables(spark, folder, f"{folder}/audit")
+    write_dashboard(spark, customers, folder)
     return customers
 
 
@@ -262,25 +273,23 @@ def customer_tables(
     spark: SparkSession,
     root: str,
     customers: DataFrame,
+    shop: Shop,
     settings: RfmSettings = DEFAULT_SETTINGS,
     folder: str | None = None,
     playbook: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
-    """Every customer summary, computed from a (written) customer table.
+    """Every customer summary but those of ``write_checked_tables``, computed from a (written) customer table.
 
     With a ``playbook`` (segment, proposed_action, future_success_metric), the
     segment actions of every primary buyer are included.
     """
     folder = folder or job_folder(spark, JOB, root)
     primary = customers.filter("primary_eligible")
-    support = cohort_support_from(customers, settings)
-    scenarios = rfm.score_scenarios(customers)
+    scenarios = rfm.score_scenarios(customers).checkpoint(eager=True)
+    high = spark.read.parquet(f"{folder}/scoring_boundaries").filter("percentile = '80%'").select("M").scalar()
     tables = {
-        "scoring_boundaries": rfm.boundaries_table(rfm.score_boundaries(rfm.primary_population(customers))),
-        "segment_summary": segment_summary_from(primary),
-        "population_coverage": population_coverage_from(customers),
-        "high_value_inactivity": inactivity_from(primary, settings),
-        "high_value_inactive_audience": audience_from(primary, settings),
+        "high_value_inactivity": inactivity_from(primary, settings, high),
+        "high_value_inactive_audience": audience_from(primary, settings, high),
         "recent_value_inactivity": recent_inactivity_from(primary, settings),
         "scoring_scenarios": scenarios,
         "scenario_segment_summary": scenario_summary_from(scenarios),
@@ -288,17 +297,11 @@ def customer_tables(
         "top_spenders": top_spenders_from(primary, settings.top_n),
         "spend_concentration": concentration_from(primary, settings.concentration_ns),
         "channel_activation": cohorts.channel_activation(customers, settings.channel_minimum),
-        "channel_segment_shares": cohorts.channel_segment_shares(customers),
         "channel_cohort_price_coverage": cohorts.channel_cohort_coverage(customers),
-        "cohort_support": support,
-        "cohort_weights": cohorts.cohort_weights(support, _listed(settings)),
         "cohort_metrics": cohorts.cohort_metrics(customers, PERIODS),
         "cohort_adjusted_metrics": adjusted_from(customers, settings),
-        "category_summary": category_summary_from(spark, root, customers, settings),
-        "order_level_audit": order_level_audit(spark, root),
-        "order_status_coverage": order_status_coverage(spark, root),
-        "estimated_price_lines": estimated_price_lines(spark, root),
-        "category_mapping": category_mapping(spark, root),
+        "order_status_coverage": rfm.status_coverage(shop.orders),
+        "estimated_price_lines": _money(shop.lines.filter("price_estimated")),
         "purchase_before_signup_review": customers.filter(
             F.col("has_qualifying_purchase") & (F.col("latest_purchase") < F.col("signup_date"))
         ),
@@ -373,13 +376,15 @@ def _m80(primary: DataFrame, value: str = "monetary") -> F.Column:
     return exact_percentiles(primary, value, [0.8]).select("percentile").scalar()
 
 
-def inactivity_from(primary: DataFrame, settings: RfmSettings = DEFAULT_SETTINGS) -> DataFrame:
+def inactivity_from(
+    primary: DataFrame, settings: RfmSettings = DEFAULT_SETTINGS, high_value: F.Column | None = None
+) -> DataFrame:
     """High-value buyers (value >= 80th percentile) inactive for at least each threshold.
 
-    The threshold is a scalar subquery; a missing threshold (no buyers) leaves every
+    ``high_value`` is that percentile where it is known.  It is a scalar subquery; a missing threshold (no buyers) leaves every
     count at zero.
     """
-    marked = primary.withColumn("_m80", _m80(primary))
+    marked = primary.withColumn("_m80", _m80(primary) if high_value is None else high_value)
     high = F.coalesce(F.col("monetary") >= F.col("_m80"), F.lit(False))
     agg = marked.agg(
         *[F.count_if(high & (F.col("recency") >= d)).alias(f"c{d}") for d in settings.inactivity_days],
@@ -406,8 +411,10 @@ def high_value_inactivity(spark: SparkSession, root: str) -> DataFrame:
     return inactivity_from(features(spark, root).filter("primary_eligible"))
 
 
-def audience_from(primary: DataFrame, settings: RfmSettings = DEFAULT_SETTINGS) -> DataFrame:
-    marked = primary.withColumn("_m80", _m80(primary))
+def audience_from(
+    primary: DataFrame, settings: RfmSettings = DEFAULT_SETTINGS, high_value: F.Column | None = None
+) -> DataFrame:
+    marked = primary.withColumn("_m80", _m80(primary) if high_value is None else high_value)
     return marked.filter((F.col("monetary") >= F.col("_m80")) & (F.col("recency") >= settings.audience_days)).select(
         "customer_id", "acquisition_channel", "recency", "frequency", "monetary", "R", "F", "M", "segment"
     )
@@ -617,9 +624,7 @@ def cohort_adjusted_metrics(spark: SparkSession, root: str) -> DataFrame:
 # --- categories ---------------------------------------------------------------------------------------
 
 
-def category_summary_from(
-    spark: SparkSession, root: str, customers: DataFrame, settings: RfmSettings = DEFAULT_SETTINGS
-) -> DataFrame:
+def category_summary_from(customers: DataFrame, shop: Shop, products: DataFrame) -> DataFrame:
     """Value, units and orders per segment and category over primary buyers' qualifying orders.
 
     Lines meet the qualifying orders of primary buyers (semi-joined through their
@@ -627,10 +632,10 @@ def category_summary_from(
     fixed, the order side is one row per order.
     """
     primary = customers.filter("primary_eligible").select("customer_id", "segment")
-    orders = audited_orders(spark, root, settings).filter("qualifying").select("order_id", "customer_id")
+    orders = shop.orders.filter("qualifying").select("order_id", "customer_id")
     buyer_orders = orders.join(primary, "customer_id", "inner").select("order_id", "segment")
-    lines = priced_lines(spark, root).select("order_id", "product_id", "quantity", "net_line")
-    cats = rfm.category_mapping(read_table(spark, root, "web_products")).select("product_id", "category_normalized")
+    lines = shop.lines.select("order_id", "product_id", "quantity", "net_line")
+    cats = rfm.category_mapping(products).select("product_id", "category_normalized")
     joined = lines.join(buyer_orders, "order_id", "inner").join(cats, "product_id", "inner")
     return joined.groupBy("segment", "category_normalized").agg(
         F.sum("net_line").cast("double").alias("merchandise"),
@@ -641,7 +646,8 @@ def category_summary_from(
 
 def category_summary(spark: SparkSession, root: str) -> DataFrame:
     """Value, units and orders per segment and normalised category."""
-    return category_summary_from(spark, root, scored_customers(spark, root))
+    shop = price_shop(spark, root)
+    return category_summary_from(scored_customers(spark, root, shop=shop), shop, read_table(spark, root, "web_products"))
 
 
 def category_totals(spark: SparkSession, root: str, segment: str | None = None) -> DataFrame:
@@ -739,17 +745,50 @@ def customer_preview(spark: SparkSession, root: str, n: int = 100, **selection)
     return top.select(F.row_number().over(Window.orderBy("customer_id")).alias("position"), *RECORD_COLUMNS)
 
 
+#: The parts of the dashboard's summary and the tables of a run that hold them.
+DASHBOARD_TABLES = {
+    "inactivity": "high_value_inactivity",
+    "adjusted_cohorts": "cohort_adjusted_metrics",
+    "categories": "category_summary",
+    "scenarios": "scenario_segment_summary",
+}
+
+
+def dashboard_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """The dashboard's summary as one row, each part a sorted array of the records of a written table.
+
+    All of them summarise a fixed number of groups, so the row stays small however many
+    customers there are.
+    """
+
+    def records(table: str) -> F.Column:
+        part = spark.read.parquet(f"{folder}/{table}")
+        return part.agg(F.array_sort(F.collect_list(F.struct(*part.columns)))).scalar()
+
+    return spark.range(1).select(*[records(table).alias(name) for name, table in DASHBOARD_TABLES.items()])
+
+
+def write_dashboard(spark: SparkSession, customers: DataFrame, folder: str) -> None:
+    """Write the dashboard's records, one per account, and its summary, nulls kept in both."""
+    for name, table in (("records", dashboard_records(customers)), ("summary", dashboard_summary(spark, folder))):
+        table.write.mode("overwrite").option("ignoreNullFields", "false").json(f"{folder}/dashboard_{name}")
+
+
 def customer_records_export(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
-    """Write one JSON Lines record per account (nulls written as null); read them back."""
+    """Write the dashboard's records as JSON Lines with its summary; read the records back."""
     folder = output or job_folder(spark, JOB, root)
-    customers = scored_customers(spark, root)
+    shop = price_shop(spark, root)
+    customers = scored_customers(spark, root, shop=shop)
+    summaries = {
+        "high_value_inactivity": inactivity_from(customers.filter("primary_eligible")),
+        "cohort_adjusted_metrics": adjusted_from(customers),
+        "category_summary": category_summary_from(customers, shop, read_table(spark, root, "web_products")),
+        "scenario_segment_summary": scenario_summary_from(rfm.score_scenarios(customers)),
+    }
+    write_tables(summaries, folder)
+    write_dashboard(spark, customers, folder)
     records = dashboard_records(customers)
-    path = f"{folder}/dashboard_records"
-    records.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
-    segment_summary_from(customers.filter("primary_eligible")).write.mode("overwrite").option(
-        "ignoreNullFields", "false"
-    ).json(f"{folder}/dashboard_segment_summary")
-    return spark.read.schema(records.schema).json(path).select(*RECORD_COLUMNS)
+    return spark.read.schema(records.schema).json(f"{folder}/dashboard_records").select(*RECORD_COLUMNS)
 
 
 def _quoted(c: F.Column) -> F.Column:
@@ -786,67 +825,150 @@ LEDGER_SCHEMA = StructType(
 )
 
 
+def _total(value: str) -> F.Column:
+    return F.coalesce(F.sum(value).cast("double"), F.lit(0.0))
+
+
+def _measured() -> dict[str, dict[str, F.Column]]:
+    """Figures taken of the tables while they are written, for the check ledger."""
+    primary = F.col("primary_eligible")
+    return {
+        "customer_rfm": {
+            "accounts": F.count(F.lit(1)),
+            "buyers": F.count_if("has_qualifying_purchase"),
+            "scored": F.count_if("primary_eligible"),
+            "orders": F.coalesce(F.sum(F.when(primary, F.col("frequency"))), F.lit(0)),
+            "value": F.coalesce(F.sum(F.when(primary, F.col("monetary"))), F.lit(0.0)),
+            "incomplete_valued": F.count_if((F.col("eligibility") == rfm.INCOMPLETE) & F.col("monetary").isNotNull()),
+        },
+        "order_lines": {
+            "lines": F.count(F.lit(1)),
+            "value": _total("net_line"),
+            "invalid": F.count_if(~F.coalesce((F.col("quantity") > 0) & (F.col("discount_amount") >= 0), F.lit(False))),
+            "negative": F.count_if(F.col("net_line") < 0),
+            "estimated": F.count_if("price_estimated"),
+            "inestimable": F.count_if(F.col("estimated_unit_price").isNull()),
+        },
+        "order_level_audit": {"orders": F.count(F.lit(1)), "value": _total("observed_merchandise")},
+        "population_coverage": {"customers": F.coalesce(F.sum("customers"), F.lit(0))},
+        "segment_summary": {"orders": F.coalesce(F.sum("orders"), F.lit(0)), "value": _total("merchandise")},
+        "channel_segment_shares": {"buyers": F.coalesce(F.sum("buyers"), F.lit(0)), "value": _total("value")},
+        "category_summary": {"value": _total("merchandise")},
+        "cohort_weights": {"annual": F.coalesce(F.sum(F.when(F.col("period_type") == "annual", F.col("common_weight"))), F.lit(0.0))},
+    }
+
+
+def write_checked_tables(
+    spark: SparkSession, root: str, folder: str, shop: Shop, settings: RfmSettings = DEFAULT_SETTINGS
+) -> tuple[DataFrame, dict[str, dict[str, object]]]:
+    """Write the customer table and the tables whose totals must agree; return the first with all figures."""
+    table, bounds = rfm.score_customers(features(spark, root, settings, shop=shop))
+    first = {"customer_rfm": table, "scoring_boundaries": rfm.boundaries_table(bounds)}
+    figures = write_tables(first, folder, measure=_measured())
+    customers = spark.read.parquet(f"{folder}/customer_rfm")
+    support = cohort_support_from(customers, settings)
+    tables = {
+        "order_lines": _money(shop.lines),
+        "order_level_audit": _money(shop.orders),
+        "category_mapping": category_mapping(spark, root),
+        "population_coverage": population_coverage_from(customers),
+        "segment_summary": segment_summary_from(customers.filter("primary_eligible")),
+        "channel_segment_shares": cohorts.channel_segment_shares(customers),
+        "category_summary": category_summary_from(customers, shop, read_table(spark, root, "web_products")),
+        "cohort_support": support,
+        "cohort_weights": cohorts.cohort_weights(support, _listed(settings)),
+    }
+    figures |= write_tables(tables, folder, measure=_measured())
+    labels = spark.read.parquet(f"{folder}/category_mapping").agg(F.count_distinct("category_normalized")).first()[0]
+    return customers, figures | {"category_mapping": {"labels": labels}}
+
+
+def compare_totals(figures: dict[str, dict[str, object]], settings: RfmSettings = DEFAULT_SETTINGS) -> list[tuple[str, float, float, bool]]:
+    """Each summary's total beside that of the rows it summarises: (check, actual, expected, passed).
+
+    Counts must be equal; money and weights may differ by rounding.
+    """
+    buyers = figures["customer_rfm"]
+    counts = {
+        "population": (figures["population_coverage"]["customers"], buyers["accounts"]),
+        "segment_orders": (figures["segment_summary"]["orders"], buyers["orders"]),
+        "channel_buyers": (figures["channel_segment_shares"]["buyers"], buyers["scored"]),
+        "categories": (figures["category_mapping"]["labels"], settings.categories),
+    }
+    amounts = {
+        "segment_value": (figures["segment_summary"]["value"], buyers["value"]),
+        "channel_value": (figures["channel_segment_shares"]["value"], buyers["value"]),
+        "category_value": (figures["category_summary"]["value"], buyers["value"]),
+        "line_value": (figures["order_lines"]["value"], figures["order_level_audit"]["value"]),
+        "annual_weights": (figures["cohort_weights"]["annual"], 1.0),
+    }
+    rows = [(name, float(a), float(b), a == b) for name, (a, b) in counts.items()]
+    return rows + [(name, float(a), float(b), within(a, b)) for name, (a, b) in amounts.items()]
+
+
+def rfm_totals_reconciliation(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Whether the study's summaries add up to its buyers, orders and lines: one row per pair of totals.
+
+    A difference is reported and stops nothing.
+    """
+    folder = output or job_folder(spark, JOB, root)
+    _, figures = write_checked_tables(spark, root, folder, price_shop(spark, root))
+    return spark.createDataFrame(compare_totals(figures), "check string, actual double, expected double, passed boolean")
+
+
 def validation_ledger(
-    spark: SparkSession, root: str, customers: DataFrame, expected: dict[str, int] | None = None
+    spark: SparkSession,
+    root: str,
+    customers: DataFrame,
+    shop: Shop,
+    figures: dict[str, dict[str, object]],
+    settings: RfmSettings = DEFAULT_SETTINGS,
+    expected: dict[str, int] | None = None,
 ) -> DataFrame:
     """Named checks of one run: keys, foreign keys, line rules, reconciliations, scores.
 
-    Each group of checks is one aggregate; only the scalar results reach the driver.
+    Most figures were taken while the tables were written; only scalars reach the driver.
     ``expected`` maps count names (accounts, buyers, scored, orders) to expected values.
     """
-    checks: list[tuple[str, bool, str]] = []
-    orders_raw = read_table(spark, root, "web_orders")
-    dup = quality.surplus_copies(orders_raw).first()
-    checks.append(("Exact duplicate orders removed", True, f"{dup['surplus']} surplus copies"))
-    conflicts = conflicting_orders(spark, root).count()
-    checks.append(("Order ids unique after de-duplication", conflicts == 0, f"{conflicts} conflicting rows"))
-    for table, key in (("web_accounts", "customer_id"), ("web_products", "product_id")):
-        rep = read_table(spark, root, table).groupBy(key).count().filter("count > 1").count()
-        checks.append((f"{table} {key} unique", rep == 0, f"{rep} repeated ids"))
+    orders, lines, buyers = figures["order_level_audit"]["orders"], figures["order_lines"], figures["customer_rfm"]
+    copies = quality.surplus_copies(read_table(spark, root, "web_orders")).first()
+    left = copies["rows"] - copies["surplus"]
+    checks = [("Exact duplicate orders removed", orders == left, f"{copies['surplus']} surplus copies, {orders} of {left} orders kept")]
+    for name, table, key in (
+        ("Order ids unique after de-duplication", shop.orders, "order_id"),
+        ("web_accounts customer_id unique", read_table(spark, root, "web_accounts"), "customer_id"),
+        ("web_products product_id unique", read_table(spark, root, "web_products"), "product_id"),
+    ):
+        repeated = repeated_keys(table, [key]).count()
+        checks.append((name, repeated == 0, f"{repeated} repeated ids"))
     for r in foreign_key_orphans(spark, root).collect():
         checks.append((f"Foreign key {r['relation']}", bool(r["passed"]), f"{r['orphan_rows']} orphan rows"))
-    lines = priced_lines(spark, root)
-    lr = lines.agg(
-        F.count_if(~F.coalesce((F.col("quantity") > 0) & (F.col("discount_amount") >= 0), F.lit(False))).alias("bad"),
-        F.count_if(F.col("net_line") < 0).alias("neg"),
-        F.count_if(F.col("estimated_unit_price").isNull()).alias("unestimable"),
-        F.count_if(F.col("price_estimated")).alias("estimated"),
-    ).first()
-    checks.append(("Valid line quantities and discounts", lr["bad"] == 0, f"{lr['bad']} invalid lines"))
-    checks.append(("No negative priced net lines", lr["neg"] == 0, f"{lr['neg']} negative lines"))
-    checks.append(("Every missing price estimable", lr["unestimable"] == 0, f"{lr['unestimable']} of {lr['estimated']} lines"))
-    c = customers.agg(
-        F.count(F.lit(1)).alias("accounts"),
-        F.count_if("has_qualifying_purchase").alias("buyers"),
-        F.count_if("primary_eligible").alias("scored"),
-        F.coalesce(F.sum(F.when(F.col("primary_eligible"), F.col("monetary"))), F.lit(0.0)).alias("value"),
-        F.count_if(F.col("primary_eligible") & ~F.coalesce(F.col("complete_price"), F.lit(False))).alias("scored_incomplete"),
-        F.count_if((F.col("eligibility") == rfm.INCOMPLETE) & F.col("monetary").isNotNull()).alias("incomplete_valued"),
-        F.coalesce(F.sum("frequency"), F.lit(0)).alias("orders"),
-    ).first()
-    checks.append(("Scored buyers fully priced", c["scored_incomplete"] == 0, f"{c['scored_incomplete']} buyers"))
-    checks.append(("Incomplete buyers have no monetary", c["incomplete_valued"] == 0, f"{c['incomplete_valued']} buyers"))
-    seg = segment_summary_from(customers.filter("primary_eligible")).agg(
-        F.coalesce(F.sum("customers"), F.lit(0)).alias("n"), F.coalesce(F.sum("merchandise"), F.lit(0.0)).alias("v")
-    ).first()
-    checks.append(("Segment customers reconcile", seg["n"] == c["scored"], f"{seg['n']} vs {c['scored']}"))
-    checks.append(("Segment value reconciles", abs(seg["v"] - c["value"]) <= 1e-8 + 1e-5 * abs(c["value"]), f"{seg['v']} vs {c['value']}"))
-    cov = population_coverage_from(customers).agg(F.sum("customers").alias("n")).first()
-    checks.append(("Population coverage reconciles", cov["n"] == c["accounts"], f"{cov['n']} vs {c['accounts']}"))
-    cat = category_summary_from(spark, root, customers).agg(F.coalesce(F.sum("merchandise"), F.lit(0.0)).alias("v")).first()
-    checks.append(("Category value reconciles", abs(cat["v"] - c["value"]) <= 1e-8 + 1e-5 * abs(c["value"]), f"{cat['v']} vs {c['value']}"))
+    checks.append(("Valid line quantities and discounts", lines["invalid"] == 0, f"{lines['invalid']} invalid lines"))
+    checks.append(("No negative priced net lines", lines["negative"] == 0, f"{lines['negative']} negative lines"))
+    checks.append(("Every missing price estimable", lines["inestimable"] == 0, f"{lines['inestimable']} of {lines['estimated']} lines"))
     primary = customers.filter("primary_eligible")
-    for label, col in (("R", "recency"), ("F", "frequency"), ("M", "monetary")):
-        worst = primary.groupBy(col).agg(F.count_distinct(label).alias("k")).agg(F.max("k")).first()[0]
-        checks.append((f"Equal {label} values get equal scores", (worst or 1) == 1, f"max {worst or 0} scores per value"))
-    for name, value in (expected or {}).items():
-        checks.append((f"Expected {name}", c[name] == value, f"{c[name]} vs {value}"))
+    unpriced = shop.orders.filter("qualifying and not complete_price").join(primary.select("customer_id"), "customer_id", "left_semi").count()
+    checks.append(("Scored buyers fully priced", unpriced == 0, f"{unpriced} qualifying orders without a full price"))
+    checks.append(("Incomplete buyers have no monetary", buyers["incomplete_valued"] == 0, f"{buyers['incomplete_valued']} buyers"))
+    checks += [(f"Totals agree: {name}", passed, f"{a} vs {b}") for name, a, b, passed in compare_totals(figures, settings)]
+    scores = primary.select(
+        F.inline(F.array(*[
+            F.struct(F.lit(label).alias("metric"), F.col(c).cast("double").alias("value"), F.col(label).alias("score"))
+            for label, c in (("R", "recency"), ("F", "frequency"), ("M", "monetary"))
+        ]))
+    )
+    split = scores.groupBy("metric", "value").agg((F.min("score") != F.max("score")).alias("split")).filter("split")
+    uneven = {r["metric"]: r["count"] for r in split.groupBy("metric").count().collect()}
+    checks += [(f"Equal {m} values get equal scores", m not in uneven, f"{uneven.get(m, 0)} values with several scores") for m in "RFM"]
+    checks += [(f"Expected {name}", buyers[name] == value, f"{buyers[name]} vs {value}") for name, value in (expected or {}).items()]
     return spark.createDataFrame(checks, LEDGER_SCHEMA)
 
 
-def rfm_validation_checks(spark: SparkSession, root: str) -> DataFrame:
+def rfm_validation_checks(spark: SparkSession, root: str, output: str | None = None, expected: dict[str, int] | None = None) -> DataFrame:
     """The RFM run's ledger of named checks."""
-    return validation_ledger(spark, root, scored_customers(spark, root))
+    shop = price_shop(spark, root)
+    customers, figures = write_checked_tables(spark, root, output or job_folder(spark, JOB, root), shop)
+    return validation_ledger(spark, root, customers, shop, figures, expected=expected)
 
 
 def metadata_record(customers: DataFrame, bounds_table: DataFrame, support: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -876,29 +998,30 @@ def metadata_record(customers: DataFrame, bounds_table: DataFrame, support: Data
 
 
 def run_metadata(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
-    """The run's metadata record, written as JSON."""
+    """The run's metadata record, written as JSON and read back."""
     folder = output or job_folder(spark, JOB, root)
-    customers = scored_customers(spark, root)
-    bounds = rfm.boundaries_table(rfm.score_boundaries(rfm.primary_population(customers)))
-    meta = metadata_record(customers, bounds, cohort_support_from(customers), validation_ledger(spark, root, customers))
-    meta.write.mode("overwrite").json(f"{folder}/analysis_metadata")
-    return meta
-
-
-AUDIT_TABLES = ("customers_rfm", "orders_audit", "lines_audit", "products", "segment_summary", "channel_comparison")
-
-
-def write_audit_tables(spark: SparkSession, root: str, customers: DataFrame, folder: str) -> DataFrame:
-    """Replace the six queryable audit tables and register them as temporary views."""
-    tables = {
-        "customers_rfm": customers,
-        "orders_audit": order_level_audit(spark, root),
-        "lines_audit": _money(priced_lines(spark, root)),
-        "products": category_mapping(spark, root),
-        "segment_summary": segment_summary_from(customers.filter("primary_eligible")),
-        "channel_comparison": cohorts.channel_segment_shares(customers),
-    }
-    write_tables(tables, folder)
+    shop = price_shop(spark, root)
+    customers, figures = write_checked_tables(spark, root, folder, shop)
+    bounds, support = (spark.read.parquet(f"{folder}/{n}") for n in ("scoring_boundaries", "cohort_support"))
+    meta = metadata_record(customers, bounds, support, validation_ledger(spark, root, customers, shop, figures))
+    meta.write.mode("overwrite").option("ignoreNullFields", "false").json(f"{folder}/analysis_metadata")
+    return spark.read.schema(meta.schema).json(f"{folder}/analysis_metadata")
+
+
+#: The queryable audit tables and the tables of a run that they are copies of.
+AUDIT_TABLES = {
+    "customers_rfm": "customer_rfm",
+    "orders_audit": "order_level_audit",
+    "lines_audit": "order_lines",
+    "products": "category_mapping",
+    "segment_summary": "segment_summary",
+    "channel_comparison": "channel_segment_shares",
+}
+
+
+def write_audit_tables(spark: SparkSession, written: str, folder: str) -> DataFrame:
+    """Replace the six queryable audit tables by a run's tables and register them as temporary views."""
+    write_tables({name: spark.read.parquet(f"{written}/{source}") for name, source in AUDIT_TABLES.items()}, folder)
     for name in AUDIT_TABLES:
         spark.read.parquet(f"{folder}/{name}").createOrReplaceTempView(name)
     return read_back_counts(spark, folder, list(AUDIT_TABLES))
@@ -906,6 +1029,6 @@ def write_audit_tables(spark: SparkSession, root: str, customers: DataFrame, fol
 
 def audit_tables_write(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Write the six audit tables (replacing earlier ones); rows read back per table."""
-    folder = output or f"{job_folder(spark, JOB, root)}/audit"
-    return write_audit_tables(spark, root, scored_customers(spark, root), folder)
-
+    folder = job_folder(spark, JOB, root)
+    write_checked_tables(spark, root, folder, price_shop(spark, root))
+    return write_audit_tables(spark, folder, output or f"{folder}/audit")

@@ -6,7 +6,7 @@ import hashlib
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.sources.storage import shared_folder
@@ -56,24 +56,36 @@ def write_tables(
     folder: str,
     parallel: int = DEFAULT_PARALLEL_WRITES,
     partition_by: dict[str, list[str]] | None = None,
-) -> None:
+    measure: dict[str, dict[str, Column]] | None = None,
+) -> dict[str, dict[str, object]]:
     """Write each table as Parquet under ``folder/<name>``, replacing earlier versions.
 
     A table may be given as a callable that builds it (for tables whose construction
     runs a Spark action); it is called inside its writer thread.
+
+    ``measure`` names aggregates to take of a table.  They are observed while its rows are
+    written, so they need no further scan, and returned per table.  Each task that writes
+    counts once, however often it is retried.
     """
-    partition_by = partition_by or {}
+    partition_by, measure = partition_by or {}, measure or {}
+    figures: dict[str, dict[str, object]] = {}
 
     def task(name: str, source: TableSource) -> Callable[[], None]:
         def run() -> None:
-            writer = _resolve(source).write.mode("overwrite")
+            table, seen = _resolve(source), Observation()
+            if name in measure:
+                table = table.observe(seen, *[c.alias(n) for n, c in measure[name].items()])
+            writer = table.write.mode("overwrite")
             if name in partition_by:
                 writer = writer.partitionBy(*partition_by[name])
             writer.parquet(f"{folder}/{name}")
+            if name in measure:
+                figures[name] = seen.get
 
         return run
 
     _run_all([task(n, s) for n, s in tables.items()], parallel)
+    return figures
 
 
 def write_csv_tables(tables: dict[str, TableSource], folder: str, parallel: int = DEFAULT_PARALLEL_WRITES) -> None:
