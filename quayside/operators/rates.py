@@ -5,6 +5,9 @@ partition and a final one after the shuffle, so only one row per group and task
 crosses the network.  Totals that a row is compared with (overall rate, share of all
 late orders) come from a window over the *aggregated* rows, which are bounded by the
 number of groups, never from a second scan of the orders.
+
+All functions but ``order_cube`` take either orders or the cells of the cube, which stand
+for many equal orders each and give the same results.
 """
 
 from __future__ import annotations
@@ -31,11 +34,58 @@ RATE_COLUMNS = (
 )
 
 
-def count_rates(population: str = "eligible", outcome: str = "is_late") -> list[Column]:
-    """Aggregates of eligible and late orders (rows are unique orders)."""
+#: What the orders of one cell of the cube have in common.
+CUBE_COLUMNS = (
+    "order_month",
+    "order_year",
+    "market",
+    "region",
+    "shipping_mode",
+    "delivery_status",
+    "order_status",
+    "actual_days",
+    "scheduled_days",
+    "duration_gap_days",
+    "eligible",
+    "is_late",
+    "is_canceled",
+    "complete_closed",
+    "sensitivity_eligible",
+    "sensitivity_late",
+)
+
+
+def order_cube(orders: DataFrame) -> DataFrame:
+    """Orders counted by month, place, mode, statuses and days, with the first and last dates of each cell.
+
+    The number of cells is bounded by these dimensions, not by the orders.
+    """
+    return orders.groupBy(*CUBE_COLUMNS).agg(
+        F.count(F.lit(1)).alias("order_count"),
+        F.min("order_date").alias("order_date"),
+        F.max("order_date").alias("last_order_date"),
+        F.max("shipping_date").alias("shipping_date"),
+    )
+
+
+def count_orders(orders: DataFrame, condition: Column | str | None = None) -> Column:
+    """Aggregate: the number of orders that meet ``condition``."""
+    condition = F.col(condition) if isinstance(condition, str) else condition
+    if "order_count" in orders.columns:
+        n = F.col("order_count") if condition is None else F.when(condition, F.col("order_count"))
+        return F.coalesce(F.sum(n), F.lit(0)).cast("bigint")
+    return F.count(F.lit(1)) if condition is None else F.count_if(condition)
+
+
+def _last_order(orders: DataFrame) -> Column:
+    return F.max("last_order_date" if "last_order_date" in orders.columns else "order_date")
+
+
+def count_rates(orders: DataFrame, population: str = "eligible", outcome: str = "is_late") -> list[Column]:
+    """Aggregates of eligible and late orders."""
     return [
-        F.count_if(F.col(population)).alias("eligible_orders"),
-        F.count_if(F.col(population) & F.col(outcome)).alias("late_orders"),
+        count_orders(orders, population).alias("eligible_orders"),
+        count_orders(orders, F.col(population) & F.col(outcome)).alias("late_orders"),
     ]
 
 
@@ -82,7 +132,7 @@ def late_rate_by(
     min_volume: int = MIN_VOLUME,
 ) -> DataFrame:
     """Rate summary of one grouping; null group values are kept as groups."""
-    agg = orders.filter(F.col(population)).groupBy(*by).agg(*count_rates(population, outcome))
+    agg = orders.filter(F.col(population)).groupBy(*by).agg(*count_rates(orders, population, outcome))
     return summarize_rates(agg, (), min_volume).select(*by, *RATE_COLUMNS)
 
 
@@ -110,7 +160,7 @@ def grouped_rate_summaries(
     agg = (
         orders.filter(F.col(population))
         .groupingSets(sets, *dimensions)
-        .agg(*count_rates(population, outcome), name.alias("grouping"))
+        .agg(*count_rates(orders, population, outcome), name.alias("grouping"))
     )
     return summarize_rates(agg, ["grouping"], min_volume).select("grouping", *dimensions, *RATE_COLUMNS)
 
@@ -158,15 +208,16 @@ def gap_statistics(orders: DataFrame, by: Sequence[str] = ("shipping_mode",)) ->
     """
     gap = F.col("duration_gap_days")
     late = F.col("is_late")
+    each = F.col("order_count") if "order_count" in orders.columns else F.lit(1)
     agg = (
         orders.filter("eligible")
         .groupBy(*by)
         .agg(
-            *count_rates(),
-            F.percentile(gap, [0.25, 0.5, 0.75]).alias("_q"),
-            F.avg(gap).alias("mean_gap_days"),
-            F.median(F.when(late, gap)).alias("late_median_gap_days"),
-            F.count_if(late & (gap > 0)).alias("late_orders_positive_gap"),
+            *count_rates(orders),
+            F.percentile(gap, [0.25, 0.5, 0.75], each).alias("_q"),
+            ratio(F.sum(gap * each), F.sum(F.when(gap.isNotNull(), each))).alias("mean_gap_days"),
+            F.percentile(F.when(late, gap), 0.5, each).alias("late_median_gap_days"),
+            count_orders(orders, late & (gap > 0)).alias("late_orders_positive_gap"),
         )
     )
     out = summarize_rates(agg)
@@ -185,7 +236,7 @@ def gap_statistics(orders: DataFrame, by: Sequence[str] = ("shipping_mode",)) ->
 
 def gap_distribution(orders: DataFrame) -> DataFrame:
     """Eligible and late orders per mode and day gap, with each gap's share of its mode."""
-    agg = orders.filter("eligible").groupBy("shipping_mode", "duration_gap_days").agg(*count_rates())
+    agg = orders.filter("eligible").groupBy("shipping_mode", "duration_gap_days").agg(*count_rates(orders))
     mode_total = F.sum("eligible_orders").over(Window.partitionBy("shipping_mode"))
     return agg.select(
         "shipping_mode",
@@ -198,7 +249,7 @@ def gap_distribution(orders: DataFrame) -> DataFrame:
 
 def period_rates(orders: DataFrame, by: Sequence[str], volume_flag: bool = True) -> DataFrame:
     """Counts, rate and interval per period (and optional group) of eligible orders."""
-    agg = orders.filter("eligible").groupBy(*by).agg(*count_rates())
+    agg = orders.filter("eligible").groupBy(*by).agg(*count_rates(orders))
     out = with_rate(agg)
     cols = [*by, "eligible_orders", "late_orders", "late_rate", "late_rate_ci_low", "late_rate_ci_high"]
     if volume_flag:
@@ -220,18 +271,18 @@ def market_monthly_rates(orders: DataFrame) -> DataFrame:
 
 def cross_rates(orders: DataFrame, a: str, b: str) -> DataFrame:
     """Plain late rate per observed (a, b) pair of eligible orders."""
-    agg = orders.filter("eligible").groupBy(a, b).agg(*count_rates())
+    agg = orders.filter("eligible").groupBy(a, b).agg(*count_rates(orders))
     return agg.select(a, b, "late_orders", "eligible_orders", ratio("late_orders", "eligible_orders").alias("late_rate"))
 
 
 def status_mix(orders: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Orders per delivery status and order status, canceled included."""
-    return orders.groupBy(*by, "delivery_status", "order_status").agg(F.count(F.lit(1)).alias("orders"))
+    return orders.groupBy(*by, "delivery_status", "order_status").agg(count_orders(orders).alias("orders"))
 
 
 def mode_mix(orders: DataFrame) -> DataFrame:
     """Each mode's share of a month's eligible orders."""
-    agg = orders.filter("eligible").groupBy("order_month", "shipping_mode").agg(F.count(F.lit(1)).alias("eligible_orders"))
+    agg = orders.filter("eligible").groupBy("order_month", "shipping_mode").agg(count_orders(orders).alias("eligible_orders"))
     month_total = F.sum("eligible_orders").over(Window.partitionBy("order_month"))
     return agg.select("order_month", "shipping_mode", "eligible_orders", ratio(F.col("eligible_orders"), month_total).alias("mode_share"))
 
@@ -251,7 +302,7 @@ def mode_mix_wide(orders: DataFrame) -> DataFrame:
     The pivot values are listed, so Spark needs no extra job to discover them.
     """
     labels = [label for label, _ in MODE_COLUMNS]
-    wide = orders.filter("eligible").groupBy("order_month").pivot("shipping_mode", labels).count()
+    wide = orders.filter("eligible").groupBy("order_month").pivot("shipping_mode", labels).agg(count_orders(orders))
     return wide.select(
         "order_month",
         *[F.coalesce(F.col(f"`{label}`"), F.lit(0)).cast("bigint").alias(name) for label, name in MODE_COLUMNS],
@@ -261,13 +312,13 @@ def mode_mix_wide(orders: DataFrame) -> DataFrame:
 def period_coverage(orders: DataFrame) -> DataFrame:
     """Per month: order counts by population, other-status share and time span."""
     agg = orders.groupBy("order_month").agg(
-        F.count(F.lit(1)).alias("total_orders"),
-        F.count_if("eligible").alias("eligible_orders"),
-        F.count_if(F.col("eligible") & F.col("is_late")).alias("late_orders"),
-        F.count_if("is_canceled").alias("canceled_orders"),
-        F.count_if("complete_closed").alias("complete_closed_orders"),
+        count_orders(orders).alias("total_orders"),
+        count_orders(orders, "eligible").alias("eligible_orders"),
+        count_orders(orders, F.col("eligible") & F.col("is_late")).alias("late_orders"),
+        count_orders(orders, "is_canceled").alias("canceled_orders"),
+        count_orders(orders, "complete_closed").alias("complete_closed_orders"),
         F.min("order_date").alias("first_order"),
-        F.max("order_date").alias("last_order"),
+        _last_order(orders).alias("last_order"),
         F.max("shipping_date").alias("last_shipment"),
     )
     other = F.col("total_orders") - F.col("complete_closed_orders")
@@ -289,15 +340,15 @@ def period_coverage(orders: DataFrame) -> DataFrame:
 def shipping_kpis(orders: DataFrame) -> DataFrame:
     """One-row headline: order counts by population, rates with interval, date span."""
     agg = orders.agg(
-        F.count(F.lit(1)).alias("total_orders"),
-        F.count_if("eligible").alias("eligible_orders"),
-        F.count_if(F.col("eligible") & F.col("is_late")).alias("late_orders"),
-        F.count_if("is_canceled").alias("canceled_orders"),
-        F.count_if("complete_closed").alias("complete_closed_orders"),
-        F.count_if("sensitivity_eligible").alias("sensitivity_eligible_orders"),
-        F.count_if("sensitivity_late").alias("sensitivity_late_orders"),
+        count_orders(orders).alias("total_orders"),
+        count_orders(orders, "eligible").alias("eligible_orders"),
+        count_orders(orders, F.col("eligible") & F.col("is_late")).alias("late_orders"),
+        count_orders(orders, "is_canceled").alias("canceled_orders"),
+        count_orders(orders, "complete_closed").alias("complete_closed_orders"),
+        count_orders(orders, "sensitivity_eligible").alias("sensitivity_eligible_orders"),
+        count_orders(orders, "sensitivity_late").alias("sensitivity_late_orders"),
         F.min("order_date").alias("first_order_date"),
-        F.max("order_date").alias("last_order_date"),
+        _last_order(orders).alias("last_order_date"),
     )
     low, high = rate_interval(F.col("late_orders"), F.col("eligible_orders"))
     return agg.select(
@@ -320,13 +371,13 @@ def shipping_kpis(orders: DataFrame) -> DataFrame:
 def selection_kpis(selected: DataFrame) -> DataFrame:
     """Headline figures of an interactive selection; an empty one gives zero counts."""
     return selected.agg(
-        F.count(F.lit(1)).alias("total_orders"),
-        F.count_if("eligible").alias("eligible_orders"),
-        F.count_if(F.col("eligible") & F.col("is_late")).alias("late_orders"),
-        F.count_if("is_canceled").alias("canceled_orders"),
-        ratio(F.count_if(F.col("eligible") & F.col("is_late")), F.count_if("eligible")).alias("late_rate"),
+        count_orders(selected).alias("total_orders"),
+        count_orders(selected, "eligible").alias("eligible_orders"),
+        count_orders(selected, F.col("eligible") & F.col("is_late")).alias("late_orders"),
+        count_orders(selected, "is_canceled").alias("canceled_orders"),
+        ratio(count_orders(selected, F.col("eligible") & F.col("is_late")), count_orders(selected, "eligible")).alias("late_rate"),
         F.min("order_date").alias("first_order_date"),
-        F.max("order_date").alias("last_order_date"),
+        _last_order(selected).alias("last_order_date"),
     )
 
 
@@ -341,7 +392,7 @@ def filtered_rates(selected: DataFrame, dimension: str) -> DataFrame:
     agg = (
         selected.filter("eligible")
         .groupBy(F.col(dimension).cast("string").alias("dimension_value"))
-        .agg(*count_rates())
+        .agg(*count_rates(selected))
     )
     w = Window.partitionBy()
     total_late = F.sum("late_orders").over(w)
@@ -374,7 +425,7 @@ def standardized_rates(
     cells = (
         orders.filter("eligible")
         .groupingSets(sets, *dims)
-        .agg(*count_rates(), *[F.grouping(g).alias(f"_g_{g}") for g in groupings])
+        .agg(*count_rates(orders), *[F.grouping(g).alias(f"_g_{g}") for g in groupings])
     )
     is_weight_row = F.lit(True)
     for g in groupings:
@@ -425,10 +476,10 @@ def population_robustness(orders: DataFrame) -> DataFrame:
     canceled included) is a window maximum over those few rows.
     """
     monthly = orders.groupBy("order_month").agg(
-        F.count_if("eligible").alias("e"),
-        F.count_if(F.col("eligible") & F.col("is_late")).alias("l"),
-        F.count_if("sensitivity_eligible").alias("se"),
-        F.count_if(F.col("sensitivity_eligible") & F.col("is_late")).alias("sl"),
+        count_orders(orders, "eligible").alias("e"),
+        count_orders(orders, F.col("eligible") & F.col("is_late")).alias("l"),
+        count_orders(orders, "sensitivity_eligible").alias("se"),
+        count_orders(orders, F.col("sensitivity_eligible") & F.col("is_late")).alias("sl"),
     )
     final = F.max("order_month").over(Window.partitionBy())
     not_final = F.coalesce(F.col("order_month") != final, F.lit(False))
@@ -467,7 +518,7 @@ def rate_extremes(orders: DataFrame) -> DataFrame:
     dims = ("market", "region", "shipping_mode", "order_quarter")
     labelled = orders.filter("eligible").withColumn("order_quarter", quarter_label("order_date"))
     agg = labelled.groupingSets([[d] for d in dims], *dims).agg(
-        *count_rates(), *[F.grouping(d).alias(f"_g_{d}") for d in dims]
+        *count_rates(orders), *[F.grouping(d).alias(f"_g_{d}") for d in dims]
     )
     dimension = F.lit(None).cast("string")
     value = F.lit(None).cast("string")
@@ -489,3 +540,67 @@ def rate_extremes(orders: DataFrame) -> DataFrame:
     lowest = ranked.filter(F.col("_last") == 1).withColumn("extreme", F.lit("lowest"))
     cols = ["dimension", "extreme", "group_value", "late_rate", "eligible_orders"]
     return highest.select(*cols).unionByName(lowest.select(*cols))
+
+
+def category_rates(items: DataFrame, eligible_statuses: Sequence[str], late_status: str, min_volume: int = MIN_VOLUME) -> DataFrame:
+    """Late rate per product category; an order counts once in each category it has items of.
+
+    ``items`` is the clean item table.  One shuffle gives each order its categories.  A row
+    that stands for all categories travels with them, so that the overall figures count
+    each order once without a second scan.
+    """
+    category = F.struct("product_category_id", "product_category", F.lit(False).alias("_all"))
+    orders = items.groupBy("order_id").agg(F.min("delivery_status").alias("_status"), F.collect_set(category).alias("_categories"))
+    orders = orders.filter(F.col("_status").isin(*eligible_statuses))
+    everything = F.array(F.struct(F.lit(None).alias("product_category_id"), F.lit(None).alias("product_category"), F.lit(True).alias("_all")))
+    counted = orders.select(
+        (F.col("_status") == late_status).alias("_late"),
+        (F.size("_categories") > 1).alias("_shared"),
+        F.inline(F.concat("_categories", everything)),
+    ).groupBy("_all", "product_category_id", "product_category")
+    rates = with_rate(counted.agg(
+        F.count(F.lit(1)).alias("eligible_orders"), F.count_if("_shared").alias("shared_orders"), F.count_if("_late").alias("late_orders")
+    ))
+    few = Window.partitionBy()
+    all_late, all_orders = (F.max(F.when(F.col("_all"), F.col(c))).over(few) for c in ("late_orders", "eligible_orders"))
+    compared = rates.withColumn("late_order_share", ratio(F.col("late_orders"), all_late)).withColumn(
+        "pp_vs_filtered_overall", (F.col("late_rate") - ratio(all_late, all_orders)) * 100.0
+    )
+    return compared.filter(~F.col("_all")).select(
+        "product_category_id", "product_category", "eligible_orders", "shared_orders", *RATE_COLUMNS[1:-1],
+        (F.col("eligible_orders") < min_volume).alias("low_volume"),
+    )
+
+
+def change_effects(orders: DataFrame, by: Sequence[str] = ("market", "shipping_mode")) -> DataFrame:
+    """What moved the late rate from one calendar year to the next, in percentage points per group.
+
+    A group seen in both years has a rate effect (it became more or less reliable) and a
+    mix effect (its share of orders changed); a group seen in one of them has a coverage
+    effect.  The effects of a year add up to the change of its overall rate.
+    """
+    yearly = orders.filter("eligible").groupBy("order_year", *by).agg(*count_rates(orders))
+    sides = [yearly.withColumn("_side", F.lit(1)), yearly.withColumn("_side", F.lit(0)).withColumn("order_year", F.col("order_year") + 1)]
+    counts = [
+        F.coalesce(F.sum(F.when(F.col("_side") == side, F.col(c))), F.lit(0)).alias(f"{name}{side}")
+        for side in (0, 1)
+        for name, c in (("n", "eligible_orders"), ("k", "late_orders"))
+    ]
+    pairs = sides[0].unionByName(sides[1]).groupBy("order_year", *by).agg(*counts)
+    year = Window.partitionBy("order_year")
+    for c in ("n0", "k0", "n1", "k1"):
+        pairs = pairs.withColumn(f"all_{c}", F.sum(c).over(year))
+    pairs = pairs.filter("all_n0 > 0 and all_n1 > 0")
+    s0, s1, r0, r1 = ratio("n0", "all_n0"), ratio("n1", "all_n1"), ratio("k0", "n0"), ratio("k1", "n1")
+    mean = (ratio("all_k0", "all_n0") + ratio("all_k1", "all_n1")) / 2
+    both = (F.col("n0") > 0) & (F.col("n1") > 0)
+    coverage = F.when(both, 0.0).when(F.col("n1") > 0, s1 * (r1 - mean)).otherwise(-s0 * (r0 - mean))
+    return pairs.select(
+        "order_year",
+        *by,
+        F.col("n0").alias("previous_orders"),
+        F.col("n1").alias("orders"),
+        (F.when(both, (s0 + s1) / 2 * (r1 - r0)).otherwise(0.0) * 100).alias("rate_effect_pp"),
+        (F.when(both, (s1 - s0) * ((r0 + r1) / 2 - mean)).otherwise(0.0) * 100).alias("mix_effect_pp"),
+        (coverage * 100).alias("coverage_effect_pp"),
+    )

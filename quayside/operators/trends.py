@@ -19,7 +19,7 @@ from quayside.operators.rates import MIN_VOLUME, count_rates
 
 def monthly_counts(orders: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Eligible and late orders per observed (group, month)."""
-    return orders.filter("eligible").groupBy(*by, "order_month").agg(*count_rates())
+    return orders.filter("eligible").groupBy(*by, "order_month").agg(*count_rates(orders))
 
 
 def observed_trend(orders: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from quayside.operators import quality, rates, trends
 from quayside.operators.shipping import (
+    ELIGIBLE_STATUSES,
     LATE_STATUS,
     ORDER_COLUMNS,
     ORDER_FIELDS,
@@ -45,6 +46,10 @@ class ExtractGateError(ValueError):
     """The shipping extract failed a gate; nothing was written."""
 
 
+class TotalsError(ValueError):
+    """A written table does not add up to the orders it comes from."""
+
+
 def raw_lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, TABLE)
 
@@ -152,6 +157,16 @@ def mode_by_year_rates(spark: SparkSession, root: str) -> DataFrame:
     return rates.cross_rates(load_orders(spark, root), "order_year", "shipping_mode")
 
 
+def late_rate_change_effects(spark: SparkSession, root: str) -> DataFrame:
+    """What moved each year's late rate: reliability, service mix, or markets that appear or vanish."""
+    return rates.change_effects(load_orders(spark, root))
+
+
+def late_rate_by_product_category(spark: SparkSession, root: str) -> DataFrame:
+    """Late rate per product category, an order counting in every category it has items of."""
+    return rates.category_rates(clean_item_table(raw_lines(spark, root)), ELIGIBLE_STATUSES, LATE_STATUS)
+
+
 def status_mix(spark: SparkSession, root: str) -> DataFrame:
     """Orders per delivery status and order status."""
     return rates.status_mix(load_orders(spark, root))
@@ -217,7 +232,8 @@ def _selection(
     orders: DataFrame | None = None,
 ) -> DataFrame:
     """Selected orders; ``orders`` may be a reloaded, cached order table (see
-    ``curated_orders_reload``), whose month partitions a month range prunes."""
+    ``curated_orders_reload``), whose month partitions a month range prunes, or the much
+    smaller ``order_cube`` that the batch run writes."""
     source = orders if orders is not None else load_orders(spark, root)
     return filter_orders(source, markets, regions, modes, statuses, years, month_range)
 
@@ -554,40 +570,84 @@ def validate_extract(spark: SparkSession, root: str) -> DataFrame:
     return grain
 
 
+#: The written tables whose totals must equal those of the orders, by what they are split by.
+RATE_TABLES = {
+    "market": "late_rate_by_market",
+    "region": "late_rate_by_region",
+    "shipping_mode": "late_rate_by_shipping_mode",
+    "month": "monthly_late_trend",
+    "quarter": "quarterly_late_rates",
+}
+
+
+def rate_tables(cube: DataFrame) -> dict[str, DataFrame]:
+    """The tables of ``RATE_TABLES``."""
+    return {
+        **{RATE_TABLES[d]: rates.late_rate_by(cube, [d]) for d in ("market", "region", "shipping_mode")},
+        "monthly_late_trend": trends.observed_trend(cube),
+        "quarterly_late_rates": rates.quarterly_rates(cube),
+    }
+
+
+def reconcile_rate_tables(spark: SparkSession, folder: str, orders: DataFrame) -> DataFrame:
+    """Each written rate table's totals beside those counted from the orders themselves."""
+    expected = orders.agg(*[c.alias(f"expected_{n}") for n, c in zip(("eligible_orders", "late_orders"), rates.count_rates(orders), strict=True)])
+    both = [F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in ("eligible_orders", "late_orders")]
+    rows = [spark.read.parquet(f"{folder}/{table}").agg(*both).select(F.lit(name).alias("table_name"), "*") for name, table in RATE_TABLES.items()]
+    written = rows[0]
+    for row in rows[1:]:
+        written = written.unionByName(row)
+    counted = expected.first()
+    compared = written.select("*", *[F.lit(value).cast("bigint").alias(name) for name, value in counted.asDict().items()])
+    return compared.withColumn(
+        "passed", (F.col("eligible_orders") == F.col("expected_eligible_orders")) & (F.col("late_orders") == F.col("expected_late_orders"))
+    )
+
+
+def shipping_totals_reconciliation(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Whether the written late-rate tables add up to the orders they come from: one row per table."""
+    folder = output or job_folder(spark, "shipping", root)
+    orders = load_orders(spark, root).checkpoint(eager=True)
+    write_tables(rate_tables(rates.order_cube(orders)), folder)
+    return reconcile_rate_tables(spark, folder, orders)
+
+
 def shipping_tables(
-    spark: SparkSession, root: str, orders: DataFrame, grain: DataFrame | None = None
+    spark: SparkSession, root: str, orders: DataFrame, grain: DataFrame | None = None, cube: DataFrame | None = None
 ) -> dict[str, DataFrame | Callable[[], DataFrame]]:
     """Every rate, trend and audit table, computed from the given order table.
 
     ``grain`` is the (checkpointed) order grain when the caller has one; otherwise it
-    is recomputed from the extract for the grain audit.  Tables whose construction
+    is recomputed from the extract for the grain audit.  Tables that count orders come from
+    the ``cube`` of the orders, so adding one costs no scan of them.  Tables whose construction
     runs a Spark action are given as callables, built when they are written.
     """
+    cube = cube if cube is not None else rates.order_cube(orders).checkpoint(eager=True)
     raw = raw_lines(spark, root)
     grain = grain if grain is not None else order_grain(clean_items(raw))
     return {
         "orders_clean": orders,
         "items_clean": clean_item_table(raw),
-        "late_rate_by_market": rates.late_rate_by(orders, ["market"]),
-        "late_rate_breakdowns": rates.rate_breakdowns(orders),
-        "sensitivity_late_rates": rates.sensitivity_rates(orders),
-        "mode_gap_statistics": rates.gap_statistics(orders),
-        "gap_distribution": rates.gap_distribution(orders),
-        "monthly_late_trend": trends.observed_trend(orders),
-        "calendar_late_trend": trends.calendar_trend(orders),
-        "quarterly_late_rates": rates.quarterly_rates(orders),
-        "market_monthly_late_rates": rates.market_monthly_rates(orders),
-        "mode_by_year_rates": rates.cross_rates(orders, "order_year", "shipping_mode"),
-        "status_mix": rates.status_mix(orders),
-        "monthly_status_mix": rates.status_mix(orders, ["order_month"]),
-        "monthly_mode_mix": rates.mode_mix(orders),
-        "monthly_coverage": rates.period_coverage(orders),
-        "mode_standardized_rates": rates.standardized_rates(orders),
-        "population_robustness": rates.population_robustness(orders),
-        "comparable_market_runs": trends.comparable_runs(orders),
-        "comparable_run_changes": trends.run_changes(trends.comparable_runs(orders)),
-        "shipping_kpis": rates.shipping_kpis(orders),
-        "rate_extremes": rates.rate_extremes(orders),
+        **rate_tables(cube),
+        "late_rate_change_effects": rates.change_effects(cube),
+        "late_rate_by_product_category": rates.category_rates(clean_item_table(raw), ELIGIBLE_STATUSES, LATE_STATUS),
+        "late_rate_breakdowns": rates.rate_breakdowns(cube),
+        "sensitivity_late_rates": rates.sensitivity_rates(cube),
+        "mode_gap_statistics": rates.gap_statistics(cube),
+        "gap_distribution": rates.gap_distribution(cube),
+        "calendar_late_trend": trends.calendar_trend(cube),
+        "market_monthly_late_rates": rates.market_monthly_rates(cube),
+        "mode_by_year_rates": rates.cross_rates(cube, "order_year", "shipping_mode"),
+        "status_mix": rates.status_mix(cube),
+        "monthly_status_mix": rates.status_mix(cube, ["order_month"]),
+        "monthly_mode_mix": rates.mode_mix(cube),
+        "monthly_coverage": rates.period_coverage(cube),
+        "mode_standardized_rates": rates.standardized_rates(cube),
+        "population_robustness": rates.population_robustness(cube),
+        "comparable_market_runs": trends.comparable_runs(cube),
+        "comparable_run_changes": trends.run_changes(trends.comparable_runs(cube)),
+        "shipping_kpis": rates.shipping_kpis(cube),
+        "rate_extremes": rates.rate_extremes(cube),
         "negative_profit_by_status": quality.negative_profit(
             clean_items(raw.select("delivery_status", "order_profit_per_order"))
         ),
@@ -613,10 +673,10 @@ def shipping_tables(
             ["actual_days", "scheduled_days", "shipment_elapsed_hours", "delivery_status"],
             "orders",
         ),
-        "monthly_mode_mix_wide": rates.mode_mix_wide(orders),
-        "trend_endpoints": trends.trend_endpoints(trends.calendar_trend(orders)),
+        "monthly_mode_mix_wide": rates.mode_mix_wide(cube),
+        "trend_endpoints": trends.trend_endpoints(trends.calendar_trend(cube)),
         "shipping_dimension_values": quality.dimension_values(
-            orders, ["market", "region", "shipping_mode", "order_status", "order_year"]
+            cube, ["market", "region", "shipping_mode", "order_status", "order_year"]
         ),
         "shipping_entity_counts": lambda: shipping_entity_counts(spark, root),
         "source_manifest": lambda: file_manifest(spark, table_path(root, TABLE)),
@@ -628,16 +688,26 @@ def shipping_reliability_run(spark: SparkSession, root: str, output: str | None
 
     Any failed gate raises before anything is written.  Outputs replace earlier ones
     under ``output`` (default: a folder for this input under the shared checkpoint
-    folder).  All aggregates read the written order table, not the raw extract.
+    folder).  The written orders are counted into a cube once, and the rate tables read
+    only that.  At the end the rate tables are read back; ``TotalsError`` is raised, with the
+    check ledger written, if one does not add up to the orders.
     """
     folder = output or job_folder(spark, "shipping", root)
     grain = validate_extract(spark, root)
     orders = derive_order_fields(grain)
     write_tables({"orders_clean": orders}, folder, partition_by={"orders_clean": ["order_month"]})
     written = read_curated_orders(spark, f"{folder}/orders_clean", cache=False)
-    tables = shipping_tables(spark, root, written, grain)
-    tables.pop("orders_clean")
+    write_tables({"order_cube": rates.order_cube(written)}, folder)
+    tables = shipping_tables(spark, root, written, grain, spark.read.parquet(f"{folder}/order_cube"))
+    for name in ("orders_clean", "shipping_validation_checks"):
+        tables.pop(name)
     write_tables(tables, folder)
+    totals = reconcile_rate_tables(spark, folder, written).checkpoint(eager=True)
+    passed = totals.select(F.concat("table_name", F.lit("_totals_match_orders")).alias("check"), F.initcap(F.col("passed").cast("string")).alias("result"))
+    write_tables({"shipping_validation_checks": shipping_validation_checks(spark, root, grain).unionByName(passed)}, folder)
+    wrong = [r.table_name for r in totals.filter("not passed").collect()]
+    if wrong:
+        raise TotalsError(f"late-rate tables that do not add up to the orders: {', '.join(wrong)}")
     return read_curated_orders(spark, f"{folder}/orders_clean", cache=False)
 
 
