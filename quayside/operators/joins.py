@@ -50,3 +50,17 @@ def lookup(df: DataFrame, mapping: DataFrame, key: str) -> DataFrame:
     Adaptive execution broadcasts the mapping when its measured size is small.
     """
     return df.join(mapping, key, "left")
+
+
+def join_to_unique(left: DataFrame, right: DataFrame, on: str, name: str) -> DataFrame:
+    """Left join to a table with one row per key; a repeated key stops the job that runs the plan.
+
+    The check is part of the plan: the right side is grouped by the join key, which the join
+    needs to do anyway, so it takes neither a job nor a shuffle of its own.  ``name`` is what
+    the error calls the table.  Rows without a key match nothing and may repeat.
+    """
+    others = [c for c in right.columns if c != on]
+    grouped = right.filter(F.col(on).isNotNull()).groupBy(on).agg(F.count(F.lit(1)).alias("_n"), F.first(F.struct(*others)).alias("_row"))
+    message = F.concat(F.lit(f"{name} repeats {on} "), F.col(on).cast("string"))
+    checked = grouped.select(on, F.when(F.col("_n") > 1, F.raise_error(message)).otherwise(F.col("_row")).alias("_row"))
+    return left.join(checked, on, "left").select(*left.columns, *[F.col("_row")[c].alias(c) for c in others])

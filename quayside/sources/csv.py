@@ -12,7 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 # Tokens that exports use for a missing value.
 DEFAULT_NULL_TOKENS = ("", "NA", "N/A", "NaN", "nan", "null", "NULL", "None")
@@ -64,24 +64,56 @@ def read_export_csv(
     )
 
 
+#: Stands for a field without text; no export holds this character.
+_MISSING = "\x00"
+
+
+def read_records(spark: SparkSession, path: str | list[str], schema: StructType, encoding: str = "UTF-8", broken: str | None = None) -> DataFrame:
+    """Read headed CSV files with the columns of ``schema`` and, for incomplete records, their text.
+
+    A record with too few or too many fields has its whole text in the column ``broken``,
+    which is null for all others; without such a column it stops the job.  A value that its column's type cannot hold becomes null and
+    spoils nothing else.  Texts come back as written: line breaks, surrounding blanks and
+    empty texts are kept, and only a field without anything is null.  A header that
+    names other columns raises ``ValueError``.
+
+    Quoted line breaks keep a file from being split, so each file is read by one task.
+    """
+    options = {"header": "true", "encoding": encoding, "escape": '"', "multiLine": "true", "nullValue": _MISSING}
+    header = [snake_case(c) for c in spark.read.options(**options).csv(path).columns]
+    if header != schema.fieldNames():
+        missing, extra = (sorted(a - b) for a, b in ((set(schema.fieldNames()), set(header)), (set(header), set(schema.fieldNames()))))
+        raise ValueError(f"CSV header does not match the schema: missing {missing}, unexpected {extra}")
+    aside = [broken] if broken else []
+    options |= {"columnNameOfCorruptRecord": broken} if broken else {"mode": "FAILFAST"}
+    text = StructType([StructField(c, StringType()) for c in [*schema.fieldNames(), *aside]])
+    rows = spark.read.options(**options).schema(text).csv(path)
+    return rows.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema], *aside)
+
+
+def find_csv_tables(spark: SparkSession, root: str, names: Sequence[str]) -> dict[str, list[str]]:
+    """Where below ``root`` each named table lies, however deep: files ``<name>.csv`` and folders of that name.
+
+    Only file names are read.  A table may lie in several places.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv").load(root)
+    place = F.regexp_extract("path", rf"^(.*?/({'|'.join(map(re.escape, names))})(\.csv)?)(/.*)?$", 1)
+    name = F.regexp_replace(F.substring_index(place, "/", -1), r"\.csv$", "")
+    found = files.select(name.alias("name"), place.alias("place")).filter("name != ''").distinct().collect()
+    return {n: sorted(r.place for r in found if r.name == n) for n in names}
+
+
 def read_csv_tables(
     spark: SparkSession, root: str, schemas: dict[str, StructType], encoding: str = "UTF-8"
 ) -> dict[str, DataFrame]:
-    """One table per CSV file stem found anywhere under ``root``.
+    """Every table of ``schemas`` found below ``root`` (see ``find_csv_tables``), typed.
 
-    Each table reads ``**/<stem>.csv`` with the recursive lookup and a file-name
-    filter, so a table may be split over several folders.
+    Raises ``FileNotFoundError`` when a table is missing.  An incomplete record stops the
+    job that reads it.
     """
     tables = {}
-    for name, schema in schemas.items():
-        df = (
-            spark.read.option("header", "true")
-            .option("encoding", encoding)
-            .option("escape", '"')
-            .option("recursiveFileLookup", "true")
-            .option("pathGlobFilter", f"{name}.csv")
-            .schema(schema)
-            .csv(root)
-        )
-        tables[name] = df
+    for name, places in find_csv_tables(spark, root, list(schemas)).items():
+        if not places:
+            raise FileNotFoundError(f"no CSV table {name} below {root}")
+        tables[name] = read_records(spark, places, schemas[name], encoding)
     return tables
