@@ -55,7 +55,8 @@ class Items:
         self.bags = [Counter() for _ in used]
         for run, item in zip(runs.tolist(), owner.tolist(), strict=True):
             self.bags[item][run] += 1
-        spread = Counter(run for bag in self.bags for run in bag)
+        # Equal items count as one, so an item that the benchmark repeats keeps its weight.
+        spread = Counter(run for bag in {tuple(sorted(bag.items())): bag for bag in self.bags}.values() for run in bag)
         self.weight = {run: 1.0 / n for run, n in spread.items()}
         self.probable = np.zeros(1 << 22, bool)
         self.probable[self.runs >> np.uint64(42)] = True

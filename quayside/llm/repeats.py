@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 from quayside.llm.batches import slices
 from quayside.llm.words import _power, mix
+from quayside.operators.reshape import line_numbers
+from quayside.sources.storage import checkpoint_root
 
 _RUN = 32
 _STEP = np.uint64(0xD1342543DE82EF95)
@@ -125,9 +127,16 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", t
     Returns (id, n_bytes, n_removed, n_spans, kept_sha256, kept).  Earlier means a smaller
     id, or the same text and a smaller place; strings are judged on the input.  Texts
     count as UTF-8 bytes, null as none, and strings never cross texts.  ``kept`` is
-    binary, as a removal may cut a character.  Ids must be unique and not null: rows
-    that repeat an id are treated as one text each but cannot be told apart in order.
+    binary, as a removal may cut a character.  A null id comes before all others, and rows
+    that share an id come in the order of a hash of their texts, so that the first of several
+    equal rows keeps its text.
     """
+    checkpoint_root(docs.sparkSession)
+    if not docs.groupBy(id_col).count().filter(F.col(id_col).isNull() | (F.col("count") > 1)).isEmpty():
+        rows = docs.select(id_col, text_col, F.xxhash64(text_col).alias("_hash"))
+        rows = line_numbers(rows, [id_col, "_hash"], "_number").checkpoint()
+        found = remove_repeats(rows, length, "_number", text_col)
+        return found.join(rows.select("_number", id_col), "_number").select(id_col, *found.columns[1:])
     reach = length - _RUN
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.encode(F.coalesce(F.col(text_col).cast("string"), F.lit("")), "UTF-8").alias("text"))
 
