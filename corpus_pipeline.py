@@ -19,7 +19,7 @@ from quayside.llm.pieces import encode_pieces, load_pieces
 from quayside.llm.queries import table, tokenizer_file
 from quayside.llm.shingle_join import link_similar
 from quayside.llm.surrogates import replace_personal_data
-from quayside.sources.storage import shared_folder
+from quayside.sources.storage import checkpoint_root, shared_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -37,11 +37,24 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
     return found.select(*(F.col("lang_pred").alias(c) if c == "lang" else F.col("row")[c].alias(c) for c in docs.columns))
 
 
+def _without_repeated_rows(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row for each text of an id that several rows share, or that is null."""
+    shared = docs.groupBy("doc_id").count().filter("count > 1").select(F.col("doc_id").alias("shared_id")).checkpoint()
+    if shared.isEmpty():
+        return docs
+    same = docs["doc_id"].eqNullSafe(shared["shared_id"])
+    once = docs.join(shared, same, "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(shared, same, "left_anti").union(once)
+
+
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies.
 
-    Near copies share 80 % of their five-word shingles or more.
+    Near copies share 80 % of their five-word shingles or more.  Of equal rows, which share
+    their id, one stays.
     """
+    checkpoint_root(spark)
+    docs = _without_repeated_rows(docs)
     copies = link_similar(docs, 5, 80).filter("component_id != doc_id").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
