@@ -266,3 +266,40 @@ def salesperson_performance(clean: DataFrame) -> DataFrame:
     return agg.withColumn(
         "sales_rank", F.rank().over(Window.orderBy(F.col("net_sales").desc_nulls_last())).cast("int")
     )
+
+
+def profit_change_effects(clean: DataFrame) -> DataFrame:
+    """Why profit changed from one month with transactions to the next, in five effects that add up.
+
+    Products sold in both months, with units and sales above zero, have a volume, price, discount and
+    cost effect; the profit of all others that appears or vanishes is the assortment effect.
+    Transactions without a price are left out.  Sums per product and month are all that is
+    compared, and the list of months is small.
+    """
+    sums = {"q": "quantity", "g": "gross_sales", "a": "discount_amount", "t": "total_cost", "y": "profit"}
+    monthly = clean.filter(F.col("unit_price").isNotNull()).groupBy("product", "order_month").agg(*[F.sum(c).alias(n) for n, c in sums.items()])
+    months = monthly.select("order_month").distinct()
+    following = months.select("order_month", F.lead("order_month").over(Window.orderBy("order_month")).alias("_next")).filter("_next is not null")
+    earlier = monthly.join(F.broadcast(following), "order_month").withColumn("order_month", F.col("_next")).drop("_next")
+    stacked = monthly.withColumn("_side", F.lit(1)).unionByName(earlier.withColumn("_side", F.lit(0)))
+    per_product = stacked.groupBy("product", "order_month").agg(
+        *[F.coalesce(F.sum(F.when(F.col("_side") == side, F.col(n))), F.lit(0.0)).alias(f"{n}{side}") for side in (0, 1) for n in sums]
+    )
+    price = [ratio(f"g{i}", f"q{i}") for i in (0, 1)]
+    rate = [ratio(f"a{i}", f"g{i}") for i in (0, 1)]
+    cost = [ratio(f"t{i}", f"q{i}") for i in (0, 1)]
+    both = (F.col("q0") > 0) & (F.col("q1") > 0) & (F.col("g0") > 0) & (F.col("g1") > 0)
+    effects = {
+        "volume_effect": (F.col("q1") - F.col("q0")) * (price[0] * (1 - rate[0]) - cost[0]),
+        "price_effect": F.col("q1") * (price[1] - price[0]) * (1 - rate[0]),
+        "discount_effect": F.col("q1") * price[1] * (rate[0] - rate[1]),
+        "cost_effect": F.col("q1") * (cost[0] - cost[1]),
+    }
+    summed = per_product.groupBy("order_month").agg(
+        F.sum("y0").alias("previous_profit"),
+        F.sum("y1").alias("profit"),
+        *[F.coalesce(F.sum(F.when(both, effect)), F.lit(0.0)).alias(name) for name, effect in effects.items()],
+        F.coalesce(F.sum(F.when(~both, F.col("y1") - F.col("y0"))), F.lit(0.0)).alias("assortment_effect"),
+    )
+    compared = summed.join(F.broadcast(following.select(F.col("_next").alias("order_month"))), "order_month", "left_semi")
+    return compared.select("order_month", *[F.round(c, 2).alias(c) for c in compared.columns[1:]])

@@ -28,6 +28,7 @@ def retail_tables(spark: SparkSession, root: str, cleaned: DataFrame, ratio_limi
         "monthly_profitability": retail.monthly_profitability(cleaned),
         "retail_profitability_by_dimension": retail.profitability_by(cleaned),
         "top_products": retail.top_products(cleaned),
+        "profit_change_effects": retail.profit_change_effects(cleaned),
     }
 
 
@@ -92,3 +93,8 @@ def filtered_retail_kpis(
 def retail_salesperson_performance(spark: SparkSession, root: str) -> DataFrame:
     """Net sales, profit, margin and discount rate per salesperson, ranked by net sales."""
     return retail.salesperson_performance(clean(spark, root))
+
+
+def profit_change_effects(spark: SparkSession, root: str) -> DataFrame:
+    """Why profit changed from month to month: volume, price, discount, unit cost or assortment."""
+    return retail.profit_change_effects(clean(spark, root))

@@ -528,8 +528,8 @@ def source_manifest(
     """SHA-256 of every file of the extract with the caller's attribution; written as JSON."""
     manifest = file_manifest(spark, table_path(root, TABLE), source, license, version)
     folder = output or job_folder(spark, "shipping", root)
-    manifest.write.mode("overwrite").json(f"{folder}/source_manifest")
-    return manifest
+    manifest.write.mode("overwrite").option("ignoreNullFields", "false").json(f"{folder}/source_manifest")
+    return spark.read.schema(manifest.schema).json(f"{folder}/source_manifest")
 
 
 # --- the batch run ------------------------------------------------------------------
