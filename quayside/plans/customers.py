@@ -162,8 +162,15 @@ def source_inventory(spark: SparkSession, root: str, output: str | None = None)
     return out.select("table_name", "column_name", "missing", "table_rows", "table_columns", "table_null_cells")
 
 
-def category_mapping(spark: SparkSession, root: str) -> DataFrame:
-    """Normalised category label for every product."""
+def category_mapping(spark: SparkSession, root: str, output: str | None = None, settings: RfmSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Normalised category label for every product.
+
+    The stored labels and the check of the number of categories are written beside it.
+    """
+    labels = category_original_labels(spark, root)
+    found = labels.agg(F.count_distinct("category_normalized").alias("categories"))
+    check = found.select("categories", F.lit(settings.categories).alias("expected"), (F.col("categories") == settings.categories).alias("passed"))
+    write_tables({"category_original_labels": labels, "category_count_check": check}, output or job_folder(spark, JOB, root))
     return rfm.category_mapping(read_table(spark, root, "web_products"))
 
 
@@ -870,7 +877,7 @@ def write_checked_tables(
     tables = {
         "order_lines": _money(shop.lines),
         "order_level_audit": _money(shop.orders),
-        "category_mapping": category_mapping(spark, root),
+        "category_mapping": rfm.category_mapping(read_table(spark, root, "web_products")),
         "population_coverage": population_coverage_from(customers),
         "segment_summary": segment_summary_from(customers.filter("primary_eligible")),
         "channel_segment_shares": cohorts.channel_segment_shares(customers),
