@@ -619,63 +619,64 @@ def shipping_tables(
 
     ``grain`` is the (checkpointed) order grain when the caller has one; otherwise it
     is recomputed from the extract for the grain audit.  Tables that count orders come from
-    the ``cube`` of the orders, so adding one costs no scan of them.  Tables whose construction
-    runs a Spark action are given as callables, built when they are written.
+    the ``cube`` of the orders, so adding one costs no scan of them.  Most tables are given
+    as callables, so that they are planned side by side when they are written.
     """
     cube = cube if cube is not None else rates.order_cube(orders).checkpoint(eager=True)
     raw = raw_lines(spark, root)
     grain = grain if grain is not None else order_grain(clean_items(raw))
     return {
+        # The audits of all item columns take longest, so they start first.
+        "shipping_quality_profile": lambda: quality.column_profile(raw, clean_expressions(raw), "order_id"),
+        "duplicate_source_columns": lambda: duplicate_source_columns(spark, root),
+        "financial_identity_checks": lambda: quality.identity_residuals(raw, quality.shipping_identities()),
         "orders_clean": orders,
-        "items_clean": clean_item_table(raw),
+        "items_clean": lambda: clean_item_table(raw),
         **rate_tables(cube),
-        "late_rate_change_effects": rates.change_effects(cube),
-        "late_rate_by_product_category": rates.category_rates(clean_item_table(raw), ELIGIBLE_STATUSES, LATE_STATUS),
-        "late_rate_breakdowns": rates.rate_breakdowns(cube),
-        "sensitivity_late_rates": rates.sensitivity_rates(cube),
-        "mode_gap_statistics": rates.gap_statistics(cube),
-        "gap_distribution": rates.gap_distribution(cube),
-        "calendar_late_trend": trends.calendar_trend(cube),
-        "market_monthly_late_rates": rates.market_monthly_rates(cube),
-        "mode_by_year_rates": rates.cross_rates(cube, "order_year", "shipping_mode"),
-        "status_mix": rates.status_mix(cube),
-        "monthly_status_mix": rates.status_mix(cube, ["order_month"]),
-        "monthly_mode_mix": rates.mode_mix(cube),
-        "monthly_coverage": rates.period_coverage(cube),
-        "mode_standardized_rates": rates.standardized_rates(cube),
-        "population_robustness": rates.population_robustness(cube),
-        "comparable_market_runs": trends.comparable_runs(cube),
-        "comparable_run_changes": trends.run_changes(trends.comparable_runs(cube)),
-        "shipping_kpis": rates.shipping_kpis(cube),
-        "rate_extremes": rates.rate_extremes(cube),
-        "negative_profit_by_status": quality.negative_profit(
+        "late_rate_change_effects": lambda: rates.change_effects(cube),
+        "late_rate_by_product_category": lambda: rates.category_rates(clean_item_table(raw), ELIGIBLE_STATUSES, LATE_STATUS),
+        "late_rate_breakdowns": lambda: rates.rate_breakdowns(cube),
+        "sensitivity_late_rates": lambda: rates.sensitivity_rates(cube),
+        "mode_gap_statistics": lambda: rates.gap_statistics(cube),
+        "gap_distribution": lambda: rates.gap_distribution(cube),
+        "calendar_late_trend": lambda: trends.calendar_trend(cube),
+        "market_monthly_late_rates": lambda: rates.market_monthly_rates(cube),
+        "mode_by_year_rates": lambda: rates.cross_rates(cube, "order_year", "shipping_mode"),
+        "status_mix": lambda: rates.status_mix(cube),
+        "monthly_status_mix": lambda: rates.status_mix(cube, ["order_month"]),
+        "monthly_mode_mix": lambda: rates.mode_mix(cube),
+        "monthly_coverage": lambda: rates.period_coverage(cube),
+        "mode_standardized_rates": lambda: rates.standardized_rates(cube),
+        "population_robustness": lambda: rates.population_robustness(cube),
+        "comparable_market_runs": lambda: trends.comparable_runs(cube),
+        "comparable_run_changes": lambda: trends.run_changes(trends.comparable_runs(cube)),
+        "shipping_kpis": lambda: rates.shipping_kpis(cube),
+        "rate_extremes": lambda: rates.rate_extremes(cube),
+        "negative_profit_by_status": lambda: quality.negative_profit(
             clean_items(raw.select("delivery_status", "order_profit_per_order"))
         ),
-        "financial_identity_checks": quality.identity_residuals(raw, quality.shipping_identities()),
-        "category_label_collisions": quality.label_collisions(
+        "category_label_collisions": lambda: quality.label_collisions(
             clean_items(raw.select("category_name", "category_id")), "category_name", "category_id"
         ),
-        "order_grain_consistency": quality.grain_consistency(grain, [s for s, _ in ORDER_FIELDS]),
-        "shipping_quality_profile": quality.column_profile(raw, clean_expressions(raw), "order_id"),
-        "field_disposition": field_disposition(spark, root),
-        "duplicate_source_columns": lambda: duplicate_source_columns(spark, root),
+        "order_grain_consistency": lambda: quality.grain_consistency(grain, [s for s, _ in ORDER_FIELDS]),
+        "field_disposition": lambda: field_disposition(spark, root),
         "shipping_validation_checks": lambda: shipping_validation_checks(spark, root, grain),
-        "convention_checks": quality.convention_checks(orders),
-        "first_class_pattern": quality.recording_patterns(
+        "convention_checks": lambda: quality.convention_checks(orders),
+        "first_class_pattern": lambda: quality.recording_patterns(
             orders,
             F.col("eligible") & F.coalesce(F.col("shipping_mode") == "First Class", F.lit(False)),
             ["actual_days", "scheduled_days", "delivery_status"],
             "eligible_orders",
         ),
-        "same_day_conventions": quality.recording_patterns(
+        "same_day_conventions": lambda: quality.recording_patterns(
             orders,
             F.coalesce(F.col("shipping_mode") == "Same Day", F.lit(False)),
             ["actual_days", "scheduled_days", "shipment_elapsed_hours", "delivery_status"],
             "orders",
         ),
-        "monthly_mode_mix_wide": rates.mode_mix_wide(cube),
-        "trend_endpoints": trends.trend_endpoints(trends.calendar_trend(cube)),
-        "shipping_dimension_values": quality.dimension_values(
+        "monthly_mode_mix_wide": lambda: rates.mode_mix_wide(cube),
+        "trend_endpoints": lambda: trends.trend_endpoints(trends.calendar_trend(cube)),
+        "shipping_dimension_values": lambda: quality.dimension_values(
             cube, ["market", "region", "shipping_mode", "order_status", "order_year"]
         ),
         "shipping_entity_counts": lambda: shipping_entity_counts(spark, root),
