@@ -1,6 +1,6 @@
 """Exact top-k inner products from a bit-sliced index.
 
-Blocks of vectors are stored as bitmaps: one per component and binary digit.  A query
+Blocks of vectors are stored once as bitmaps: one per component and binary digit.  A query
 adds the slices, weighted by its own digits, with carry-save bitmap arithmetic, which
 gives the scores of a whole block as slices too.  The best rows are then chosen from
 the most significant slice downward; rows that tie at the boundary are ordered by id.
@@ -8,15 +8,15 @@ the most significant slice downward; rows that tie at the boundary are ordered b
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quayside.sources.storage import checkpoint_root
+
 ROWS_PER_BLOCK = 16_384
-QUERIES_PER_BLOCK = 256
+QUERIES_PER_GROUP = 16_384
 
 
 def quantise(vectors: DataFrame, id_col: str, vector_col: str, scale: int = 256) -> DataFrame:
@@ -28,34 +28,56 @@ def quantise(vectors: DataFrame, id_col: str, vector_col: str, scale: int = 256)
     return rows.select("id", F.transform(x, lambda e: F.floor(e * scale).cast("long")).alias("values"), F.size(x).alias("dim"))
 
 
-def _packed(rows: DataFrame, size: int) -> tuple[DataFrame, int]:
-    """Distinct rows dealt by id hash into blocks of about ``size``, each one row of binary ids and values."""
-    blocks = -(-max(rows.count(), 1) // size)
+def _dealt(rows: DataFrame, size: int, number: str) -> tuple[DataFrame, int]:
+    """Distinct rows dealt by hash into parts of about ``size``, numbered in column ``number``, and the number of parts."""
+    parts = -(-max(rows.count(), 1) // size)
+    # Copies would take the places of other rows among the best of a block.
+    rows = rows.dropDuplicates(["id", "values"])
+    return rows.withColumn(number, F.pmod(F.xxhash64("id", "values"), F.lit(parts)).cast("int")), parts
 
-    def pack(block: pa.Table) -> pa.Table:
-        ids = block.column("id").to_numpy()
-        order = np.argsort(ids, kind="stable")
-        values = block.column("values").combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
-        row = {"block": block.column("block")[:1], "dim": block.column("dim")[:1]}
-        return pa.table(row | {"ids": pa.array([ids[order].tobytes()], pa.binary()), "data": pa.array([values[order].tobytes()], pa.binary())})
 
-    # Copies would take the places of other rows among the best of a block.
-    dealt = rows.dropDuplicates(["id", "values"]).withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
-    return dealt.groupBy("block", "dim").applyInArrow(pack, "block int, dim int, ids binary, data binary"), blocks
+def _arrays(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Ids in ascending order and their values, one row each."""
+    ids = rows.column("id").to_numpy()
+    order = np.argsort(ids, kind="stable")
+    return ids[order], rows.column("values").combine_chunks().flatten().to_numpy().reshape(len(ids), -1)[order]
+
+
+def _one_row(rows: pa.Table, keys: list[str], **values: int | bytes) -> pa.Table:
+    """The group's keys and ``values`` as a table of one row."""
+    return pa.table({k: rows.column(k)[:1] for k in keys} | {k: [v] for k, v in values.items()})
+
+
+def build_index(vectors: DataFrame) -> tuple[DataFrame, int]:
+    """Blocks of quantised vectors as bitmaps, one row each, sliced once and stored; and the number of blocks."""
+    rows, blocks = _dealt(vectors, ROWS_PER_BLOCK, "block")
+
+    def pack(part: pa.Table) -> pa.Table:
+        ids, values = _arrays(part)
+        low, slices = sliced(values)
+        return _one_row(part, ["block", "dim"], low=low, ids=ids.tobytes(), slices=slices.tobytes())
+
+    index = rows.groupBy("block", "dim").applyInArrow(pack, "block int, dim int, low long, ids binary, slices binary")
+    checkpoint_root(vectors.sparkSession)
+    return index.checkpoint(), blocks
+
+
+def sliced(values: np.ndarray) -> tuple[int, np.ndarray]:
+    """The smallest value, and what exceeds it as bitmaps over the rows: (component, binary digit, word of 64 rows)."""
+    low = int(values.min())
+    digits = max(int(values.max() - low).bit_length(), 1)
+    padded = np.zeros((values.shape[1], -(-len(values) // 64) * 64), np.uint64)
+    padded[:, : len(values)] = (values - low).T
+    bits = [np.packbits((padded >> np.uint64(d)).astype(np.uint8) & 1, axis=1, bitorder="little").view(np.uint64) for d in range(digits)]
+    return low, np.stack(bits, axis=1)
 
 
 class SlicedBlock:
-    """The bitmaps of one block of vectors."""
-
-    def __init__(self, ids: np.ndarray, values: np.ndarray):
-        self.ids, self.low = ids, int(values.min())
-        self.digits = max(int(values.max() - self.low).bit_length(), 1)
-        words = -(-len(ids) // 64)
-        padded = np.zeros((values.shape[1], words * 64), np.uint64)
-        padded[:, : len(ids)] = (values - self.low).T
-        bits = (padded[:, None, :] >> np.arange(self.digits, dtype=np.uint64)[:, None]) & np.uint64(1)
-        self.slices = np.packbits(bits.astype(np.uint8), axis=2, bitorder="little").view(np.uint64)
-        self.valid = np.packbits(np.arange(words * 64) < len(ids), bitorder="little").view(np.uint64)
+    """The bitmaps of one block of vectors and their ids in ascending order."""
+
+    def __init__(self, ids: np.ndarray, low: int, slices: np.ndarray):
+        self.ids, self.low, self.slices, self.digits = ids, low, slices, slices.shape[1]
+        self.valid = np.packbits(np.arange(slices.shape[2] * 64) < len(ids), bitorder="little").view(np.uint64)
 
     def scores(self, query: np.ndarray) -> tuple[np.ndarray, int]:
         """Score slices from the least significant one up, and the constant to add.
@@ -124,24 +146,31 @@ def top_matches(
     query's own id take no part.  Repeated rows count once.  Only vectors of the query's length are compared.
     Components times 256 are floored; they should stay below a million.
     """
-    index, blocks = _packed(quantise(vectors, id_col, vector_col), ROWS_PER_BLOCK)
-    asked, groups = _packed(quantise(queries, id_col, vector_col), QUERIES_PER_BLOCK)
-    asked = asked.select(F.col("block").alias("group"), F.col("dim").alias("length"), F.col("ids").alias("query_ids"), F.col("data").alias("query_data"))
-    # Every block of vectors meets every block of queries, as the task is to search all rows.
-    spread = index.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
-    pairs = spread.join(asked, (spread["group"] == asked["group"]) & (F.col("dim") == F.col("length")))
-    pairs = pairs.select("dim", "ids", "data", "query_ids", "query_data").repartition(min(blocks * groups, 20_000))
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (r for batch in batches for r in batch.to_pylist()):
-            block = SlicedBlock(np.frombuffer(row["ids"], np.int64), np.frombuffer(row["data"], np.int64).reshape(-1, row["dim"]))
-            ids = np.frombuffer(row["query_ids"], np.int64)
-            found = [block.best(int(i), q, k) for i, q in zip(ids, np.frombuffer(row["query_data"], np.int64).reshape(-1, row["dim"]), strict=True)]
-            counts = [len(f[0]) for f in found]
-            columns = [np.repeat(ids, counts), np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["query_id", "id", "score"])
-
-    found = pairs.mapInArrow(search, "query_id long, id long, score long")
+    index, blocks = build_index(quantise(vectors, id_col, vector_col))
+    asked, groups = _dealt(quantise(queries, id_col, vector_col), QUERIES_PER_GROUP, "group")
+
+    def pack(part: pa.Table) -> pa.Table:
+        ids, values = _arrays(part)
+        return _one_row(part, ["group", "dim"], ids=ids.tobytes(), data=values.tobytes())
+
+    asked = asked.groupBy("group", "dim").applyInArrow(pack, "group int, dim int, ids binary, data binary")
+    # Every block of vectors meets every group of queries, as the task is to search all rows.
+    keys, tasks = ["block", "group", "dim"], min(2 * blocks * groups, 20_000)
+    spread = index.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))).repartition(tasks, *keys)
+    asked = asked.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).repartition(tasks, *keys)
+
+    def search(left: pa.Table, right: pa.Table) -> pa.Table:
+        columns = [np.zeros(0, np.int64)] * 3
+        if left.num_rows and right.num_rows:
+            (row,), (asks,) = left.to_pylist(), right.to_pylist()
+            ids, dim = np.frombuffer(row["ids"], np.int64), row["dim"]
+            block = SlicedBlock(ids, row["low"], np.frombuffer(row["slices"], np.uint64).reshape(dim, -1, -(-len(ids) // 64)))
+            numbers = np.frombuffer(asks["ids"], np.int64)
+            found = [block.best(int(i), q, k) for i, q in zip(numbers, np.frombuffer(asks["data"], np.int64).reshape(-1, dim), strict=True)]
+            columns = [np.repeat(numbers, [len(f[0]) for f in found]), *(np.concatenate(part) for part in zip(*found, strict=True))]
+        return pa.table(dict(zip(["query_id", "id", "score"], columns, strict=True)))
+
+    found = spread.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInArrow(search, "query_id long, id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     found = found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
     return found.select("query_id", "rank", F.col("id").alias(id_col), "score")

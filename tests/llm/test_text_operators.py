@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from quayside.llm import token_totals
+from quayside.llm import bitslices, token_totals
 from quayside.llm.batches import first_per_group
 from quayside.llm.bitslices import top_matches
 from quayside.llm.components import connected_components
@@ -235,6 +235,19 @@ def test_top_matches_count_repeated_rows_once(spark):
     assert sorted((r["rank"], r.vec_id) for r in found) == [(i, i) for i in range(1, 6)]
 
 
+def test_top_matches_over_several_blocks_and_groups(spark, monkeypatch):
+    monkeypatch.setattr(bitslices, "ROWS_PER_BLOCK", 70)
+    monkeypatch.setattr(bitslices, "QUERIES_PER_GROUP", 5)
+    vectors = np.random.default_rng(5).integers(-900, 900, (200, 6)) / 256
+    docs = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)] + [(500, [1.0, 2.0])], "vec_id long, embedding array<double>")
+    whole, expected = np.rint(vectors * 256).astype(int), []
+    for q in range(0, 200, 20):
+        scores = sorted((-int(s), i) for i, s in enumerate(whole @ whole[q]) if i != q)[:3]
+        expected += [(q, rank, i, -s) for rank, (s, i) in enumerate(scores, 1)]
+    assert sorted(map(tuple, top_matches(docs, docs.filter("vec_id % 20 = 0"), 3).collect())) == expected
+    assert top_matches(docs.limit(0), docs, 3).count() == top_matches(docs, docs.limit(0), 3).count() == 0
+
+
 def test_token_totals_follow_changes_once(spark, tmp_path):
     folder, schema = str(tmp_path / "totals"), "doc_id long, source string, lang string, version string, n_tokens long"
     token_totals.create_totals(spark, folder)
