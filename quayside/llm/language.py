@@ -21,6 +21,8 @@ UNDETERMINED = "und"
 _CODES = 64
 _GAP, _OTHER, _PAD = 0, 62, 63
 _SEGMENT = 512
+#: If the labelled texts hold more letters than there are symbols, only so many have a symbol of their own.
+_SINGLE = 24
 #: A longer training text gives an excerpt from each of so many equal parts.
 _EXCERPTS = 4
 
@@ -96,13 +98,16 @@ class Parser:
             for c in text.lower():
                 if c.isalpha():
                     letters[c] = letters.get(c, 0) + 1
-        known = sorted(letters, key=lambda c: (-letters[c], c))[: _OTHER - 1]
-        self.code = np.full(0x110000, _GAP, np.uint8)
-        self.code[[i for i in range(0x110000) if chr(i).isalpha()]] = _OTHER
-        for i, c in enumerate(known, 1):
-            self.code[ord(c)] = i
+        known = sorted(letters, key=lambda c: (-letters[c], c))
+        single = len(known) if len(known) < _OTHER else _SINGLE
+        self.code = np.full((0x110000, 2), _GAP, np.uint8)
+        self.code[[i for i in range(0x110000) if chr(i).isalpha()], 0] = _OTHER
+        for i, c in enumerate(known):
+            rare = i - single
+            symbols = (i + 1, _GAP) if rare < 0 else (single + 1 + rare % (_OTHER - 1 - single), 1 + rare // (_OTHER - 1 - single) % (_OTHER - 1))
+            self.code[ord(c)] = symbols
             if len(c.upper()) == 1:
-                self.code[ord(c.upper())] = i
+                self.code[ord(c.upper())] = symbols
         tables, self.bits, self.roots, base = [], [], [], 0
         for _, text in sample:
             symbols = self.symbols([text])[0].tolist()
@@ -123,13 +128,16 @@ class Parser:
         self.table = np.concatenate(tables).astype(np.int32).ravel() if tables else np.zeros(0, np.int32)
 
     def symbols(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Letter codes with one gap for each run of other characters, and their number per text."""
+        """Letter codes with one gap for each run of other characters, and their number per text.
+
+        A common letter is one symbol and a rare one two, so that texts of many scripts stay apart.
+        """
         joined = "\n".join(["", *texts, ""])
         codes = self.code[np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32)]
         keep = codes != _GAP
-        keep[1:] |= codes[:-1] != _GAP
+        keep[1:, 0] |= codes[:-1, 0] != _GAP
         ends = np.cumsum([len(t) + 1 for t in texts])
-        kept = np.concatenate([[0], np.cumsum(keep)])
+        kept = np.concatenate([[0], np.cumsum(keep.sum(axis=1))])
         return codes[keep], np.diff(kept[np.concatenate([[0], ends]) + 1])
 
     def entropies(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
