@@ -1,9 +1,9 @@
 """Document quality from the text and from the sites it comes from.
 
-A logistic model on surface features gives each document's own evidence.  Its mean per
-host and per path is shrunk towards the level above, the more so the fewer documents a
-site has (empirical Bayes: the spread between sites sets the strength), and the path's
-posterior joins the document's evidence as prior odds.
+A logistic model on surface features gives each document's own evidence.  Its mean over
+the other documents of the host and of the path is shrunk towards the level above, the
+more so the fewer documents a site has (empirical Bayes: the spread between sites sets the
+strength), and the path's posterior joins the document's evidence as prior odds.
 """
 
 from __future__ import annotations
@@ -38,15 +38,23 @@ def surface_features(texts: list[str]) -> np.ndarray:
     return np.hstack([np.ones((len(texts), 1)), x, x[:, :6] ** 2])
 
 
-def fit_evidence(sample: DataFrame, text_col: str = "text", label_col: str = "quality") -> tuple[float, ...]:
+def fit_evidence(sample: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality") -> tuple[float, ...]:
     """Weights of the logistic model, fitted by Newton steps on a bounded sample of labelled rows.
 
-    The caller bounds ``sample``; it is read on the driver.  Without both labels the
-    model gives every text the same odds.
+    The caller bounds the rows of ``sample``; only their features and labels reach the
+    driver.  Without both labels the model gives every text the same odds.
     """
-    rows = sample.select(text_col, F.col(label_col).cast("double")).filter(f"{label_col} is not null").collect()
-    x = surface_features([r[0] or "" for r in rows]) if rows else np.zeros((0, 14))
-    y = np.array([r[1] for r in rows])
+
+    def start():
+        def work(ids: pa.Array, texts: list[str]) -> list[pa.Array]:
+            x = surface_features(texts)
+            return [ids, pa.ListArray.from_arrays(np.arange(len(x) + 1, dtype=np.int32) * x.shape[1], x.ravel())]
+
+        return work
+
+    rows = over_texts(sample.filter(F.col(label_col).isNotNull()), id_col, text_col, "id long, features array<double>", start, [label_col]).collect()
+    x = np.array([r.features for r in rows]) if rows else surface_features([""])[:0]
+    y = np.array([r[label_col] for r in rows], np.float64)
     w = np.zeros(x.shape[1])
     for _ in range(30 if 0 < y.sum() < len(y) else 0):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
@@ -98,13 +106,17 @@ def site_quality(evidence: DataFrame, id_col: str = "doc_id") -> DataFrame:
     whole = paths.agg(F.sum("n"), F.sum("s")).first()
     mean = float(whole[1] / whole[0]) if whole[0] else 0.5
     hosts = paths.groupBy("h").agg(F.sum("n").alias("n"), F.sum("s").alias("s")).withColumn("above", F.lit(mean))
-    weight = _strength(hosts)
-    hosts = hosts.select(F.col("h").alias("host_of"), ((F.col("s") + weight * mean) / (F.col("n") + weight)).alias("above"))
+    host_weight = _strength(hosts)
+    hosts = hosts.select(F.col("h").alias("host_of"), F.col("n").alias("host_n"), F.col("s").alias("host_s"))
+    hosts = hosts.withColumn("above", (F.col("host_s") + host_weight * mean) / (F.col("host_n") + host_weight))
     paths = paths.join(hosts, F.col("h").eqNullSafe(F.col("host_of")))
-    weight = _strength(paths)
-    paths = paths.select("h", "p", "above", ((F.col("s") + weight * F.col("above")) / (F.col("n") + weight)).alias("posterior"))
-    odds = _logit(F.col("evidence")) + _logit(F.col("posterior")) - _logit(F.lit(mean))
-    rows = evidence.join(paths, F.col("host").eqNullSafe(F.col("h")) & F.col("path").eqNullSafe(F.col("p")), "left")
+    path_weight = _strength(paths)
+    rows = evidence.join(paths.drop("above"), F.col("host").eqNullSafe(F.col("h")) & F.col("path").eqNullSafe(F.col("p")), "left")
+    # A document's own evidence counts once, so its site is judged by the others.
+    own = F.col("evidence")
+    rows = rows.withColumn("above", (F.col("host_s") - own + host_weight * mean) / (F.col("host_n") - 1 + host_weight))
+    rows = rows.withColumn("posterior", (F.col("s") - own + path_weight * F.col("above")) / (F.col("n") - 1 + path_weight))
+    odds = _logit(own) + _logit(F.col("posterior")) - _logit(F.lit(mean))
     rows = rows.withColumn("quality", 1 / (1 + F.exp(-odds)))
     return rows.select(
         id_col, "host", "path", "evidence", F.col("above").alias("host_posterior"), F.col("posterior").alias("path_posterior"), "quality", (F.col("quality") >= 0.5).alias("keep")
