@@ -8,6 +8,7 @@ map-side de-duplication, instead of expanding each row once per distinct count.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,6 +24,15 @@ def _zero_signless(c: Column, dtype) -> Column:
     return F.when(c == 0, F.lit(0.0).cast(dtype)).otherwise(c) if isinstance(dtype, (DoubleType, FloatType)) else c
 
 
+#: Audits of all columns take so many at a time.  Parquet reads each column on its own, and an
+#: aggregate over many columns becomes a method too large for the Java machine to compile.
+COLUMNS_AT_ONCE = 8
+
+
+def _in_groups(columns: Sequence, size: int = COLUMNS_AT_ONCE) -> list[Sequence]:
+    return [columns[i : i + size] for i in range(0, len(columns), size)]
+
+
 def _unpivot_rows(values: dict[str, Column], name: str, value: str) -> Column:
     """An ``inline`` generator of (name, value) structs for a one-row frame."""
     return F.inline(F.array(*[F.struct(F.lit(k).alias(name), v.alias(value)) for k, v in values.items()]))
@@ -92,45 +102,39 @@ def column_profile(raw: DataFrame, clean: dict[str, Column], order_key: str = "o
 
     ``clean`` maps each column of ``raw`` to its cleaning expression (trimming,
     parsing).  Missing values (after parsing) and padded values (before trimming)
-    come from one aggregate over the raw rows; distinct values from one unpivot and
-    shuffle.  Two order-grain rows close the profile.
+    come from aggregates over the raw rows; distinct values from an unpivot and one
+    shuffle.  Two order-grain rows close the profile; they are made from the order key's
+    own row, so that the columns are read only once for all.
     """
-    fields = raw.columns
-    text = {f.name for f in raw.schema.fields if isinstance(f.dataType, StringType)}
-    counts = raw.agg(
-        F.count(F.lit(1)).alias("_rows"),
-        *[F.count_if(clean[f].isNull()).alias(f"m_{i}") for i, f in enumerate(fields)],
-        *[
-            (F.count_if(F.col(f) != strip(F.col(f))) if f in text else F.lit(0).cast("bigint")).alias(f"p_{i}")
-            for i, f in enumerate(fields)
-        ],
-    )
-    per_field = counts.select(
-        "_rows",
-        F.inline(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(f).alias("field"),
-                        F.col(f"m_{i}").alias("missing_count"),
-                        F.col(f"p_{i}").cast("bigint").alias("surrounding_whitespace_rows"),
-                    )
-                    for i, f in enumerate(fields)
-                ]
-            )
-        ),
-    )
     types = {f.name: f.dataType for f in raw.schema.fields}
-    as_text = raw.select(*[_zero_signless(clean[f], types[f]).cast("string").alias(f) for f in fields])
+
+    def counts(fields: Sequence[str]) -> DataFrame:
+        padded = {f: F.count_if(F.col(f) != strip(F.col(f))) if isinstance(types[f], StringType) else F.lit(0) for f in fields}
+        agg = raw.agg(
+            F.count(F.lit(1)).alias("_rows"),
+            *[F.count_if(clean[f].isNull()).alias(f"m_{i}") for i, f in enumerate(fields)],
+            *[padded[f].cast("bigint").alias(f"p_{i}") for i, f in enumerate(fields)],
+        )
+        rows = [
+            F.struct(F.lit(f).alias("field"), F.col(f"m_{i}").alias("missing_count"), F.col(f"p_{i}").alias("surrounding_whitespace_rows"))
+            for i, f in enumerate(fields)
+        ]
+        return agg.select("_rows", F.inline(F.array(*rows)))
+
+    def values(fields: Sequence[str]) -> DataFrame:
+        as_text = raw.select(*[_zero_signless(clean[f], types[f]).cast("string").alias(f) for f in fields])
+        return as_text.unpivot([], list(fields), "field", "value").filter(F.col("value").isNotNull())
+
+    groups = _in_groups(raw.columns)
     distinct = (
-        as_text.unpivot([], fields, "field", "value")
-        .filter(F.col("value").isNotNull())
+        reduce(DataFrame.unionByName, map(values, groups))
         .distinct()
         .groupBy("field")
         .agg(F.count(F.lit(1)).alias("distinct_nonmissing"))
     )
     profile = (
-        per_field.join(distinct, "field", "left")
+        reduce(DataFrame.unionByName, map(counts, groups))
+        .join(distinct, "field", "left")
         .select(
             "field",
             F.col("_rows").alias("rows"),
@@ -141,54 +145,37 @@ def column_profile(raw: DataFrame, clean: dict[str, Column], order_key: str = "o
         )
         .withColumn("constant_nonmissing", F.col("distinct_nonmissing") <= 1)
     )
-    key_row = profile.filter(F.col("field") == order_key)
-    grain = key_row.select(
-        F.inline(
-            F.array(
-                F.struct(
-                    F.lit(f"{order_key} (order grain)").alias("field"),
-                    F.col("rows").alias("rows"),
-                    F.lit(0).cast("bigint").alias("missing_count"),
-                    F.lit(0.0).alias("missing_pct"),
-                    F.col("distinct_nonmissing").alias("distinct_nonmissing"),
-                    F.lit(0).cast("bigint").alias("surrounding_whitespace_rows"),
-                    F.lit(False).alias("constant_nonmissing"),
-                ),
-                F.struct(
-                    F.lit("order-level rows").alias("field"),
-                    F.col("distinct_nonmissing").alias("rows"),
-                    F.lit(0).cast("bigint").alias("missing_count"),
-                    F.lit(0.0).alias("missing_pct"),
-                    F.col("distinct_nonmissing").alias("distinct_nonmissing"),
-                    F.lit(0).cast("bigint").alias("surrounding_whitespace_rows"),
-                    F.lit(False).alias("constant_nonmissing"),
-                ),
-            )
-        )
-    )
-    return profile.unionByName(grain)
+
+    def grain_row(name: str, rows: str) -> Column:
+        none = F.lit(0).cast("bigint")
+        parts = [F.lit(name), F.col(rows), none, F.lit(0.0), F.col("distinct_nonmissing"), none, F.lit(False)]
+        return F.struct(*[c.alias(n) for n, c in zip(profile.columns, parts, strict=True)])
+
+    own = F.struct(*profile.columns)
+    with_grain = F.array(own, grain_row(f"{order_key} (order grain)", "rows"), grain_row("order-level rows", "distinct_nonmissing"))
+    return profile.select(F.inline(F.when(F.col("field") == order_key, with_grain).otherwise(F.array(own))))
 
 
 def equal_column_pairs(df: DataFrame) -> list[tuple[str, str]]:
     """Pairs of same-typed columns equal on every row (two nulls equal), in column order.
 
-    A first pass fingerprints every column with an order-free sum of 64-bit hashes, so
-    only columns holding the same multiset of values become candidates; a second pass
-    checks the candidates exactly with null-safe equality.  Both passes are single
-    aggregates; only one number per column reaches the driver.
+    A first pass fingerprints every column with an order-free sum of hashes, so only
+    columns holding the same multiset of values become candidates; a second pass checks
+    the candidates exactly with null-safe equality.  Only one number per column reaches
+    the driver.
     """
     fields = df.schema.fields
-    fingerprints = df.agg(
-        *[
-            F.sum(F.xxhash64(_zero_signless(F.col(f.name), f.dataType)).cast("decimal(38,0)")).alias(f"h{i}")
-            for i, f in enumerate(fields)
-        ]
-    ).first()
+    fingerprints = {}
+    for group in _in_groups(fields):
+        # Hashes of 28 bits, as their sum is a plain number for up to 2**35 rows.
+        hashes = {f.name: F.xxhash64(_zero_signless(F.col(f.name), f.dataType)).bitwiseAND((1 << 28) - 1) for f in group}
+        sums = df.agg(*[F.sum(h).alias(f"h{i}") for i, h in enumerate(hashes.values())]).first()
+        fingerprints |= dict(zip(hashes, sums, strict=True))
     candidates = []
     for i, a in enumerate(fields):
         for j in range(i + 1, len(fields)):
             b = fields[j]
-            if a.dataType == b.dataType and fingerprints[f"h{i}"] == fingerprints[f"h{j}"]:
+            if a.dataType == b.dataType and fingerprints[a.name] == fingerprints[b.name]:
                 candidates.append((a.name, b.name))
     if not candidates:
         return []

@@ -4,6 +4,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from pyspark.sql import functions as F
+
+from quayside.operators.quality import column_profile
 from quayside.plans import shipping
 
 
@@ -71,3 +74,15 @@ def test_grain_audit_and_checks(spark, sf001):
     assert checks["order_item_id_unique"] == "True" and checks["exact_duplicate_rows"] == "0"
     contract = shipping.shipping_source_contract(spark, sf001).first()
     assert contract.passed and contract.columns == 53
+
+
+def optimized(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_column_profile_reads_each_column_once_in_small_groups(spark):
+    df = spark.range(3).select("id", *[F.lit(" a").alias(f"c{i}") for i in range(19)])
+    profile = column_profile(df, {c: F.col(c) for c in df.columns}, "id")
+    assert optimized(profile).count("Expand [") == 3
+    assert {(r.field, r.rows) for r in profile.filter("field like '%order%'").collect()} == {("id (order grain)", 3), ("order-level rows", 3)}
+    assert profile.count() == 22
