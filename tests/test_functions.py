@@ -51,3 +51,10 @@ def test_rate_interval_counts_beyond_int_range(spark):
     lo, hi = rate_interval(F.lit(36048).cast("int"), F.lit(62897).cast("int"))
     row = spark.range(1).select(lo.alias("lo"), hi.alias("hi")).first()
     assert 0.56 < row.lo < row.hi < 0.58
+
+
+def test_padded_timestamp_is_stripped_once(spark):
+    df = spark.createDataFrame([("\t2/7/2024 4:05 ",), ("2/7/2024 4:05",), ("2024-02-07 04:05",), ("1/1/2024 24:00",)], "s string")
+    parsed = df.select(parse_export_timestamp(strip("s")).alias("t"))
+    assert [r.t for r in parsed.collect()] == [dt.datetime(2024, 2, 7, 4, 5)] * 2 + [None, None]
+    assert parsed._jdf.queryExecution().optimizedPlan().toString().count("trim(") <= 1
