@@ -58,3 +58,9 @@ def test_padded_timestamp_is_stripped_once(spark):
     parsed = df.select(parse_export_timestamp(strip("s")).alias("t"))
     assert [r.t for r in parsed.collect()] == [dt.datetime(2024, 2, 7, 4, 5)] * 2 + [None, None]
     assert parsed._jdf.queryExecution().optimizedPlan().toString().count("trim(") <= 1
+
+
+def test_strip_passes_visible_ends_on(spark):
+    df = spark.createDataFrame([("a\tb",), ("é ",), ("a\x85",), ("　",), ("~",)], "s string").select(strip("s").alias("s"))
+    assert [r.s for r in df.collect()] == ["a\tb", "é", "a", "", "~"]
+    assert "CASE WHEN" in df._jdf.queryExecution().optimizedPlan().toString()
