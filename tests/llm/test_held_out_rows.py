@@ -65,6 +65,17 @@ def test_labels_of_held_out_rows_are_never_learned(spark, tmp_path):
     assert sum(r.predicted == int("nasty" in docs[r.doc_id][1]) for r in scored if r.held_out) >= 0.95 * sum(r.held_out for r in scored)
 
 
+def test_toxicity_learns_from_every_labelled_text(spark, tmp_path):
+    # Each of a thousand rude words is in a dozen texts only.
+    rows = spark.range(24000).selectExpr(
+        "id as doc_id", "concat('the thing ', if(id % 2 = 0, 'rude', 'kind'), id div 2 % 1000, ' and with ', id) as text", "'aa' as lang", "int(id % 2 = 0) as toxic"
+    )
+    rows.drop("toxic").write.parquet(f"{tmp_path}/documents.parquet")
+    rows.select("doc_id", "toxic").write.parquet(f"{tmp_path}/labels.parquet")
+    found = queries.document_toxicity(spark, str(tmp_path)).filter("held_out")
+    assert found.filter("predicted = int(doc_id % 2 = 0)").count() >= 0.95 * found.count() > 4000
+
+
 def test_site_is_judged_by_its_other_documents(spark):
     rows = [(1, "a", "p", 0.9), (2, "b", "p", 0.2), (3, "b", "p", 0.2), (4, "b", "p", 0.2), (5, None, None, 0.5)]
     found = {r.doc_id: r for r in site_quality(spark.createDataFrame(rows, "doc_id long, host string, path string, evidence double")).collect()}
