Column profile: count missing, padded and distinct values in one read

Symptom: shipping_reliability_run read every column of the extract twice for its column profile, once for missing and padded values and once for distinct values.
Evidence: The profile made 14 of the run's 75 Parquet scans. Alone over 912,549 item rows it read 12,775,686 rows, had 10 exchanges and took 35.9 CPU seconds.
Fix: Each column's cleaned values, and a mark for a value that was padded, are counted in one pass, which gives all figures. Columns are still taken eight at a time.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1800 -> 1429 s, shuffle 2.26 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 4.98 -> 3.27 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 6976 -> 5159 s, shuffle 14.28 -> 13.34 GB, spill 0.00 -> 0.00 GB, read 29.80 -> 19.51 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1575 -> 1307 s, shuffle 2.24 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 4.89 -> 3.20 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -101,46 +101,45 @@ def column_profile(raw: DataFrame, clean: dict[str, Column], order_key: str = "o
     """Per column: rows, missing values, distinct values after cleaning, padded values.
 
     ``clean`` maps each column of ``raw`` to its cleaning expression (trimming,
-    parsing).  Missing values (after parsing) and padded values (before trimming)
-    come from aggregates over the raw rows; distinct values from an unpivot and one
-    shuffle.  Two order-grain rows close the profile; they are made from the order key's
-    own row, so that the columns are read only once for all.
+    parsing).  Every column is read once: its cleaned values become rows, null where one is
+    missing, and a value that was padded before adds a mark.  Counting equal rows then
+    gives all figures.  Two order-grain rows close the profile; they are made from the
+    order key's own row.
     """
     types = {f.name: f.dataType for f in raw.schema.fields}
-
-    def counts(fields: Sequence[str]) -> DataFrame:
-        padded = {f: F.count_if(F.col(f) != strip(F.col(f))) if isinstance(types[f], StringType) else F.lit(0) for f in fields}
-        agg = raw.agg(
-            F.count(F.lit(1)).alias("_rows"),
-            *[F.count_if(clean[f].isNull()).alias(f"m_{i}") for i, f in enumerate(fields)],
-            *[padded[f].cast("bigint").alias(f"p_{i}") for i, f in enumerate(fields)],
-        )
-        rows = [
-            F.struct(F.lit(f).alias("field"), F.col(f"m_{i}").alias("missing_count"), F.col(f"p_{i}").alias("surrounding_whitespace_rows"))
-            for i, f in enumerate(fields)
-        ]
-        return agg.select("_rows", F.inline(F.array(*rows)))
-
-    def values(fields: Sequence[str]) -> DataFrame:
-        as_text = raw.select(*[_zero_signless(clean[f], types[f]).cast("string").alias(f) for f in fields])
-        return as_text.unpivot([], list(fields), "field", "value").filter(F.col("value").isNotNull())
-
-    groups = _in_groups(raw.columns)
-    distinct = (
-        reduce(DataFrame.unionByName, map(values, groups))
-        .distinct()
-        .groupBy("field")
-        .agg(F.count(F.lit(1)).alias("distinct_nonmissing"))
+    places = {f: i for i, f in enumerate(raw.columns)}
+
+    def cells(fields: Sequence[str]) -> DataFrame:
+        # Column i has the number 2 * i and its marks the next one, as names would take more memory.
+        values = {2 * places[f]: _zero_signless(clean[f], types[f]).cast("string") for f in fields}
+        marks = {2 * places[f] + 1: F.when(F.col(f) != strip(F.col(f)), "") for f in fields if isinstance(types[f], StringType)}
+        each = raw.select(*[c.alias(str(number)) for number, c in (values | marks).items()])
+        rows = each.unpivot([], each.columns, "number", "value").select(F.col("number").cast("int"), "value")
+        return rows.filter(F.col("value").isNotNull() | (F.col("number") % 2 == 0))
+
+    counted = (
+        reduce(DataFrame.unionByName, map(cells, _in_groups(raw.columns)))
+        .groupBy("number", "value")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    is_mark, missing = F.col("number") % 2 == 1, F.col("value").isNull()
+    counts = counted.groupBy(F.floor(F.col("number") / 2).alias("place")).agg(
+        F.sum(F.when(~is_mark, F.col("n"))).alias("rows"),
+        F.sum(F.when(missing, F.col("n"))).alias("missing_count"),
+        F.count_if(~is_mark & ~missing).alias("distinct_nonmissing"),
+        F.sum(F.when(is_mark, F.col("n"))).alias("surrounding_whitespace_rows"),
     )
+    # A table without rows still has a row for each of its columns.
+    fields = raw.sparkSession.range(1).select(F.posexplode(F.array(*map(F.lit, raw.columns))).alias("place", "field"))
     profile = (
-        reduce(DataFrame.unionByName, map(counts, groups))
-        .join(distinct, "field", "left")
+        fields.join(counts, "place", "left")
+        .fillna(0)
         .select(
             "field",
-            F.col("_rows").alias("rows"),
+            "rows",
             "missing_count",
-            ratio("missing_count", "_rows").alias("missing_pct"),
-            F.coalesce("distinct_nonmissing", F.lit(0)).cast("bigint").alias("distinct_nonmissing"),
+            ratio("missing_count", "rows").alias("missing_pct"),
+            "distinct_nonmissing",
             "surrounding_whitespace_rows",
         )
         .withColumn("constant_nonmissing", F.col("distinct_nonmissing") <= 1)

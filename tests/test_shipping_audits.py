@@ -6,6 +6,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
+from quayside.functions.text import strip
 from quayside.operators.quality import column_profile
 from quayside.plans import shipping
 
@@ -86,3 +87,18 @@ def test_column_profile_reads_each_column_once_in_small_groups(spark):
     assert optimized(profile).count("Expand [") == 3
     assert {(r.field, r.rows) for r in profile.filter("field like '%order%'").collect()} == {("id (order grain)", 3), ("order-level rows", 3)}
     assert profile.count() == 22
+
+
+def test_column_profile_scans_once_per_group(spark, tmp_path):
+    columns = {"id": [1, 2, 2, None], "padded": [" a", "a", "\tb ", None], "day": [" x", "2", None, "3"]}
+    folder = str(tmp_path / "rows")
+    spark.createDataFrame(list(zip(*columns.values(), strict=True)), "id long, padded string, day string").coalesce(1).write.parquet(folder)
+    df = spark.read.parquet(folder)
+    clean = {"id": F.col("id"), "padded": strip(F.col("padded")), "day": strip(F.col("day")).try_cast("int")}
+    profile = column_profile(df, clean, "id")
+    assert optimized(profile).count("Relation [") == 1
+    figures = {r.field: (r.rows, r.missing_count, r.missing_pct, r.distinct_nonmissing, r.surrounding_whitespace_rows) for r in profile.collect()}
+    assert figures["id"] == (4, 1, 0.25, 2, 0)
+    assert figures["padded"] == (4, 1, 0.25, 2, 2)
+    assert figures["day"] == (4, 2, 0.5, 2, 1)  # a padded text that is no number is missing as well
+    assert [tuple(r) for r in column_profile(df.limit(0), clean, "id").filter("field = 'day'").collect()] == [("day", 0, 0, None, 0, 0, True)]
