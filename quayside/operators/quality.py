Equal columns: read in full only columns that start alike

Symptom: shipping_tables_export read all 53 columns of the extract to find equal ones, then read the equal ones again.
Evidence: The search made 8 scans. Alone over 912,549 item rows (duplicate_source_columns) it read 7,300,392 rows and took 9.4 CPU seconds, nearly all for columns that differ in their first rows.
Fix: Columns that differ in the first 1,000 rows are no pair. The remaining pairs are still compared on every row; column hashes come first only when there are more than eight.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1697 -> 1407 s, shuffle 2.32 -> 2.17 GB, spill 0.00 -> 0.00 GB, read 6.86 -> 5.15 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 7557 -> 5943 s, shuffle 14.53 -> 13.70 GB, spill 0.00 -> 0.00 GB, read 41.24 -> 30.95 GB, longest task 17 -> 27 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1706 -> 1412 s, shuffle 2.29 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 6.77 -> 5.08 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -7,8 +7,9 @@ map-side de-duplication, instead of expanding each row once per distinct count.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -155,27 +156,33 @@ def column_profile(raw: DataFrame, clean: dict[str, Column], order_key: str = "o
     return profile.select(F.inline(F.when(F.col("field") == order_key, with_grain).otherwise(F.array(own))))
 
 
+#: Rows that are compared on the driver before any whole column is.
+FIRST_ROWS = 1000
+
+
 def equal_column_pairs(df: DataFrame) -> list[tuple[str, str]]:
     """Pairs of same-typed columns equal on every row (two nulls equal), in column order.
 
-    A first pass fingerprints every column with an order-free sum of hashes, so only
-    columns holding the same multiset of values become candidates; a second pass checks
-    the candidates exactly with null-safe equality.  Only one number per column reaches
-    the driver.
+    Columns that differ in the first rows are no pair, so only the others are read in
+    full, and the pairs left are checked on every row with null-safe equality.  If these
+    are too many for one aggregate, an order-free sum of hashes per column comes first,
+    which leaves only columns holding the same multiset of values.  Hashes of the first
+    rows and one number per column are all that reaches the driver.
     """
-    fields = df.schema.fields
-    fingerprints = {}
-    for group in _in_groups(fields):
-        # Hashes of 28 bits, as their sum is a plain number for up to 2**35 rows.
-        hashes = {f.name: F.xxhash64(_zero_signless(F.col(f.name), f.dataType)).bitwiseAND((1 << 28) - 1) for f in group}
-        sums = df.agg(*[F.sum(h).alias(f"h{i}") for i, h in enumerate(hashes.values())]).first()
-        fingerprints |= dict(zip(hashes, sums, strict=True))
-    candidates = []
-    for i, a in enumerate(fields):
-        for j in range(i + 1, len(fields)):
-            b = fields[j]
-            if a.dataType == b.dataType and fingerprints[a.name] == fingerprints[b.name]:
-                candidates.append((a.name, b.name))
+    types = {f.name: f.dataType for f in df.schema.fields}
+    # Hashes of 28 bits, as their sum is a plain number for up to 2**35 rows.
+    hashes = {c: F.xxhash64(_zero_signless(F.col(c), t)).bitwiseAND((1 << 28) - 1).alias(c) for c, t in types.items()}
+
+    def alike(pairs: Iterable[tuple[str, str]], prints: dict[str, object]) -> list[tuple[str, str]]:
+        return [(a, b) for a, b in pairs if types[a] == types[b] and prints[a] == prints[b]]
+
+    first = df.limit(FIRST_ROWS).select(*hashes.values()).collect()
+    candidates = alike(combinations(types, 2), {c: [row[i] for row in first] for i, c in enumerate(types)})
+    if len(candidates) > COLUMNS_AT_ONCE:
+        sums = {}
+        for group in _in_groups([c for c in types if any(c in pair for pair in candidates)]):
+            sums |= df.agg(*[F.sum(hashes[c]).alias(c) for c in group]).first().asDict()
+        candidates = alike(candidates, sums)
     if not candidates:
         return []
     checks = df.agg(

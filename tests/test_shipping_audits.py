@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quayside.functions.text import strip
-from quayside.operators.quality import column_profile
+from quayside.operators.quality import FIRST_ROWS, column_profile, equal_column_pairs
 from quayside.plans import shipping
 
 
@@ -102,3 +102,23 @@ def test_column_profile_scans_once_per_group(spark, tmp_path):
     assert figures["padded"] == (4, 1, 0.25, 2, 2)
     assert figures["day"] == (4, 2, 0.5, 2, 1)  # a padded text that is no number is missing as well
     assert [tuple(r) for r in column_profile(df.limit(0), clean, "id").filter("field = 'day'").collect()] == [("day", 0, 0, None, 0, 0, True)]
+
+
+def test_equal_columns_read_in_full_only_columns_that_start_alike(spark, monkeypatch):
+    late = F.col("id") == FIRST_ROWS + 200
+    numbers = {f"n{i}": F.col("id") * (i + 2) for i in range(20)}
+    few = spark.range(2 * FIRST_ROWS).select("id", F.col("id").alias("same"), F.when(~late, F.col("id")).alias("later"), *[c.alias(n) for n, c in numbers.items()])
+    aggregates, agg = [], type(few).agg
+    monkeypatch.setattr(type(few), "agg", lambda self, *columns: aggregates.append(len(columns)) or agg(self, *columns))
+    assert equal_column_pairs(few) == [("id", "same")]
+    assert aggregates == [3]
+
+
+def test_equal_columns_with_many_alike_first_rows(spark):
+    late = F.col("id") >= FIRST_ROWS + 200
+    sparse = [F.when(late, F.col("id") % (i + 2)).alias(f"s{i}") for i in range(9)]
+    zeros = [F.lit(0.0).alias("zero"), F.when(F.col("id") % 2 == 0, F.lit(-0.0)).otherwise(0.0).alias("minus_zero")]
+    df = spark.range(2 * FIRST_ROWS).select(*sparse, F.when(late, F.col("id") % 2).alias("again"), *zeros, F.lit(0).alias("whole_zero"))
+    assert equal_column_pairs(df) == [("s0", "again"), ("zero", "minus_zero")]
+    empty = df.select("s0", "s1", "zero").limit(0)
+    assert equal_column_pairs(empty) == [("s0", "s1")]
