Entity counts: return the figures already counted

Symptom: curated_orders_reload first makes the whole shipping run, in which the distinct items, orders, customers and products of the extract were counted twice.
Evidence: shipping_entity_counts counted to decide whether rows can repeat, then returned a plan that counted again when written. Alone over 912,549 item rows it made 2 scans, read 1,825,098 rows, shuffled 52.2 MB and took 8.6 CPU seconds.
Fix: The counts taken first are returned as the result. Repeated rows are still searched for when item ids are not unique.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1846 -> 1483 s, shuffle 2.29 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 4.98 -> 3.27 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 7618 -> 5791 s, shuffle 14.20 -> 13.31 GB, spill 0.00 -> 0.00 GB, read 29.80 -> 19.51 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1735 -> 1469 s, shuffle 2.25 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 4.89 -> 3.20 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from quayside.operators import quality, rates, trends
 from quayside.operators.shipping import (
@@ -425,28 +425,25 @@ def shipping_entity_counts(spark: SparkSession, root: str) -> DataFrame:
     """
     raw = raw_lines(spark, root)
     clean = clean_items(raw)
-    counts = clean.agg(
+    row = clean.agg(
         F.count(F.lit(1)).alias("raw_rows"),
         F.count("order_item_id").alias("_nonnull_items"),
         F.count_distinct("order_item_id").alias("unique_items"),
         F.count_distinct("order_id").alias("unique_orders"),
         F.count_distinct("customer_id").alias("unique_customers"),
         F.count_distinct("product_card_id").alias("unique_products"),
-    )
-    row = counts.first()
+    ).first()
     if row["raw_rows"] == row["unique_items"] == row["_nonnull_items"]:
         duplicates = 0
     else:
         duplicates = quality.surplus_copies(clean).first()["surplus"]
-    return counts.select(
-        "raw_rows",
-        F.lit(len(stored_table(spark, root, TABLE).columns)).cast("bigint").alias("columns"),
-        F.lit(duplicates).cast("bigint").alias("exact_duplicates"),
-        "unique_items",
-        "unique_orders",
-        "unique_customers",
-        "unique_products",
-    )
+    counts = {
+        "raw_rows": row["raw_rows"],
+        "columns": len(stored_table(spark, root, TABLE).columns),
+        "exact_duplicates": duplicates,
+        **{name: row[name] for name in ("unique_items", "unique_orders", "unique_customers", "unique_products")},
+    }
+    return spark.createDataFrame([tuple(counts.values())], StructType([StructField(name, LongType(), False) for name in counts]))
 
 
 def shipping_quality_profile(spark: SparkSession, root: str) -> DataFrame:

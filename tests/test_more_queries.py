@@ -84,6 +84,18 @@ def test_entity_counts_and_disposition(spark, sf001):
     assert {x.disposition: x["count"] for x in disp} == {"retained": 22, "omitted": 31}
 
 
+def test_entity_counts_are_taken_once(spark, sf001, tmp_path):
+    raw = shipping.raw_lines(spark, sf001)
+    some = spark.createDataFrame(raw.limit(5).collect(), raw.schema)
+    without_id = some.withColumn("order_item_id", F.lit(None).cast("long"))
+    some.unionByName(some).unionByName(without_id).write.parquet(f"{tmp_path}/shipment_lines.parquet")
+    counts = shipping.shipping_entity_counts(spark, str(tmp_path))
+    assert "Relation [" not in counts._jdf.queryExecution().optimizedPlan().toString()
+    r = counts.first()
+    assert (r.raw_rows, r.columns, r.exact_duplicates, r.unique_items) == (15, 53, 5, 5)
+    assert r.unique_orders == some.select("order_id").distinct().count()
+
+
 def test_source_manifest_hash(spark, sf001, tmp_path):
     row = shipping.source_manifest(spark, sf001, source="shop export", output=str(tmp_path)).first()
     path = os.path.join(sf001, "shipment_lines.parquet")
